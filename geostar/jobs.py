@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostar.plans import cleaning as CL
+from geostar.plans import films as FM
+from geostar.plans import regional as RG
 from geostar.plans import reports as RP
 from geostar.plans import trips as TR
 from geostar.plans import warehouse as W
@@ -208,3 +210,134 @@ def od_by_nearest_stand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def od_all_stand_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.od_all_stand_pairs(_t(spark, data_dir, "taxi_services"), _t(spark, data_dir, "taxi_stands"))
+
+
+# --- regional layers -----------------------------------------------------------------
+
+
+def total_road_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.total_road_length(_t(spark, data_dir, "roads"))
+
+
+def road_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.road_measures(_t(spark, data_dir, "roads"))
+
+
+def voting_area_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.voting_area_measures(_t(spark, data_dir, "voting_areas"))
+
+
+def town_hectares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.town_hectares(_t(spark, data_dir, "towns"))
+
+
+def largest_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.largest_town(_t(spark, data_dir, "towns"))
+
+
+def town_perimeter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.town_perimeter(_t(spark, data_dir, "towns"))
+
+
+def voting_hectares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.voting_hectares(_t(spark, data_dir, "voting_areas"))
+
+
+def populated_hectares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.populated_hectares(_t(spark, data_dir, "voting_areas"))
+
+
+def street_kilometres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.street_kilometres(_t(spark, data_dir, "roads"))
+
+
+def votes_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.votes_by_region(_t(spark, data_dir, "voting_areas"))
+
+
+def southernmost_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.southernmost_hospital(_t(spark, data_dir, "hospitals"))
+
+
+def largest_multi_ring_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.largest_multi_ring_area(_t(spark, data_dir, "voting_areas"))
+
+
+def pubs_near_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.pubs_near_hospitals(_t(spark, data_dir, "pubs"), _t(spark, data_dir, "hospitals"))
+
+
+def votes_near_pub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.votes_near_pub(_t(spark, data_dir, "voting_areas"), _t(spark, data_dir, "pubs"))
+
+
+def roads_in_towns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.roads_in_towns(_t(spark, data_dir, "towns"), _t(spark, data_dir, "roads"))
+
+
+def street_length_in_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.street_length_in_town(_t(spark, data_dir, "roads"), _t(spark, data_dir, "towns"))
+
+
+def vote_share_in_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.vote_share_in_town(_t(spark, data_dir, "towns"), _t(spark, data_dir, "voting_areas"))
+
+
+def areas_near_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.areas_near_roads(_t(spark, data_dir, "voting_areas"), _t(spark, data_dir, "roads"))
+
+
+def pubs_by_nearby_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.pubs_by_nearby_votes(_t(spark, data_dir, "pubs"), _t(spark, data_dir, "voting_areas"))
+
+
+def votes_near_street(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.votes_near_street(_t(spark, data_dir, "voting_areas"), _t(spark, data_dir, "towns"),
+                                _t(spark, data_dir, "roads"))
+
+
+# --- aggregates and the film catalogue ------------------------------------------------
+
+
+def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.trip_duration_stats(_t(spark, data_dir, "taxi_services"))
+
+
+def median_trip_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.median_trip_seconds(_t(spark, data_dir, "taxi_services"))
+
+
+def approx_median_trip_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.approx_median_trip_seconds(_t(spark, data_dir, "taxi_services"))
+
+
+def mode_start_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.mode_start_hour(_t(spark, data_dir, "taxi_services"))
+
+
+def custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user-defined fold (count, mean and variance of durations) per licence."""
+    return TR.duration_moments(_t(spark, data_dir, "taxi_services"))
+
+
+def top_actor_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FM.top_actor_per_film(_t(spark, data_dir, "films"), _t(spark, data_dir, "actors"),
+                                 _t(spark, data_dir, "film_actors"))
+
+
+def film_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FM.length_summary(_t(spark, data_dir, "films"))
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FM.profile_table(_t(spark, data_dir, "films"))
+
+
+def match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """actors(A, First, Last), film_actors(A, F), films(F, Title, _): who played in what."""
+    V = FM.Var
+    return FM.match_all([
+        (_t(spark, data_dir, "actors").select("actor_id", "first_name", "last_name"), [V("A"), V("First"), V("Last")]),
+        (_t(spark, data_dir, "film_actors").select("actor_id", "film_id"), [V("A"), V("F")]),
+        (_t(spark, data_dir, "films").select("film_id", "title", "length"), [V("F"), V("Title"), V("Length")]),
+    ])

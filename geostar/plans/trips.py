@@ -229,3 +229,91 @@ def od_all_stand_pairs(trips: DataFrame, stands: DataFrame, taxi: int | None = 3
         .withColumn("dest_stand_id", F.explode("_ids"))
         .select("hour", "day", "month", "origin_stand_id", "dest_stand_id", "trips", "minutes")
     )
+
+
+# --- per-taxi duration statistics ---------------------------------------------------
+
+
+def trip_duration_stats(trips: DataFrame) -> DataFrame:
+    """Per licence: trips (NULL durations included), and sum, mean, min, max of the durations."""
+    t = taxi_trips(trips, None, ["taxi_id", "initial_ts", "final_ts"]).withColumn("_s", _seconds())
+    return t.groupBy("taxi_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("_s").alias("total_s"),
+        F.avg("_s").alias("mean_s"),
+        F.min("_s").alias("min_s"),
+        F.max("_s").alias("max_s"),
+    )
+
+
+def median_trip_seconds(trips: DataFrame) -> DataFrame:
+    """Exact median duration per licence (NULL when a taxi has no duration)."""
+    from geostar.operators.aggregates import exact_median
+
+    t = taxi_trips(trips, None, ["taxi_id", "initial_ts", "final_ts"])
+    med = exact_median(t, ["taxi_id"], _seconds(), "median_s")
+    return t.select("taxi_id").distinct().join(med, "taxi_id", "left")
+
+
+def approx_median_trip_seconds(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median duration per licence from a mergeable quantile sketch.
+
+    The rank error is at most n / ``accuracy``; the default keeps it far
+    inside 1% of each taxi's count.
+    """
+    t = taxi_trips(trips, None, ["taxi_id", "initial_ts", "final_ts"])
+    return t.groupBy("taxi_id").agg(
+        F.percentile_approx(_seconds(), 0.5, accuracy).cast("double").alias("median_s")
+    )
+
+
+def mode_start_hour(trips: DataFrame) -> DataFrame:
+    """Most frequent UTC start hour per licence; a tie goes to the hour that reached the count first by id."""
+    from geostar.operators.aggregates import mode_of
+
+    t = taxi_trips(trips, None, ["taxi_id", "initial_ts"]).withColumn("_h", TM.time_parts("initial_ts")["hour"])
+    return mode_of(t, ["taxi_id"], "_h", order_by="id", out="hour", out_count="count")
+
+
+def duration_moments(trips: DataFrame) -> DataFrame:
+    """Per licence: count, mean and population variance of durations, as a user-defined fold.
+
+    The state is (count, mean, M2) and partial states merge with the
+    parallel form of Welford's update, so the fold distributes.
+    """
+    from pyspark.sql import types as T
+
+    from geostar.operators.aggregates import custom_aggregate
+
+    def init():
+        return (0, 0.0, 0.0)
+
+    def update(s, v):
+        if v is None:
+            return s
+        n, mean, m2 = s
+        n += 1
+        d = float(v) - mean
+        mean += d / n
+        return (n, mean, m2 + d * (float(v) - mean))
+
+    def merge(a, b):
+        na, ma, qa = a
+        nb, mb, qb = b
+        n = na + nb
+        if n == 0:
+            return a
+        d = mb - ma
+        return (n, ma + d * nb / n, qa + qb + d * d * na * nb / n)
+
+    def finish(s):
+        n, mean, m2 = s
+        return {"n": n, "mean": mean if n else None, "variance": m2 / n if n else None}
+
+    rt = T.StructType([
+        T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()), T.StructField("variance", T.DoubleType()),
+    ])
+    t = taxi_trips(trips, None, ["taxi_id", "initial_ts", "final_ts"]).select("taxi_id", _seconds().alias("seconds"))
+    out = custom_aggregate(t, "seconds", ["taxi_id"], init, update, merge, finish, rt)
+    return out.select("taxi_id", F.col("result.n").alias("n"), F.col("result.mean").alias("mean_s"),
+                      F.col("result.variance").alias("variance_s"))
