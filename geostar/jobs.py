@@ -341,3 +341,26 @@ def match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         (_t(spark, data_dir, "film_actors").select("actor_id", "film_id"), [V("A"), V("F")]),
         (_t(spark, data_dir, "films").select("film_id", "title", "length"), [V("F"), V("Title"), V("Length")]),
     ])
+
+
+# --- incremental loads -----------------------------------------------------------------
+
+# Start of the second load of the incremental job: 2015-07-01 00:00:00 UTC.
+SECOND_LOAD_FROM = 1435708800
+
+
+def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the snap warehouse from the trips before July 2015, then load the later ones.
+
+    The later load runs twice to show that a rerun changes nothing; the result
+    is the location dimension after both loads.
+    """
+    raw = _t(spark, data_dir, "taxi_services")
+    stands = _t(spark, data_dir, "taxi_stands")
+    parishes = _t(spark, data_dir, "parishes")
+    early = raw.where(F.col("initial_ts") < SECOND_LOAD_FROM)
+    late = raw.where(F.col("initial_ts") >= SECOND_LOAD_FROM)
+    wh = W.build_snap(spark, early, stands, parishes)
+    for _ in range(2):
+        W.load_increment(spark, wh, late, stands, parishes, "2015-07")
+    return wh.table("local")

@@ -50,6 +50,8 @@ STAND_CELL = 0.005
 SNAP_METRES = 150.0
 
 LOCATION_ORDER = ["concelho", "freguesia", "stand_id"]
+# Every warehouse table is stored per load, in folders ``load=<label>``; the first load is ``base``.
+BASE_LOAD = "base"
 SLOT_ORDER = ["mes", "dia", "hora"]
 
 # Declared warehouse schemas.
@@ -267,8 +269,15 @@ class Warehouse:
     root: str
     spark: SparkSession
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+    def table(self, name: str, exclude_load: str | None = None) -> DataFrame:
+        """A warehouse table over all its loads (optionally leaving one load out)."""
+        df = self.spark.read.parquet(f"{self.root}/{name}")
+        if exclude_load is not None:
+            df = df.where(F.col("load") != F.lit(exclude_load))
+        return df.drop("load")
+
+    def path(self, name: str, load: str = BASE_LOAD) -> str:
+        return f"{self.root}/{name}/load={load}"
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -283,10 +292,10 @@ def write_warehouse(spark: SparkSession, root: str, dims: dict[str, DataFrame],
     Violation counts are written to ``<root>/_row_checks`` and
     ``<root>/_key_checks``; a key violation fails the load.
     """
-    for name in ("stand", "local", "tempo", "taxi"):
-        write_table(conform_schema(dims[name], SCHEMAS[name]), f"{root}/{name}")
     wh = Warehouse(root, spark)
-    write_table(conform_schema(facts_fn(wh), SERVICES), f"{root}/services")
+    for name in ("stand", "local", "tempo", "taxi"):
+        write_table(conform_schema(dims[name], SCHEMAS[name]), wh.path(name))
+    write_table(conform_schema(facts_fn(wh), SERVICES), wh.path("services"))
     if validate:
         write_table(C.check_rows(wh.tables, ROW_RULES), f"{root}/_row_checks")
         write_table(C.check_keys(wh.tables, KEYS), f"{root}/_key_checks")
@@ -308,11 +317,53 @@ def build_snap(spark: SparkSession, raw_trips: DataFrame, stands: DataFrame, par
         "tempo": dim_time(loc.trips),
         "taxi": dim_taxi(loc.trips),
     }
+    write_table(loc.trips.select("id"), f"{root}/_trip_ids/load={BASE_LOAD}")
     return write_warehouse(
         spark, root, dims, lambda wh: fact_by_location(loc.trips, wh.table("tempo"), wh.table("taxi")), validate
     )
 
 
+def load_increment(spark: SparkSession, wh: Warehouse, raw_trips: DataFrame, stands: DataFrame,
+                   parishes: DataFrame, label: str) -> Warehouse:
+    """Load later trips into an existing snap warehouse.
+
+    Dimension members are got or created: existing members keep their ids and
+    new ones are numbered above the current maximum in the dimension's order.
+    Facts of the new trips are appended.  Everything this load writes goes to
+    its own ``load=<label>`` folders and is computed against the other loads
+    only, so running the same load again rewrites the same rows: the result is
+    unchanged.  Trips already loaded by another load are skipped.
+    """
+    from geostar.operators.keys import null_safe_on
+
+    if label == BASE_LOAD:
+        raise ValueError("the base load is written by the full build")
+    work = new_work_dir(spark, f"increment-{label}")
+    done_ids = spark.read.parquet(f"{wh.root}/_trip_ids").where(F.col("load") != label).select("id")
+    cleaned = clean_trips(raw_trips.select(*TRIP_COLUMNS)).join(done_ids, "id", "left_anti")
+    placed = materialize(spark, place_endpoints(cleaned, parishes, stands), f"{work}/placed")
+
+    def upsert(name: str, incoming: DataFrame, natural: list[str], key: str, order: list[str]) -> DataFrame:
+        existing = wh.table(name, exclude_load=label)
+        cand = incoming.select(*natural).distinct()
+        new = cand.join(existing.select(*natural), null_safe_on(cand, existing, [(c, c) for c in natural]),
+                        "left_anti")
+        top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
+        numbered = conform_schema(surrogate_keys(new, order, key, start=int(top) + 1), SCHEMAS[name])
+        write_table(numbered, wh.path(name, label))
+        return wh.table(name)
+
+    local = upsert("local", endpoint_locations(placed), ["freguesia", "concelho", "stand_id"], "local_id",
+                   LOCATION_ORDER)
+    located = materialize(spark, attach_local_ids(placed, local), f"{work}/located")
+    tempo = upsert("tempo", located.select(*slot_columns()), ["hora", "dia", "mes"], "tempo_id", SLOT_ORDER)
+    taxi = upsert("taxi", located.select(F.col("taxi_id").alias("n_licenca")), ["n_licenca"], "taxi_id",
+                  ["n_licenca"])
+    write_table(conform_schema(fact_by_location(located, tempo, taxi), SERVICES), wh.path("services", label))
+    write_table(located.select("id"), f"{wh.root}/_trip_ids/load={label}")
+    return wh
+
+
 def nearest_trips(cleaned: DataFrame, stands: DataFrame) -> DataFrame:
     """Cleaned trips with both points, each end moved to its planar-nearest stand."""
     t = cleaned.where(
