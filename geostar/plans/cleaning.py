@@ -57,3 +57,15 @@ def rejection_reason(located: Column, min_seconds: int = MIN_SECONDS, min_metres
         .when(F.coalesce(is_near(min_metres), F.lit(False)), F.lit("near"))
         .when(~located, F.lit("unlocated"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the cleaned trips.
+CLEAN_TRIPS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM taxi_services),
+d AS (SELECT *, pow(sin(radians(final_point.y - initial_point.y) / 2), 2)
+              + cos(radians(initial_point.y)) * cos(radians(final_point.y))
+              * pow(sin(radians(final_point.x - initial_point.x) / 2), 2) AS a FROM t)
+SELECT id, initial_ts, final_ts, taxi_id, initial_point, final_point FROM d
+WHERE NOT coalesce(final_ts - initial_ts < 60, false)
+  AND NOT coalesce(2 * 6371008.7714 * asin(sqrt(CASE WHEN a > 1 THEN 1 ELSE a END)) < 200, false)
+"""

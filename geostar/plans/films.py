@@ -132,3 +132,36 @@ def match_all(goals: list[tuple[DataFrame, list]]) -> DataFrame:
             *result.columns, *[F.col(f"{c}__r").alias(c) for c in m.columns if c not in shared]
         )
     return result
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+
+TOP_ACTOR_PER_FILM_SQL = """
+WITH credits AS (SELECT actor_id, count(*) AS c FROM film_actors GROUP BY actor_id),
+ranked AS (
+  SELECT fa.film_id, fa.actor_id,
+         row_number() OVER (PARTITION BY fa.film_id ORDER BY cr.c DESC, fa.actor_id) AS rk
+  FROM film_actors fa JOIN credits cr USING (actor_id)
+  WHERE fa.actor_id IN (SELECT actor_id FROM actors))
+SELECT r.film_id, f.title, r.actor_id, a.first_name
+FROM ranked r JOIN films f USING (film_id) JOIN actors a USING (actor_id)
+WHERE r.rk = 1
+"""
+
+FILM_LENGTH_SUMMARY_SQL = """
+SELECT count(*) AS n, CAST(sum(length) AS BIGINT) AS total, avg(length) AS mean,
+       min(length) AS min, max(length) AS max, CAST(median(length) AS DOUBLE) AS median,
+       (SELECT length FROM films WHERE length IS NOT NULL GROUP BY length ORDER BY count(*) DESC, length LIMIT 1) AS mode,
+       coalesce((SELECT count(*) FROM films WHERE length IS NOT NULL GROUP BY length ORDER BY count(*) DESC LIMIT 1), 0)
+         AS mode_count
+FROM films
+"""
+
+PROFILE_FILMS_SQL = """
+SELECT 1 AS position, 'film_id' AS column_name, 'bigint' AS data_type, true AS is_numeric,
+       CAST(max(length(CAST(film_id AS VARCHAR))) AS INTEGER) AS max_width FROM films
+UNION ALL
+SELECT 2, 'title', 'string', false, CAST(max(length(title)) AS INTEGER) FROM films
+UNION ALL
+SELECT 3, 'length', 'int', true, CAST(max(length(CAST(length AS VARCHAR))) AS INTEGER) FROM films
+"""

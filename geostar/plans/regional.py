@@ -194,3 +194,80 @@ def votes_near_street(areas: DataFrame, towns: DataFrame, roads: DataFrame, town
     return pair_sum.crossJoin(n_towns).select(
         F.when(F.col("_n") > 0, F.col("_s") * F.col("_n")).cast("long").alias("votes")
     )
+
+
+# --- reference SQL (DuckDB dialect) --------------------------------------------------
+# Written with list lambdas and an unshifted shoelace sum, independent of the
+# Spark expressions above.
+
+
+def _path_len_sql(p: str) -> str:
+    return (f"coalesce(list_sum(list_transform(range(1, len({p})), "
+            f"lambda i: sqrt(pow({p}[i + 1].x - {p}[i].x, 2) + pow({p}[i + 1].y - {p}[i].y, 2)))), 0)")
+
+
+def _ring_len_sql(r: str) -> str:
+    return (f"coalesce(list_sum(list_transform(range(1, len({r}) + 1), lambda i: sqrt("
+            f"pow({r}[(i % len({r})) + 1].x - {r}[i].x, 2) + pow({r}[(i % len({r})) + 1].y - {r}[i].y, 2)))), 0)")
+
+
+def _ring_area_sql(r: str) -> str:
+    return (f"abs(coalesce(list_sum(list_transform(range(1, len({r}) + 1), lambda i: "
+            f"{r}[i].x * {r}[(i % len({r})) + 1].y - {r}[(i % len({r})) + 1].x * {r}[i].y)), 0)) / 2")
+
+
+LINE_LENGTH_SQL = f"list_sum(list_transform(geom, lambda p: {_path_len_sql('p')}))"
+POLY_AREA_SQL = (f"list_sum(list_transform(geom, lambda part: {_ring_area_sql('part[1]')} - "
+                 f"coalesce(list_sum(list_transform(part[2:], lambda h: {_ring_area_sql('h')})), 0)))")
+POLY_PERIMETER_SQL = f"list_sum(list_transform(flatten(geom), lambda r: {_ring_len_sql('r')}))"
+
+TOTAL_ROAD_LENGTH_SQL = f"SELECT sum({LINE_LENGTH_SQL}) AS total_m FROM roads"
+
+ROAD_MEASURES_SQL = f"""
+SELECT gid, {LINE_LENGTH_SQL} AS length_m,
+       list_min(list_transform(flatten(geom), lambda v: v.y)) AS ymin,
+       list_max(list_transform(flatten(geom), lambda v: v.y)) AS ymax
+FROM roads
+"""
+
+STREET_KILOMETRES_SQL = f"SELECT sum({LINE_LENGTH_SQL}) / 1000 AS km FROM roads WHERE name = 'Harbour St'"
+
+VOTING_AREA_MEASURES_SQL = f"""
+SELECT id, {POLY_AREA_SQL} AS area, {POLY_PERIMETER_SQL} AS perimeter,
+       CAST(len(flatten(geom)) AS INTEGER) AS rings,
+       list_max(list_transform(flatten(flatten(geom)), lambda v: v.y)) AS ymax
+FROM voting_areas
+"""
+
+TOWN_HECTARES_SQL = f"SELECT gid, {POLY_AREA_SQL} / 10000 AS hectares FROM towns WHERE name = 'CEDAR FALLS'"
+
+LARGEST_TOWN_SQL = f"""
+SELECT gid, name FROM towns WHERE geom IS NOT NULL ORDER BY {POLY_AREA_SQL} DESC, gid LIMIT 1
+"""
+
+TOWN_PERIMETER_SQL = f"SELECT gid, {POLY_PERIMETER_SQL} AS perimeter FROM towns WHERE name = 'NORTH KESTREL'"
+
+VOTING_HECTARES_SQL = f"SELECT sum({POLY_AREA_SQL}) / 10000 AS hectares FROM voting_areas"
+
+POPULATED_HECTARES_SQL = f"SELECT sum({POLY_AREA_SQL}) / 10000 AS hectares FROM voting_areas WHERE vregist > 100"
+
+LARGEST_MULTI_RING_AREA_SQL = f"""
+SELECT id, {POLY_AREA_SQL} AS area FROM voting_areas WHERE len(flatten(geom)) > 1
+ORDER BY area DESC, id LIMIT 1
+"""
+
+VOTES_BY_REGION_SQL = """
+SELECT region, CAST(sum(ndp) AS BIGINT) AS ndp, CAST(sum(liberal) AS BIGINT) AS liberal,
+       CAST(sum(green) AS BIGINT) AS green, CAST(sum(unity) AS BIGINT) AS unity
+FROM voting_areas GROUP BY region
+"""
+
+SOUTHERNMOST_HOSPITAL_SQL = """
+SELECT name, geom.y AS y FROM hospitals WHERE geom.y IS NOT NULL ORDER BY geom.y, gid LIMIT 1
+"""
+
+PUBS_NEAR_HOSPITALS_SQL = """
+SELECT p.gid AS pub_gid, h.gid AS hospital_gid, p.name
+FROM pubs p, hospitals h
+WHERE sqrt(pow(p.geom.x - h.geom.x, 2) + pow(p.geom.y - h.geom.y, 2)) <= 250
+"""

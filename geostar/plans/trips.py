@@ -317,3 +317,146 @@ def duration_moments(trips: DataFrame) -> DataFrame:
     out = custom_aggregate(t, "seconds", ["taxi_id"], init, update, merge, finish, rt)
     return out.select("taxi_id", F.col("result.n").alias("n"), F.col("result.mean").alias("mean_s"),
                       F.col("result.variance").alias("variance_s"))
+
+
+# --- reference SQL (DuckDB dialect), stating the same results independently ---------
+
+_UNIQUE = "(SELECT DISTINCT * FROM taxi_services)"
+_HOUR = "CAST(hour(make_timestamp(initial_ts * 1000000)) AS INTEGER)"
+_DAY = "CAST(day(make_timestamp(initial_ts * 1000000)) AS INTEGER)"
+_MONTH = "CAST(month(make_timestamp(initial_ts * 1000000)) AS INTEGER)"
+
+
+def _haversine_sql(p: str, q: str) -> str:
+    a = (f"pow(sin(radians({q}.y - {p}.y) / 2), 2) + cos(radians({p}.y)) * cos(radians({q}.y)) "
+         f"* pow(sin(radians({q}.x - {p}.x) / 2), 2)")
+    return f"(2 * 6371008.7714 * asin(sqrt(CASE WHEN ({a}) > 1 THEN 1 ELSE ({a}) END)))"
+
+
+TRIP_DISTANCE_SPHERE_SQL = f"""
+SELECT id, {_haversine_sql('initial_point', 'final_point')} AS metres FROM {_UNIQUE} t
+"""
+
+TRIP_TIME_PARTS_SQL = f"""
+SELECT id, make_timestamp(initial_ts * 1000000) AS start_time,
+       {_HOUR} AS hour, {_DAY} AS day, {_MONTH} AS month,
+       final_ts - initial_ts AS seconds,
+       (final_ts - initial_ts) / 60::DOUBLE AS minutes,
+       CAST(round((final_ts - initial_ts) / 60::DOUBLE) AS INTEGER) AS whole_minutes
+FROM {_UNIQUE} t
+"""
+
+REPEATED_TRIPS_SQL = f"""
+SELECT initial_ts, initial_point, final_point, count(*) AS trips,
+       CAST(sum(final_ts - initial_ts) AS BIGINT) AS seconds
+FROM {_UNIQUE} t WHERE taxi_id = 37
+GROUP BY initial_ts, initial_point, final_point
+"""
+
+TRIPS_IN_SLOT_SQL = f"""
+SELECT id, initial_ts, final_ts FROM {_UNIQUE} t
+WHERE taxi_id = 37 AND {_HOUR} = 21 AND {_DAY} = 19 AND {_MONTH} = 5
+"""
+
+OD_BY_POINT_SQL = f"""
+SELECT {_HOUR} AS hour, {_DAY} AS day, {_MONTH} AS month, initial_point, final_point,
+       count(*) AS trips, CAST(sum(final_ts - initial_ts) AS BIGINT) AS seconds
+FROM {_UNIQUE} t WHERE taxi_id = 37
+GROUP BY ALL
+"""
+
+TRIP_DURATIONS_SQL = f"""
+SELECT id, (final_ts - initial_ts) / 60::DOUBLE AS minutes FROM {_UNIQUE} t WHERE taxi_id = 37
+"""
+
+TRIP_DURATION_STATS_SQL = f"""
+SELECT taxi_id, count(*) AS trips, CAST(sum(final_ts - initial_ts) AS BIGINT) AS total_s,
+       avg(final_ts - initial_ts) AS mean_s, min(final_ts - initial_ts) AS min_s,
+       max(final_ts - initial_ts) AS max_s
+FROM {_UNIQUE} t GROUP BY taxi_id
+"""
+
+MEDIAN_TRIP_SECONDS_SQL = f"""
+SELECT taxi_id, CAST(median(final_ts - initial_ts) AS DOUBLE) AS median_s FROM {_UNIQUE} t GROUP BY taxi_id
+"""
+
+MODE_START_HOUR_SQL = f"""
+WITH h AS (SELECT taxi_id, id, {_HOUR} AS hour FROM {_UNIQUE} t),
+     r AS (SELECT taxi_id, id, hour, row_number() OVER (PARTITION BY taxi_id, hour ORDER BY id) AS k FROM h),
+     m AS (SELECT taxi_id, max(k) AS top FROM r GROUP BY taxi_id)
+SELECT r.taxi_id, arg_min(r.hour, r.id) AS hour, CAST(any_value(m.top) AS BIGINT) AS count
+FROM r JOIN m ON r.taxi_id = m.taxi_id AND r.k = m.top
+GROUP BY r.taxi_id
+"""
+
+
+def _nearest_sql(point: str, order: str, where: str = "TRUE") -> str:
+    return (f"(SELECT s.id FROM taxi_stands s WHERE {where} ORDER BY {order}, s.id LIMIT 1)")
+
+
+def _planar_d2(point: str) -> str:
+    return f"pow(s.location.x - t.{point}.x, 2) + pow(s.location.y - t.{point}.y, 2)"
+
+
+NEAREST_STAND_JOIN_SQL = f"""
+SELECT id,
+  CASE WHEN initial_point.x IS NOT NULL AND initial_point.y IS NOT NULL
+       THEN {_nearest_sql('initial_point', _planar_d2('initial_point'))} END AS initial_stand_id,
+  CASE WHEN final_point.x IS NOT NULL AND final_point.y IS NOT NULL
+       THEN {_nearest_sql('final_point', _planar_d2('final_point'))} END AS final_stand_id
+FROM {_UNIQUE} t
+"""
+
+SNAP_TO_STAND_SQL = f"""
+WITH t AS {_UNIQUE},
+d AS (
+  SELECT t.id, 'initial' AS e, s.id AS sid, {_haversine_sql('t.initial_point', 's.location')} AS m
+  FROM t, taxi_stands s
+  UNION ALL
+  SELECT t.id, 'final', s.id, {_haversine_sql('t.final_point', 's.location')} FROM t, taxi_stands s
+),
+b AS (SELECT id, e, arg_min(sid, (m, sid)) AS sid, min(m) AS m FROM d WHERE m < 150 GROUP BY id, e)
+SELECT t.id, i.sid AS initial_stand_id, i.m AS initial_m, f.sid AS final_stand_id, f.m AS final_m
+FROM t LEFT JOIN b i ON i.id = t.id AND i.e = 'initial' LEFT JOIN b f ON f.id = t.id AND f.e = 'final'
+"""
+
+ANY_STAND_WITHIN_SQL = f"""
+WITH t AS {_UNIQUE}
+SELECT id,
+  (SELECT min(s.id) FROM taxi_stands s WHERE {_haversine_sql('t.initial_point', 's.location')} <= 100) AS initial_stand_id,
+  (SELECT min(s.id) FROM taxi_stands s WHERE {_haversine_sql('t.final_point', 's.location')} <= 100) AS final_stand_id
+FROM t
+"""
+
+OD_BY_STAND_RADIUS_SQL = f"""
+WITH t AS (SELECT * FROM {_UNIQUE} u WHERE taxi_id = 37),
+o AS (SELECT t.*,
+  (SELECT min(s.id) FROM taxi_stands s WHERE {_haversine_sql('t.initial_point', 's.location')} <= 100) AS origin_stand_id,
+  (SELECT min(s.id) FROM taxi_stands s WHERE {_haversine_sql('t.final_point', 's.location')} <= 100) AS dest_stand_id
+  FROM t)
+SELECT {_HOUR} AS hour, {_DAY} AS day, {_MONTH} AS month, origin_stand_id, dest_stand_id,
+       count(*) AS trips, sum((final_ts - initial_ts) / 60::DOUBLE) AS minutes
+FROM o GROUP BY ALL
+"""
+
+OD_BY_NEAREST_STAND_SQL = f"""
+WITH t AS (SELECT * FROM {_UNIQUE} u WHERE taxi_id = 37),
+o AS (SELECT t.*,
+  CASE WHEN initial_point.x IS NOT NULL AND initial_point.y IS NOT NULL
+       THEN {_nearest_sql('initial_point', _planar_d2('initial_point'))} END AS origin_stand_id,
+  CASE WHEN final_point.x IS NOT NULL AND final_point.y IS NOT NULL
+       THEN {_nearest_sql('final_point', _planar_d2('final_point'))} END AS dest_stand_id
+  FROM t)
+SELECT {_HOUR} AS hour, {_DAY} AS day, {_MONTH} AS month, origin_stand_id, dest_stand_id,
+       count(*) AS trips, sum((final_ts - initial_ts) / 60::DOUBLE) AS minutes
+FROM o GROUP BY ALL
+"""
+
+OD_ALL_STAND_PAIRS_SQL = f"""
+WITH slots AS (
+  SELECT {_HOUR} AS hour, {_DAY} AS day, {_MONTH} AS month, count(*) AS trips,
+         sum((final_ts - initial_ts) / 60::DOUBLE) AS minutes
+  FROM {_UNIQUE} t WHERE taxi_id = 37 GROUP BY ALL)
+SELECT hour, day, month, a.id AS origin_stand_id, b.id AS dest_stand_id, trips, minutes
+FROM slots, taxi_stands a, taxi_stands b
+"""

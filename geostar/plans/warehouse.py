@@ -454,3 +454,7 @@ def _cached(spark: SparkSession, data_dir: str, variant: str, build) -> Warehous
                 scan_table(spark, data_dir, "parishes"),
             )
         return _BUILDS[key]
+
+
+# Reference SQL (DuckDB dialect) for the stand dimension.
+DIM_STAND_SQL = "SELECT id AS stand_id, name AS nome, 1 AS lotacao FROM taxi_stands"
