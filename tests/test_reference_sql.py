@@ -50,10 +50,15 @@ CASES = {
 }
 
 
+# Jobs whose output is too large to collect at sf0.01 are compared at sf0.001.
+LARGE_OUTPUT = {"od_all_stand_pairs"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf01, name):
-    df = getattr(J, name)(spark, sf01)
-    assert_same(df, sf01, CASES[name], digits=4)
+def test_job_matches_reference_sql(spark, sf01, sf001, name):
+    data = sf001 if name in LARGE_OUTPUT else sf01
+    df = getattr(J, name)(spark, data)
+    assert_same(df, data, CASES[name], digits=4)
 
 
 @pytest.mark.parametrize("name", ["trip_duration_stats", "mode_start_hour", "votes_by_region", "top_actor_per_film",
