@@ -15,6 +15,7 @@ Every function returns NULL for a NULL shape.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -106,8 +107,8 @@ def st_perimeter(polygons) -> Column:
 
 def ring_area(ring: Column) -> Column:
     """Unsigned shoelace area of one ring, with coordinates shifted to its first vertex."""
-    x0 = ring[0]["x"]
-    y0 = ring[0]["y"]
+    x0 = F.get(ring, 0)["x"]
+    y0 = F.get(ring, 0)["y"]
     twice = _sum_over(
         ring_edges(ring),
         lambda e: (e["x1"] - x0) * (e["y2"] - y0) - (e["x2"] - x0) * (e["y1"] - y0),
@@ -120,7 +121,7 @@ def st_area(polygons) -> Column:
 
     def part_area(part: Column) -> Column:
         holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
-        return ring_area(part[0]) - _sum_over(holes, ring_area)
+        return ring_area(F.get(part, 0)) - _sum_over(holes, ring_area)
 
     return _sum_over(_col(polygons), part_area)
 
@@ -206,29 +207,33 @@ def _crosses_ray(e: Column, px: Column, py: Column) -> Column:
     return straddles & ((e["y2"] > e["y1"]) == (_cross(e, px, py) > 0))
 
 
-def point_location(poly_edges: Column, px: Column, py: Column) -> Column:
-    """struct<odd: boolean, on: boolean>: even-odd parity over all edges and boundary flag."""
+def point_location(poly_edges: Column, px: Column, py: Column, finish=None) -> Column:
+    """Fold over all edges giving struct<odd, on>: even-odd parity and a boundary flag.
+
+    ``finish`` maps that struct to the result inside the same fold, so the
+    edges are walked once even when the result uses both fields.
+    """
     init = F.struct(F.lit(False).alias("odd"), F.lit(False).alias("on"))
-    return F.aggregate(
-        poly_edges,
-        init,
-        lambda acc, e: F.struct(
+
+    def step(acc, e):
+        return F.struct(
             (acc["odd"] != _crosses_ray(e, px, py)).alias("odd"),
             (acc["on"] | _on_segment(e, px, py)).alias("on"),
-        ),
-    )
+        )
+
+    if finish is None:
+        return F.aggregate(poly_edges, init, step)
+    return F.aggregate(poly_edges, init, step, finish)
 
 
 def interior_contains(poly_edges: Column, px: Column, py: Column) -> Column:
     """True when the point is in the polygon's interior (boundary points are not)."""
-    loc = point_location(poly_edges, px, py)
-    return loc["odd"] & ~loc["on"]
+    return point_location(poly_edges, px, py, lambda acc: acc["odd"] & ~acc["on"])
 
 
 def covers_point(poly_edges: Column, px: Column, py: Column) -> Column:
     """True when the point is in the interior or on the boundary."""
-    loc = point_location(poly_edges, px, py)
-    return loc["odd"] | loc["on"]
+    return point_location(poly_edges, px, py, lambda acc: acc["odd"] | acc["on"])
 
 
 def st_contains_point(polygons, pt) -> Column:
@@ -299,38 +304,142 @@ def _any(arr: Column, f) -> Column:
     return F.exists(arr, f)
 
 
+@dataclass(frozen=True)
+class Shape:
+    """A shape column with its edge and vertex arrays.
+
+    The arrays may be columns computed once per row (see :func:`with_parts`),
+    so predicates that walk them inside nested folds do not rebuild them on
+    every iteration.
+    """
+
+    kind: str
+    geom: Column
+    edges: Column | None = None
+    verts: Column | None = None
+    holes: Column | None = None
+
+
+def shape(geom, kind: str) -> Shape:
+    """A :class:`Shape` whose parts are computed inline from ``geom``."""
+    g = _col(geom)
+    if kind == "point":
+        return Shape(kind, g)
+    return Shape(kind, g, edges(g, kind), vertices(g, kind), hole_edges(g) if kind == "polygons" else None)
+
+
+def with_parts(df, geom: str, kind: str, prefix: str):
+    """Add ``<prefix>_e``, ``<prefix>_v`` (and ``<prefix>_h`` for polygons) columns; return the frame and its Shape."""
+    if kind == "point":
+        return df, Shape(kind, F.col(geom))
+    df = df.withColumn(f"{prefix}_e", edges(geom, kind)).withColumn(f"{prefix}_v", vertices(geom, kind))
+    holes = None
+    if kind == "polygons":
+        df = df.withColumn(f"{prefix}_h", hole_edges(geom))
+        holes = F.col(f"{prefix}_h")
+    return df, Shape(kind, F.col(geom), F.col(f"{prefix}_e"), F.col(f"{prefix}_v"), holes)
+
+
+def shape_distance(a: Shape, b: Shape) -> Column:
+    """Least planar distance between two shapes; 0 when they touch, cross or nest."""
+    if a.kind == "point" and b.kind == "point":
+        return point_distance(a.geom, b.geom)
+    if b.kind == "point":
+        return shape_distance(b, a)
+    present = a.geom.isNotNull() & b.geom.isNotNull()
+    if a.kind == "point":
+        px, py = a.geom["x"], a.geom["y"]
+        d = _min_over(b.edges, lambda e: _point_segment_distance(px, py, e))
+        if b.kind == "polygons":
+            d = F.when(covers_point(b.edges, px, py), F.lit(0.0)).otherwise(d)
+        return F.when(present & px.isNotNull() & py.isNotNull(), d)
+    d = _min_over(a.edges, lambda e: _min_over(b.edges, lambda f: segment_distance(e, f)))
+    # Without a boundary crossing, one shape is inside the other exactly when
+    # its first vertex is, so one vertex per side decides nesting.
+    nested = F.lit(False)
+    if a.kind == "polygons":
+        nested = nested | F.coalesce(covers_point(a.edges, F.get(b.verts, 0)["x"], F.get(b.verts, 0)["y"]), F.lit(False))
+    if b.kind == "polygons":
+        nested = nested | F.coalesce(covers_point(b.edges, F.get(a.verts, 0)["x"], F.get(a.verts, 0)["y"]), F.lit(False))
+    return F.when(present, F.when(nested, F.lit(0.0)).otherwise(d))
+
+
 def st_distance(a, a_kind: str, b, b_kind: str) -> Column:
     """Least planar distance between two shapes; 0 when they touch, cross or nest.
 
     ``a_kind`` and ``b_kind`` are ``"point"``, ``"lines"`` or ``"polygons"``.
     """
-    a, b = _col(a), _col(b)
-    if a_kind == "point" and b_kind == "point":
-        return point_distance(a, b)
-    if b_kind == "point" and a_kind != "point":
-        return st_distance(b, b_kind, a, a_kind)
-    present = a.isNotNull() & b.isNotNull()
-    if a_kind == "point":
-        px, py = a["x"], a["y"]
-        eb = edges(b, b_kind)
-        d = _min_over(eb, lambda e: _point_segment_distance(px, py, e))
-        if b_kind == "polygons":
-            d = F.when(covers_point(eb, px, py), F.lit(0.0)).otherwise(d)
-        return F.when(present & px.isNotNull() & py.isNotNull(), d)
-    ea, eb = edges(a, a_kind), edges(b, b_kind)
-    d = _min_over(ea, lambda e: _min_over(eb, lambda f: segment_distance(e, f)))
+    return shape_distance(shape(a, a_kind), shape(b, b_kind))
+
+
+def _point_segment_d2(px: Column, py: Column, e: Column) -> Column:
+    dx = e["x2"] - e["x1"]
+    dy = e["y2"] - e["y1"]
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / F.when(len2 > 0, len2)).otherwise(F.lit(0.0))
+    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
+    ex = px - (e["x1"] + t * dx)
+    ey = py - (e["y1"] + t * dy)
+    return ex * ex + ey * ey
+
+
+def _segments_within(e: Column, f: Column, d: float, strict: bool) -> Column:
+    """Whether two segments lie within ``d``; a box test runs before the exact one."""
+    far = (
+        (F.least(e["x1"], e["x2"]) - d > F.greatest(f["x1"], f["x2"]))
+        | (F.least(f["x1"], f["x2"]) - d > F.greatest(e["x1"], e["x2"]))
+        | (F.least(e["y1"], e["y2"]) - d > F.greatest(f["y1"], f["y2"]))
+        | (F.least(f["y1"], f["y2"]) - d > F.greatest(e["y1"], e["y2"]))
+    )
+    d2 = d * d
+
+    def close(v: Column) -> Column:
+        return v < d2 if strict else v <= d2
+
+    near = (
+        close(_point_segment_d2(f["x1"], f["y1"], e))
+        | close(_point_segment_d2(f["x2"], f["y2"], e))
+        | close(_point_segment_d2(e["x1"], e["y1"], f))
+        | close(_point_segment_d2(e["x2"], e["y2"], f))
+    )
+    hit = near if (strict and d <= 0) else (near | segments_intersect(e, f))
+    return F.when(far, F.lit(False)).otherwise(hit)
+
+
+def shape_dwithin(a: Shape, b: Shape, d: float, strict: bool = False) -> Column:
+    """Distance at most ``d`` (strictly under ``d`` when ``strict``).
+
+    Decided with short-circuiting ``exists`` over edge pairs, each guarded by
+    a box test, instead of computing the exact least distance.
+    """
+    if a.kind == "point" and b.kind == "point":
+        dist = point_distance(a.geom, b.geom)
+        return dist < d if strict else dist <= d
+    if b.kind == "point":
+        return shape_dwithin(b, a, d, strict)
+    if strict and d <= 0:
+        return F.when(a.geom.isNotNull() & b.geom.isNotNull(), F.lit(False))
+    present = a.geom.isNotNull() & b.geom.isNotNull()
+    d2 = d * d
+    if a.kind == "point":
+        px, py = a.geom["x"], a.geom["y"]
+        near = F.exists(b.edges, lambda e: (_point_segment_d2(px, py, e) < d2) if strict
+                        else (_point_segment_d2(px, py, e) <= d2))
+        if b.kind == "polygons":
+            near = F.coalesce(covers_point(b.edges, px, py), F.lit(False)) | near
+        return F.when(present & px.isNotNull() & py.isNotNull(), near)
     nested = F.lit(False)
-    if a_kind == "polygons":
-        nested = nested | _any(vertices(b, b_kind), lambda p: covers_point(ea, p["x"], p["y"]))
-    if b_kind == "polygons":
-        nested = nested | _any(vertices(a, a_kind), lambda p: covers_point(eb, p["x"], p["y"]))
-    return F.when(present, F.when(nested, F.lit(0.0)).otherwise(d))
+    if a.kind == "polygons":
+        nested = nested | F.coalesce(covers_point(a.edges, F.get(b.verts, 0)["x"], F.get(b.verts, 0)["y"]), F.lit(False))
+    if b.kind == "polygons":
+        nested = nested | F.coalesce(covers_point(b.edges, F.get(a.verts, 0)["x"], F.get(a.verts, 0)["y"]), F.lit(False))
+    near = F.exists(a.edges, lambda e: F.exists(b.edges, lambda f: _segments_within(e, f, d, strict)))
+    return F.when(present, nested | near)
 
 
 def st_dwithin(a, a_kind: str, b, b_kind: str, d: float, strict: bool = False) -> Column:
     """Distance at most ``d`` (or strictly under ``d`` when ``strict``)."""
-    dist = st_distance(a, a_kind, b, b_kind)
-    return dist < d if strict else dist <= d
+    return shape_dwithin(shape(a, a_kind), shape(b, b_kind), d, strict)
 
 
 # --- shape containment -------------------------------------------------------
@@ -391,23 +500,42 @@ def contains_shape(container_edges: Column, shape_edges: Column, shape_is_polygo
     container that lies inside the shape also breaks containment.
     """
     mids = F.flatten(F.transform(shape_edges, lambda e: _piece_midpoints(e, container_edges)))
-    all_covered = F.forall(mids, lambda p: covers_point(container_edges, p["x"], p["y"]))
-    some_interior = F.exists(mids, lambda p: interior_contains(container_edges, p["x"], p["y"]))
-    result = all_covered & (F.size(mids) > 0)
+    locs = F.transform(mids, lambda p: point_location(container_edges, p["x"], p["y"]))
+    init = F.struct(F.lit(True).alias("cov"), F.lit(False).alias("inner"), F.lit(0).alias("n"))
+
+    def step(acc, loc):
+        return F.struct(
+            (acc["cov"] & (loc["odd"] | loc["on"])).alias("cov"),
+            (acc["inner"] | (loc["odd"] & ~loc["on"])).alias("inner"),
+            (acc["n"] + 1).alias("n"),
+        )
+
     if shape_is_polygon:
-        result = result & (some_interior | (F.size(shape_edges) > 2))
-        if container_hole_edges is not None:
-            hole_mids = F.flatten(
-                F.transform(container_hole_edges, lambda e: _piece_midpoints(e, shape_edges))
-            )
-            result = result & ~F.exists(
-                hole_mids, lambda p: interior_contains(shape_edges, p["x"], p["y"])
-            )
+        # A polygon lying on the boundary only (the container itself) still has
+        # its interior inside the container.
+        def finish(acc):
+            return acc["cov"] & (acc["n"] > 0)
     else:
-        result = result & some_interior
+        def finish(acc):
+            return acc["cov"] & (acc["n"] > 0) & acc["inner"]
+
+    result = F.aggregate(locs, init, step, finish)
+    if shape_is_polygon and container_hole_edges is not None:
+        hole_mids = F.flatten(F.transform(container_hole_edges, lambda e: _piece_midpoints(e, shape_edges)))
+        result = result & ~F.exists(hole_mids, lambda p: interior_contains(shape_edges, p["x"], p["y"]))
     return result
 
 
+def shape_contains(container: Shape, s: Shape) -> Column:
+    """Whether a polygon Shape holds a line or polygon Shape (NULL for NULL inputs)."""
+    if s.kind == "point":
+        return F.when(container.geom.isNotNull() & s.geom.isNotNull(),
+                      interior_contains(container.edges, s.geom["x"], s.geom["y"]))
+    is_poly = s.kind == "polygons"
+    res = contains_shape(container.edges, s.edges, is_poly, container.holes if is_poly else None)
+    return F.when(container.geom.isNotNull() & s.geom.isNotNull(), res)
+
+
 def hole_edges(polygons) -> Column:
     """Edges of the holes (every ring after the first) of all parts."""
     g = _col(polygons)
@@ -421,17 +549,9 @@ def hole_edges(polygons) -> Column:
     )
 
 
-def st_contains_shape(polygons, shape, shape_kind: str) -> Column:
-    """Whether a POLYGONS value holds a LINES or POLYGONS value (NULL for NULL inputs)."""
-    g = _col(polygons)
-    s = _col(shape)
-    if shape_kind == "point":
-        return st_contains_point(g, s)
-    is_poly = shape_kind == "polygons"
-    res = contains_shape(
-        polygon_edges(g), edges(s, shape_kind), is_poly, hole_edges(g) if is_poly else None
-    )
-    return F.when(g.isNotNull() & s.isNotNull(), res)
+def st_contains_shape(polygons, shape_col, shape_kind: str) -> Column:
+    """Whether a POLYGONS value holds a POINT, LINES or POLYGONS value (NULL for NULL inputs)."""
+    return shape_contains(shape(polygons, "polygons"), shape(shape_col, shape_kind))
 
 
 def degrees_per_metre_lat() -> float:

@@ -320,19 +320,23 @@ def spatial_pairs(left: DataFrame, left_geom: str, left_kind: str,
                   predicate, cell: float, grow: float = 0.0,
                   small_side: str | None = None) -> DataFrame:
     """All (left row, right row) pairs whose boxes meet (left grown by ``grow``)
-    and that satisfy ``predicate(left_geom_col, right_geom_col)``.
+    and that satisfy ``predicate(left_shape, right_shape)``.
 
-    Left columns keep their names; right columns are prefixed with ``r_``.
-    ``small_side`` names a side ("left" or "right") that may be small enough to
-    broadcast; it is checked before broadcasting.
+    Each side's edges and vertices are computed once per row, before the join,
+    and handed to the predicate as :class:`geostar.functions.geometry.Shape`
+    columns.  Left columns keep their names; right columns are prefixed with
+    ``r_``.  ``small_side`` names a side ("left" or "right") that may be small
+    enough to broadcast; it is checked before broadcasting.
     """
     lb = G.bbox(left_geom, left_kind)
     lb = _grow(lb, F.lit(grow), F.lit(grow)) if grow else lb
     lcols = left.columns
     l2 = left.withColumn("_lbox", lb).where(F.col("_lbox").isNotNull())
+    l2, lshape = G.with_parts(l2, left_geom, left_kind, "_l")
     r2 = right.select(*[F.col(c).alias("r_" + c) for c in right.columns]).withColumn(
         "_rbox", G.bbox("r_" + right_geom, right_kind)
     ).where(F.col("_rbox").isNotNull())
+    r2, rshape = G.with_parts(r2, "r_" + right_geom, right_kind, "_r")
     lc = explode_cells(l2, "_lbox", cell)
     rc = explode_cells(r2, "_rbox", cell)
     if small_side == "right" and layer_is_small(r2):
@@ -348,5 +352,5 @@ def spatial_pairs(left: DataFrame, left_geom: str, left_kind: str,
         & (F.floor(ref_x / F.lit(cell)) == F.col("_cx"))
         & (F.floor(ref_y / F.lit(cell)) == F.col("_cy"))
     )
-    joined = joined.where(predicate(F.col(left_geom), F.col("r_" + right_geom)))
+    joined = joined.where(predicate(lshape, rshape))
     return joined.select(*lcols, *["r_" + c for c in right.columns])

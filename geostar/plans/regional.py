@@ -27,24 +27,19 @@ def _named(df: DataFrame, name: str | None, col: str = "name") -> DataFrame:
     return df if name is None else df.where(F.col(col) == F.lit(name))
 
 
-def _box_within(outer: str, inner: str, inner_kind: str):
-    def pred(o, i):
-        ob = G.bbox(o, "polygons")
-        ib = G.bbox(i, inner_kind)
-        return (
-            (ib["xmin"] >= ob["xmin"]) & (ib["xmax"] <= ob["xmax"])
-            & (ib["ymin"] >= ob["ymin"]) & (ib["ymax"] <= ob["ymax"])
-        )
-    return pred
-
-
 def contains_pairs(towns: DataFrame, shapes: DataFrame, shape_geom: str, shape_kind: str,
                    cell: float = TOWN_CELL, small_side: str | None = "left") -> DataFrame:
-    """(town row, shape row) pairs where the town wholly holds the shape (shape columns get ``r_``)."""
-    box = _box_within("geom", shape_geom, shape_kind)
+    """(town row, shape row) pairs where the town wholly holds the shape (shape columns get ``r_``).
 
-    def pred(t, s):
-        return box(t, s) & G.st_contains_shape(t, s, shape_kind)
+    The shape's box must lie inside the town's box before the exact test runs.
+    """
+
+    def pred(t: G.Shape, s: G.Shape):
+        inside = (
+            (F.col("_rbox")["xmin"] >= F.col("_lbox")["xmin"]) & (F.col("_rbox")["xmax"] <= F.col("_lbox")["xmax"])
+            & (F.col("_rbox")["ymin"] >= F.col("_lbox")["ymin"]) & (F.col("_rbox")["ymax"] <= F.col("_lbox")["ymax"])
+        )
+        return inside & G.shape_contains(t, s)
 
     return spatial_pairs(towns, "geom", "polygons", shapes, shape_geom, shape_kind, pred, cell,
                          small_side=small_side)
@@ -55,8 +50,8 @@ def within_pairs(left: DataFrame, left_geom: str, left_kind: str, right: DataFra
                  small_side: str | None = None) -> DataFrame:
     """(left row, right row) pairs at planar distance <= d (< d when ``strict``)."""
 
-    def pred(a, b):
-        return G.st_dwithin(a, left_kind, b, right_kind, d, strict)
+    def pred(a: G.Shape, b: G.Shape):
+        return G.shape_dwithin(a, b, d, strict)
 
     return spatial_pairs(left, left_geom, left_kind, right, right_geom, right_kind, pred, cell, grow=d,
                          small_side=small_side)

@@ -112,3 +112,23 @@ def test_grid_distance_join_equals_filtered_cross_join(spark, pts, boxes, cell,
     brute = left.crossJoin(right.select("bid", F.col("geom").alias("g2"))).where(
         G.st_dwithin("geom", "point", "g2", "polygons", d)).select("pid", "bid")
     assert _rows(got) == _rows(brute)
+
+
+def test_within_test_agrees_with_exact_distance(spark, sf001):
+    areas = scan_table(spark, sf001, "voting_areas").select("id", "geom")
+    roads = scan_table(spark, sf001, "roads").select("gid", F.col("geom").alias("rgeom"))
+    pubs = scan_table(spark, sf001, "pubs").select(F.col("gid").alias("pid"), F.col("geom").alias("pgeom"))
+    pairs = areas.crossJoin(roads).crossJoin(pubs.limit(5))
+    a = G.shape("geom", "polygons")
+    r = G.shape("rgeom", "lines")
+    p = G.shape("pgeom", "point")
+    checks = []
+    for d in (0.0, 50.0, 500.0, 5000.0):
+        for strict in (False, True):
+            def exact(x, y):
+                dist = G.shape_distance(x, y)
+                return dist < d if strict else dist <= d
+            checks.append(F.count_if(G.shape_dwithin(a, r, d, strict) != exact(a, r)))
+            checks.append(F.count_if(G.shape_dwithin(a, p, d, strict) != exact(a, p)))
+            checks.append(F.count_if(G.shape_dwithin(r, p, d, strict) != exact(r, p)))
+    assert all(v == 0 for v in pairs.agg(*checks).first())
