@@ -114,10 +114,100 @@ def _polygon_payload(layer: DataFrame, geom: str, cols: list[str]) -> tuple[Data
         G.polygon_edges(geom).alias("_edges"),
         G.bbox(geom, "polygons").alias("_bb"),
     )
-    payload = F.struct(*[F.col(c) for c in cols], F.col("_edges"))
+    payload = F.struct(*[F.col(c) for c in cols], F.col("_edges"), F.col("_bb"))
     return poly, F.col("_bb"), payload
 
 
+def _edge_box_meets(e: Column, x0, y0, x1, y1) -> Column:
+    """Whether an edge's bounding box meets the closed box [x0, x1] x [y0, y1].
+
+    A conservative stand-in for the edge itself: it may report a meeting that
+    the edge does not make, never the reverse.
+    """
+    return ~(
+        (F.greatest(e["x1"], e["x2"]) < x0) | (F.least(e["x1"], e["x2"]) > x1)
+        | (F.greatest(e["y1"], e["y2"]) < y0) | (F.least(e["y1"], e["y2"]) > y1)
+    )
+
+
+def _polygon_lookup_table(poly: DataFrame, payload: Column, cell: float) -> DataFrame:
+    """``(_cx, _cy, _cands)`` for polygons, keeping only polygons that reach each cell.
+
+    A polygon none of whose edge boxes meets the (slightly grown) cell box
+    either covers the whole cell (flagged ``_full``: every point of the cell is
+    interior) or misses it (dropped).  Only cells near a boundary need the
+    exact test at lookup.
+    """
+    cells = explode_cells(poly.withColumn("_c", payload), "_bb", cell)
+    eps = cell * 1e-6
+    x0 = F.col("_cx") * F.lit(cell) - eps
+    y0 = F.col("_cy") * F.lit(cell) - eps
+    x1 = (F.col("_cx") + 1) * F.lit(cell) + eps
+    y1 = (F.col("_cy") + 1) * F.lit(cell) + eps
+    touched = cells.withColumn("_touch", F.exists("_edges", lambda e: _edge_box_meets(e, x0, y0, x1, y1)))
+    flagged = touched.withColumn(
+        "_full", ~F.col("_touch") & G.interior_contains(F.col("_edges"), (x0 + x1) / 2, (y0 + y1) / 2)
+    ).where(F.col("_touch") | F.col("_full"))
+    return flagged.groupBy("_cx", "_cy").agg(
+        F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_full").alias("full"))).alias("_cands")
+    )
+
+
+def _holds(cand: Column, pt: Column) -> Column:
+    c = cand["c"]
+    bb = c["_bb"]
+    in_box = (pt["x"] > bb["xmin"]) & (pt["x"] < bb["xmax"]) & (pt["y"] > bb["ymin"]) & (pt["y"] < bb["ymax"])
+    return cand["full"] | (in_box & G.interior_contains(c["_edges"], pt["x"], pt["y"]))
+
+
+class PolygonLookup:
+    """A polygon layer prepared once for point lookups.
+
+    The layer's size is probed once.  A small layer becomes one broadcast
+    ``cell -> candidates`` table that every lookup (for instance both ends of
+    a trip) shares; a large one is kept as exploded cells for shuffle joins.
+    """
+
+    def __init__(self, layer: DataFrame, geom: str, cols: list[str], cell: float):
+        self.cols = cols
+        self.cell = cell
+        self.poly, self.box, payload = _polygon_payload(layer, geom, cols)
+        self.small = layer_is_small(self.poly, F.size(F.col("_edges")))
+        self.table = _polygon_lookup_table(self.poly, payload, cell) if self.small else None
+
+    def all(self, points: DataFrame, point_col: str) -> DataFrame:
+        """Every (point row, polygon) pair where the polygon's interior holds the point."""
+        pt = F.col(point_col)
+        if self.small:
+            joined = _attach_candidates(points, pt, self.table, self.cell)
+            empty = F.array().cast(self.table.schema["_cands"].dataType)
+            hits = F.filter(F.coalesce(F.col("_cands"), empty), lambda c: _holds(c, pt))
+            out = joined.withColumn("_hit", F.explode(hits)).drop("_cands")
+            return out.select(*points.columns, *[F.col("_hit")["c"][c].alias(c) for c in self.cols])
+        cells = explode_cells(self.poly, "_bb", self.cell)
+        pairs = _pair_candidates(points, pt, cells, self.cell)
+        pairs = pairs.where(
+            (pt["x"] > F.col("_bb")["xmin"]) & (pt["x"] < F.col("_bb")["xmax"])
+            & (pt["y"] > F.col("_bb")["ymin"]) & (pt["y"] < F.col("_bb")["ymax"])
+            & G.interior_contains(F.col("_edges"), pt["x"], pt["y"])
+        )
+        return pairs.select(*points.columns, *self.cols)
+
+    def first(self, points: DataFrame, point_col: str, out: str, key_cols: list[str] | None = None) -> DataFrame:
+        """Add struct ``out`` with the columns of the holding polygon that sorts first (NULL if none)."""
+        pt = F.col(point_col)
+        if self.small:
+            joined = _attach_candidates(points, pt, self.table, self.cell)
+            hits = F.filter(F.col("_cands"), lambda c: _holds(c, pt))
+            best = F.array_min(F.transform(hits, lambda c: F.struct(*[c["c"][k].alias(k) for k in self.cols])))
+            return joined.withColumn(out, best).drop("_cands")
+        if not key_cols:
+            raise ValueError("key_cols are required when the polygon layer is too large to broadcast")
+        matches = self.all(points.select(*key_cols, point_col), point_col)
+        best = matches.groupBy(*key_cols).agg(F.min(F.struct(*self.cols)).alias(out))
+        return points.join(best, key_cols, "left")
+
+
 def polygons_containing(points: DataFrame, point_col: str, layer: DataFrame, geom: str,
                         cols: list[str], cell: float) -> DataFrame:
     """Every (point row, polygon) pair where the polygon's interior holds the point.
@@ -125,25 +215,7 @@ def polygons_containing(points: DataFrame, point_col: str, layer: DataFrame, geo
     Boundary points and NULL points match nothing.  The output has the point
     rows' columns plus ``cols`` of the matching polygon, once per match.
     """
-    pt = F.col(point_col)
-    poly, box, payload = _polygon_payload(layer, geom, cols)
-    if layer_is_small(poly, F.size(F.col("_edges"))):
-        table = _lookup_table(poly, box, payload, cell)
-        joined = _attach_candidates(points, pt, table, cell)
-        hits = F.filter(
-            F.coalesce(F.col("_cands"), F.array().cast(table.schema["_cands"].dataType)),
-            lambda c: G.interior_contains(c["_edges"], pt["x"], pt["y"]),
-        )
-        out = joined.withColumn("_hit", F.explode(hits)).drop("_cands")
-        return out.select(*points.columns, *[F.col("_hit")[c].alias(c) for c in cols])
-    cells = explode_cells(poly, "_bb", cell)
-    pairs = _pair_candidates(points, pt, cells, cell)
-    pairs = pairs.where(
-        (pt["x"] > F.col("_bb")["xmin"]) & (pt["x"] < F.col("_bb")["xmax"])
-        & (pt["y"] > F.col("_bb")["ymin"]) & (pt["y"] < F.col("_bb")["ymax"])
-        & G.interior_contains(F.col("_edges"), pt["x"], pt["y"])
-    )
-    return pairs.select(*points.columns, *cols)
+    return PolygonLookup(layer, geom, cols, cell).all(points, point_col)
 
 
 def first_polygon_containing(points: DataFrame, point_col: str, layer: DataFrame, geom: str,
@@ -155,19 +227,7 @@ def first_polygon_containing(points: DataFrame, point_col: str, layer: DataFrame
     ``key_cols`` must identify point rows; it is needed only when the layer is
     too large to broadcast.
     """
-    pt = F.col(point_col)
-    poly, box, payload = _polygon_payload(layer, geom, cols)
-    if layer_is_small(poly, F.size(F.col("_edges"))):
-        table = _lookup_table(poly, box, payload, cell)
-        joined = _attach_candidates(points, pt, table, cell)
-        hits = F.filter(F.col("_cands"), lambda c: G.interior_contains(c["_edges"], pt["x"], pt["y"]))
-        best = F.array_min(F.transform(hits, lambda c: F.struct(*[c[k].alias(k) for k in cols])))
-        return joined.withColumn(out, best).drop("_cands")
-    if not key_cols:
-        raise ValueError("key_cols are required when the polygon layer is too large to broadcast")
-    matches = polygons_containing(points.select(*key_cols, point_col), point_col, layer, geom, cols, cell)
-    best = matches.groupBy(*key_cols).agg(F.min(F.struct(*cols)).alias(out))
-    return points.join(best, key_cols, "left")
+    return PolygonLookup(layer, geom, cols, cell).first(points, point_col, out, key_cols)
 
 
 # --- points near sites on the sphere ----------------------------------------
@@ -188,6 +248,50 @@ def _site_payload(sites: DataFrame, site_point: str, id_col: str) -> DataFrame:
     )
 
 
+class SphereSites:
+    """Sites prepared once for "within ``max_m`` metres on the sphere" lookups."""
+
+    def __init__(self, sites: DataFrame, site_point: str, id_col: str, max_m: float, cell: float = 0.005):
+        self.max_m = max_m
+        self.cell = cell
+        self.sites = _site_payload(sites, site_point, id_col)
+        self.box = _sphere_box(F.col("_spt"), max_m)
+        self.small = layer_is_small(self.sites)
+        self.table = _lookup_table(self.sites, self.box, F.struct("_sid", "_spt"), cell) if self.small else None
+
+    def pick(self, points: DataFrame, point_col: str, strict: bool, out: str, pick: str,
+             key_cols: list[str] | None = None) -> DataFrame:
+        """Add struct ``out`` = (id, m) for one site in range; see :func:`sites_within_sphere`."""
+        pt = F.col(point_col)
+        max_m = self.max_m
+
+        def in_range(d: Column) -> Column:
+            return d < max_m if strict else d <= max_m
+
+        def rank(sid: Column, d: Column) -> Column:
+            if pick == "nearest":
+                return F.struct(d.alias("m"), sid.alias("id"))
+            return F.struct(sid.alias("id"), d.alias("m"))
+
+        if self.small:
+            joined = _attach_candidates(points, pt, self.table, self.cell)
+            scored = F.transform(
+                F.col("_cands"), lambda c: rank(c["_sid"], G.st_distance_sphere(pt, c["_spt"]))
+            )
+            best = F.array_min(F.filter(scored, lambda r: in_range(r["m"])))
+            return joined.withColumn(out, F.struct(best["id"].alias("id"), best["m"].alias("m"))).withColumn(
+                out, F.when(best.isNotNull(), F.col(out))
+            ).drop("_cands")
+        if not key_cols:
+            raise ValueError("key_cols are required when the site layer is too large to broadcast")
+        cells = explode_cells(self.sites.withColumn("_box", self.box), "_box", self.cell)
+        pairs = _pair_candidates(points.select(*key_cols, point_col), pt, cells, self.cell)
+        pairs = pairs.withColumn("_m", G.st_distance_sphere(pt, F.col("_spt"))).where(in_range(F.col("_m")))
+        best = pairs.groupBy(*key_cols).agg(F.min(rank(F.col("_sid"), F.col("_m"))).alias("_best"))
+        best = best.select(*key_cols, F.struct(F.col("_best")["id"].alias("id"), F.col("_best")["m"].alias("m")).alias(out))
+        return points.join(best, key_cols, "left")
+
+
 def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, site_point: str,
                         id_col: str, max_m: float, strict: bool, out: str, pick: str,
                         cell: float = 0.005, key_cols: list[str] | None = None) -> DataFrame:
@@ -197,69 +301,52 @@ def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, sit
     ``pick="lowest_id"`` takes the lowest id among all sites in range.
     ``strict`` makes the bound exclusive.  Points with no site in range get NULL.
     """
-    pt = F.col(point_col)
-    s = _site_payload(sites, site_point, id_col)
-    box = _sphere_box(F.col("_spt"), max_m)
-
-    def in_range(d: Column) -> Column:
-        return d < max_m if strict else d <= max_m
-
-    def rank(sid: Column, d: Column) -> Column:
-        if pick == "nearest":
-            return F.struct(d.alias("m"), sid.alias("id"))
-        return F.struct(sid.alias("id"), d.alias("m"))
-
-    if layer_is_small(s):
-        table = _lookup_table(s, box, F.struct("_sid", "_spt"), cell)
-        joined = _attach_candidates(points, pt, table, cell)
-        scored = F.transform(
-            F.col("_cands"), lambda c: rank(c["_sid"], G.st_distance_sphere(pt, c["_spt"]))
-        )
-        best = F.array_min(F.filter(scored, lambda r: in_range(r["m"])))
-        return joined.withColumn(out, F.struct(best["id"].alias("id"), best["m"].alias("m"))).withColumn(
-            out, F.when(best.isNotNull(), F.col(out))
-        ).drop("_cands")
-    if not key_cols:
-        raise ValueError("key_cols are required when the site layer is too large to broadcast")
-    cells = explode_cells(s.withColumn("_box", box), "_box", cell)
-    pairs = _pair_candidates(points.select(*key_cols, point_col), pt, cells, cell)
-    pairs = pairs.withColumn("_m", G.st_distance_sphere(pt, F.col("_spt"))).where(in_range(F.col("_m")))
-    best = pairs.groupBy(*key_cols).agg(F.min(rank(F.col("_sid"), F.col("_m"))).alias("_best"))
-    best = best.select(*key_cols, F.struct(F.col("_best")["id"].alias("id"), F.col("_best")["m"].alias("m")).alias(out))
-    return points.join(best, key_cols, "left")
+    return SphereSites(sites, site_point, id_col, max_m, cell).pick(points, point_col, strict, out, pick, key_cols)
 
 
 # --- nearest site in the plane, at any distance ------------------------------
 
 
+class PlanarSites:
+    """Sites prepared once for nearest-site lookups on raw (x, y)."""
+
+    def __init__(self, sites: DataFrame, site_point: str, id_col: str, cell: float = 0.01):
+        self.cell = cell
+        self.sites = _site_payload(sites, site_point, id_col)
+        self.small = layer_is_small(self.sites)
+        self.all = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all")) if self.small else None
+
+    def nearest(self, points: DataFrame, point_col: str, out: str, key_cols: list[str] | None = None) -> DataFrame:
+        """Add column ``out``: id of the site at least Euclidean distance (ties: lowest id)."""
+        pt = F.col(point_col)
+        if self.small:
+            # One broadcast row holding the bounded site array, attached to every point.
+            joined = points.crossJoin(F.broadcast(self.all))
+            best = F.array_min(
+                F.transform(
+                    F.col("_all"),
+                    lambda c: F.struct(
+                        (F.pow(c["_spt"]["x"] - pt["x"], 2) + F.pow(c["_spt"]["y"] - pt["y"], 2)).alias("d2"),
+                        c["_sid"].alias("id"),
+                    ),
+                )
+            )
+            return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop("_all")
+        if not key_cols:
+            raise ValueError("key_cols are required when the site layer is too large to broadcast")
+        return _nearest_by_rings(points, point_col, self.sites, out, self.cell, key_cols)
+
+
 def nearest_site_planar(points: DataFrame, point_col: str, sites: DataFrame, site_point: str,
                         id_col: str, out: str, cell: float = 0.01,
                         key_cols: list[str] | None = None) -> DataFrame:
     """Add column ``out``: id of the site at least Euclidean distance on raw (x, y).
 
     Ties go to the lowest id; NULL points get NULL.  A small site layer is
-    broadcast whole and scanned per point.  A large one is searched on a grid
-    in rounds: a point whose best candidate lies within the searched square's
-    inner radius is final, the others search again with the radius doubled.
+    broadcast whole and scanned per point.  A large one is searched on a
+    hierarchy of grids (:func:`_nearest_by_rings`).
     """
-    pt = F.col(point_col)
-    s = _site_payload(sites, site_point, id_col)
-    if layer_is_small(s):
-        arr = s.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all"))
-        joined = points.crossJoin(F.broadcast(arr))
-        best = F.array_min(
-            F.transform(
-                F.col("_all"),
-                lambda c: F.struct(
-                    (F.pow(c["_spt"]["x"] - pt["x"], 2) + F.pow(c["_spt"]["y"] - pt["y"], 2)).alias("d2"),
-                    c["_sid"].alias("id"),
-                ),
-            )
-        )
-        return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop("_all")
-    if not key_cols:
-        raise ValueError("key_cols are required when the site layer is too large to broadcast")
-    return _nearest_by_rings(points, point_col, s, out, cell, key_cols)
+    return PlanarSites(sites, site_point, id_col, cell).nearest(points, point_col, out, key_cols)
 
 
 def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str, cell: float,

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from geostar.functions import geometry as G
 from geostar.functions import time as TM
 from geostar.operators.spatial_join import (
-    nearest_site_planar,
+    PlanarSites,
+    PolygonLookup,
+    SphereSites,
     polygons_containing,
-    sites_within_sphere,
 )
 from geostar.plans.cleaning import unique_trips
 from geostar.plans.warehouse import PARISH_CELL, STAND_CELL
@@ -115,12 +116,9 @@ def point_in_parish_join(trips: DataFrame, parishes: DataFrame) -> DataFrame:
 
 def _od_parish_pairs(trips: DataFrame, parishes: DataFrame, taxi: int | None) -> DataFrame:
     t = taxi_trips(trips, taxi, ["initial_ts", "final_ts", "initial_point", "final_point"])
-    o = polygons_containing(t, "initial_point", parishes, "geom", ["freguesia"], PARISH_CELL).withColumnRenamed(
-        "freguesia", "origin_freguesia"
-    )
-    return polygons_containing(o, "final_point", parishes, "geom", ["freguesia"], PARISH_CELL).withColumnRenamed(
-        "freguesia", "dest_freguesia"
-    )
+    parish = PolygonLookup(parishes, "geom", ["freguesia"], PARISH_CELL)
+    o = parish.all(t, "initial_point").withColumnRenamed("freguesia", "origin_freguesia")
+    return parish.all(o, "final_point").withColumnRenamed("freguesia", "dest_freguesia")
 
 
 def od_by_parish_seconds(trips: DataFrame, parishes: DataFrame, taxi: int | None = 37) -> DataFrame:
@@ -144,12 +142,13 @@ def od_by_parish_minutes(trips: DataFrame, parishes: DataFrame, taxi: int | None
 
 
 def _with_stands(t: DataFrame, stands: DataFrame, how: str) -> DataFrame:
+    near = None if how == "nearest" else SphereSites(stands, "location", "id", STAND_RADIUS_M, STAND_CELL)
+    planar = PlanarSites(stands, "location", "id") if how == "nearest" else None
     for end in ("initial", "final"):
-        if how == "nearest":
-            t = nearest_site_planar(t, f"{end}_point", stands, "location", "id", f"{end}_stand_id", key_cols=["id"])
+        if planar is not None:
+            t = planar.nearest(t, f"{end}_point", f"{end}_stand_id", key_cols=["id"])
         else:
-            t = sites_within_sphere(t, f"{end}_point", stands, "location", "id", STAND_RADIUS_M, False,
-                                    f"_{end}", "lowest_id", STAND_CELL, key_cols=["id"])
+            t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id", key_cols=["id"])
             t = t.withColumn(f"{end}_stand_id", F.col(f"_{end}")["id"]).drop(f"_{end}")
     return t
 
@@ -157,9 +156,9 @@ def _with_stands(t: DataFrame, stands: DataFrame, how: str) -> DataFrame:
 def any_stand_within(trips: DataFrame, stands: DataFrame, metres: float = STAND_RADIUS_M) -> DataFrame:
     """Lowest stand id within ``metres`` (inclusive, sphere) of each endpoint, else NULL."""
     t = taxi_trips(trips, None, ["initial_point", "final_point"])
+    near = SphereSites(stands, "location", "id", metres, STAND_CELL)
     for end in ("initial", "final"):
-        t = sites_within_sphere(t, f"{end}_point", stands, "location", "id", metres, False,
-                                f"_{end}", "lowest_id", STAND_CELL, key_cols=["id"])
+        t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id", key_cols=["id"])
     return t.select("id", F.col("_initial")["id"].cast("long").alias("initial_stand_id"),
                     F.col("_final")["id"].cast("long").alias("final_stand_id"))
 
@@ -167,9 +166,9 @@ def any_stand_within(trips: DataFrame, stands: DataFrame, metres: float = STAND_
 def snap_to_stand(trips: DataFrame, stands: DataFrame, metres: float = 150.0) -> DataFrame:
     """Nearest stand on the sphere, with its distance, when strictly under ``metres``."""
     t = taxi_trips(trips, None, ["initial_point", "final_point"])
+    near = SphereSites(stands, "location", "id", metres, STAND_CELL)
     for end in ("initial", "final"):
-        t = sites_within_sphere(t, f"{end}_point", stands, "location", "id", metres, True,
-                                f"_{end}", "nearest", STAND_CELL, key_cols=["id"])
+        t = near.pick(t, f"{end}_point", True, f"_{end}", "nearest", key_cols=["id"])
     return t.select(
         "id",
         F.col("_initial")["id"].cast("long").alias("initial_stand_id"), F.col("_initial")["m"].alias("initial_m"),

@@ -36,9 +36,10 @@ from geostar.functions import time as TM
 from geostar.operators import checks as C
 from geostar.operators.keys import lookup_keys, surrogate_keys
 from geostar.operators.spatial_join import (
+    PlanarSites,
+    PolygonLookup,
+    SphereSites,
     first_polygon_containing,
-    nearest_site_planar,
-    sites_within_sphere,
 )
 from geostar.plans.cleaning import TRIP_COLUMNS, clean_trips
 from geostar.sources.tables import materialize, new_work_dir, scan_table, write_table
@@ -126,15 +127,13 @@ def place_endpoints(trips: DataFrame, parishes: DataFrame, stands: DataFrame,
                     snap_metres: float = SNAP_METRES) -> DataFrame:
     """Parish (lowest (concelho, freguesia) whose interior holds the point) and
     snapped stand of both endpoints, for trips located at both ends."""
-    t = first_polygon_containing(trips, "initial_point", parishes, "geom", ["concelho", "freguesia"],
-                                 PARISH_CELL, "_ip", key_cols=["id"])
-    t = first_polygon_containing(t, "final_point", parishes, "geom", ["concelho", "freguesia"],
-                                 PARISH_CELL, "_fp", key_cols=["id"])
+    parish = PolygonLookup(parishes, "geom", ["concelho", "freguesia"], PARISH_CELL)
+    t = parish.first(trips, "initial_point", "_ip", key_cols=["id"])
+    t = parish.first(t, "final_point", "_fp", key_cols=["id"])
     t = t.where(F.col("_ip").isNotNull() & F.col("_fp").isNotNull())
-    t = sites_within_sphere(t, "initial_point", stands, "location", "id", snap_metres, True, "_is",
-                            "nearest", STAND_CELL, key_cols=["id"])
-    t = sites_within_sphere(t, "final_point", stands, "location", "id", snap_metres, True, "_fs",
-                            "nearest", STAND_CELL, key_cols=["id"])
+    near = SphereSites(stands, "location", "id", snap_metres, STAND_CELL)
+    t = near.pick(t, "initial_point", True, "_is", "nearest", key_cols=["id"])
+    t = near.pick(t, "final_point", True, "_fs", "nearest", key_cols=["id"])
     return t.select(
         "id", "taxi_id", "initial_ts", "final_ts",
         F.col("_ip")["freguesia"].alias("initial_freguesia"),
@@ -370,8 +369,9 @@ def nearest_trips(cleaned: DataFrame, stands: DataFrame) -> DataFrame:
         F.col("initial_point").isNotNull() & F.col("initial_point.x").isNotNull() & F.col("initial_point.y").isNotNull()
         & F.col("final_point").isNotNull() & F.col("final_point.x").isNotNull() & F.col("final_point.y").isNotNull()
     )
-    t = nearest_site_planar(t, "initial_point", stands, "location", "id", "initial_stand_id", key_cols=["id"])
-    t = nearest_site_planar(t, "final_point", stands, "location", "id", "final_stand_id", key_cols=["id"])
+    sites = PlanarSites(stands, "location", "id")
+    t = sites.nearest(t, "initial_point", "initial_stand_id", key_cols=["id"])
+    t = sites.nearest(t, "final_point", "final_stand_id", key_cols=["id"])
     return t.select("id", "taxi_id", "initial_ts", "final_ts",
                     F.col("initial_stand_id").cast("long"), F.col("final_stand_id").cast("long"))
 
