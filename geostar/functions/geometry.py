@@ -556,3 +556,33 @@ def st_contains_shape(polygons, shape_col, shape_kind: str) -> Column:
 
 def degrees_per_metre_lat() -> float:
     return 180.0 / (math.pi * EARTH_RADIUS_M)
+
+
+# --- building shapes from coordinate rows ---------------------------------------
+
+
+def build_geometry(vertices, keys: list[str], kind: str, x: str = "x", y: str = "y", seq: str = "seq",
+                   part: str = "part", ring: str = "ring"):
+    """Assemble POINT, LINES or POLYGONS columns from one row per vertex.
+
+    ``seq`` orders vertices within a ring (or line part); ``part`` and
+    ``ring`` order the parts and rings (ring 0 is the shell).  Each level is
+    one grouped ``collect_list`` sorted by its position, so the work per group
+    is bounded by the size of one shape.  Returns ``keys`` plus ``geom``.
+    """
+    pt = F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    if kind == "point":
+        return vertices.select(*keys, pt.alias("geom"))
+
+    def ordered(pos: str, value, name: str):
+        return F.transform(
+            F.sort_array(F.collect_list(F.struct(F.col(pos).alias("_p"), value.alias("_v")))),
+            lambda e: e["_v"],
+        ).alias(name)
+
+    paths_key = [*keys, part] + ([ring] if kind == "polygons" else [])
+    paths = vertices.groupBy(*paths_key).agg(ordered(seq, pt, "_path"))
+    if kind == "lines":
+        return paths.groupBy(*keys).agg(ordered(part, F.col("_path"), "geom"))
+    parts = paths.groupBy(*keys, part).agg(ordered(ring, F.col("_path"), "_rings"))
+    return parts.groupBy(*keys).agg(ordered(part, F.col("_rings"), "geom"))

@@ -85,15 +85,6 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int =
     return df.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k).drop("_rk")
 
 
-def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """SQL ``NOT IN``: a NULL on the right empties the result; NULL left keys never qualify."""
-    r = right.select(F.col(right_col).alias("_r"))
-    has_null = r.where(F.col("_r").isNull()).limit(1).select(F.lit(True).alias("_null"))
-    kept = left.where(F.col(left_col).isNotNull()).join(r.where(F.col("_r").isNotNull()),
-                                                        F.col(left_col) == F.col("_r"), "left_anti")
-    return kept.join(has_null, how="left_anti")
-
-
 # --- user-defined folds --------------------------------------------------------------
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import geostar.jobs as J
-from geostar.operators.aggregates import custom_aggregate, exact_median, mode_of, not_in
+from geostar.operators.aggregates import custom_aggregate, exact_median, mode_of
+from geostar.operators.relational import not_in
 from geostar.plans.films import Var, match_all, match_rows, profile_table
 from geostar.sources.tables import scan_table
 
