@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geostar.operators.keys import maybe_broadcast
 from geostar.plans.warehouse import Warehouse
 
+# The time dimension holds at most 12 x 31 x 24 slots, so it is always broadcast;
+# locations and stands follow the stand and parish layers and are size-checked.
+
 
 def trips_per_month(wh: Warehouse) -> DataFrame:
     """Sum of trips by start month, in month order."""
@@ -59,7 +63,7 @@ def _origin_stands(wh: Warehouse) -> DataFrame:
         F.col("local_id").alias("local_inicio_id"), "stand_id"
     )
     stand = wh.table("stand").select("stand_id", "nome")
-    return wh.table("services").join(F.broadcast(local.join(stand, "stand_id")), "local_inicio_id")
+    return wh.table("services").join(maybe_broadcast(local.join(stand, "stand_id")), "local_inicio_id")
 
 
 def trip_cube(wh: Warehouse) -> DataFrame:
@@ -106,7 +110,7 @@ def facts_per_parish(wh: Warehouse) -> DataFrame:
     """Fact rows per origin parish name; namesakes in different municipalities merge."""
     local = wh.table("local").select(F.col("local_id").alias("local_inicio_id"), "freguesia")
     return (
-        wh.table("services").join(F.broadcast(local), "local_inicio_id")
+        wh.table("services").join(maybe_broadcast(local), "local_inicio_id")
         .groupBy("freguesia").agg(F.count(F.lit(1)).cast("long").alias("fact_rows"))
         .orderBy(F.desc("fact_rows"), "freguesia")
     )
