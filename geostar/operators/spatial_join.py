@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from geostar.functions import geometry as G
 
 # Bounds under which a layer is broadcast instead of shuffled.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_VERTICES = 4_000_000
+BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_VERTICES = 1_000_000
 
 
 def layer_is_small(layer: DataFrame, vertex_count: Column | None = None,
