@@ -308,37 +308,89 @@ def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, sit
 
 
 class PlanarSites:
-    """Sites prepared once for nearest-site lookups on raw (x, y)."""
+    """Sites prepared once for nearest-site lookups on raw (x, y).
 
-    def __init__(self, sites: DataFrame, site_point: str, id_col: str, cell: float = 0.01):
-        self.cell = cell
+    For a small layer a grid is laid over the sites' extent (plus one cell of
+    margin).  Each cell keeps only the sites that can be nearest to some point
+    of the cell: those whose least distance to the cell is at most the
+    smallest greatest distance of any site to it.  A point reads its cell's
+    short list; a point outside the grid reads the whole (bounded) list.
+    """
+
+    def __init__(self, sites: DataFrame, site_point: str, id_col: str, cell: float | None = None):
         self.sites = _site_payload(sites, site_point, id_col)
         self.small = layer_is_small(self.sites)
-        self.all = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all")) if self.small else None
+        self.cell = cell or 0.01
+        self.all = None
+        self.table = None
+        if not self.small:
+            return
+        self.all = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all"))
+        st = self.sites.agg(
+            F.min("_spt.x").alias("x0"), F.max("_spt.x").alias("x1"),
+            F.min("_spt.y").alias("y0"), F.max("_spt.y").alias("y1"), F.count(F.lit(1)).alias("n"),
+        ).first()
+        if not st["n"]:
+            return
+        if cell is None:
+            span = max(st["x1"] - st["x0"], st["y1"] - st["y0"])
+            self.cell = span / max(1.0, math.sqrt(st["n"])) if span > 0 else 1.0
+        c = self.cell
+        gx = (math.floor(st["x0"] / c) - 1, math.floor(st["x1"] / c) + 1)
+        gy = (math.floor(st["y0"] / c) - 1, math.floor(st["y1"] / c) + 1)
+        grid = self.all.select(
+            F.explode(F.sequence(F.lit(gx[0]), F.lit(gx[1]))).alias("_cx"), "_all"
+        ).withColumn("_cy", F.explode(F.sequence(F.lit(gy[0]), F.lit(gy[1]))))
+        eps = c * 1e-6
+        x0 = F.col("_cx") * F.lit(c) - eps
+        x1 = (F.col("_cx") + 1) * F.lit(c) + eps
+        y0 = F.col("_cy") * F.lit(c) - eps
+        y1 = (F.col("_cy") + 1) * F.lit(c) + eps
+
+        def far2(p):
+            dx = F.greatest(F.abs(p["x"] - x0), F.abs(p["x"] - x1))
+            dy = F.greatest(F.abs(p["y"] - y0), F.abs(p["y"] - y1))
+            return dx * dx + dy * dy
+
+        def near2(p):
+            dx = F.greatest(x0 - p["x"], F.lit(0.0), p["x"] - x1)
+            dy = F.greatest(y0 - p["y"], F.lit(0.0), p["y"] - y1)
+            return dx * dx + dy * dy
+
+        bound = grid.withColumn("_bound", F.array_min(F.transform("_all", lambda e: far2(e["_spt"]))))
+        self.table = bound.select(
+            "_cx", "_cy", F.filter("_all", lambda e: near2(e["_spt"]) <= F.col("_bound")).alias("_cands")
+        )
 
     def nearest(self, points: DataFrame, point_col: str, out: str, key_cols: list[str] | None = None) -> DataFrame:
         """Add column ``out``: id of the site at least Euclidean distance (ties: lowest id)."""
         pt = F.col(point_col)
         if self.small:
-            # One broadcast row holding the bounded site array, attached to every point.
-            joined = points.crossJoin(F.broadcast(self.all))
+            if self.table is None:
+                return points.withColumn(out, F.lit(None).cast(self.sites.schema["_sid"].dataType))
+            joined = _attach_candidates(points, pt, self.table, self.cell)
+            # Points outside the grid read the whole list: one broadcast row.
+            joined = joined.crossJoin(F.broadcast(self.all))
+            cands = F.coalesce(F.col("_cands"), F.col("_all"))
             best = F.array_min(
                 F.transform(
-                    F.col("_all"),
+                    cands,
                     lambda c: F.struct(
                         (F.pow(c["_spt"]["x"] - pt["x"], 2) + F.pow(c["_spt"]["y"] - pt["y"], 2)).alias("d2"),
                         c["_sid"].alias("id"),
                     ),
                 )
             )
-            return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop("_all")
+            return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop(
+                "_all", "_cands"
+            )
         if not key_cols:
             raise ValueError("key_cols are required when the site layer is too large to broadcast")
         return _nearest_by_rings(points, point_col, self.sites, out, self.cell, key_cols)
 
 
 def nearest_site_planar(points: DataFrame, point_col: str, sites: DataFrame, site_point: str,
-                        id_col: str, out: str, cell: float = 0.01,
+                        id_col: str, out: str, cell: float | None = None,
                         key_cols: list[str] | None = None) -> DataFrame:
     """Add column ``out``: id of the site at least Euclidean distance on raw (x, y).
 

@@ -132,3 +132,21 @@ def test_within_test_agrees_with_exact_distance(spark, sf001):
             checks.append(F.count_if(G.shape_dwithin(a, p, d, strict) != exact(a, p)))
             checks.append(F.count_if(G.shape_dwithin(r, p, d, strict) != exact(r, p)))
     assert all(v == 0 for v in pairs.agg(*checks).first())
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    sites=st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1, max_size=25),
+    pts=st.lists(st.tuples(st.integers(-200, 200), st.integers(-200, 200)), min_size=1, max_size=30),
+)
+def test_pruned_nearest_equals_brute_force(spark, sites, pts):
+    # Made-up sites and points; points reach far outside the sites' grid, and
+    # integer coordinates make exact ties common.
+    s = spark.createDataFrame([(i + 1, {"x": float(x), "y": float(y)}) for i, (x, y) in enumerate(sites)],
+                              "id bigint, location struct<x:double,y:double>")
+    p = spark.createDataFrame([(i, {"x": float(x), "y": float(y)}) for i, (x, y) in enumerate(pts)],
+                              "pid bigint, pt struct<x:double,y:double>")
+    got = dict(SJ.PlanarSites(s, "location", "id").nearest(p, "pt", "sid").select("pid", "sid").collect())
+    for i, (x, y) in enumerate(pts):
+        best = min(((sx - x) ** 2 + (sy - y) ** 2, j + 1) for j, (sx, sy) in enumerate(sites))
+        assert got[i] == best[1], (x, y, got[i], best)
