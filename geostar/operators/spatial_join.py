@@ -310,42 +310,42 @@ def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, sit
 class PlanarSites:
     """Sites prepared once for nearest-site lookups on raw (x, y).
 
-    For a small layer a grid is laid over the sites' extent (plus one cell of
-    margin).  Each cell keeps only the sites that can be nearest to some point
+    For a small layer a grid is laid over the sites' extent with two cells of
+    margin.  Each cell keeps only the sites that can be nearest to some point
     of the cell: those whose least distance to the cell is at most the
-    smallest greatest distance of any site to it.  A point reads its cell's
-    short list; a point outside the grid reads the whole (bounded) list.
+    smallest greatest distance of any site to it.  Points outside the grid are
+    read from the outermost ring of cells, whose boxes reach to infinity
+    outwards, so those cells keep every site and stay exact.
     """
 
     def __init__(self, sites: DataFrame, site_point: str, id_col: str, cell: float | None = None):
         self.sites = _site_payload(sites, site_point, id_col)
-        self.small = layer_is_small(self.sites)
         self.cell = cell or 0.01
-        self.all = None
         self.table = None
-        if not self.small:
-            return
-        self.all = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all"))
-        st = self.sites.agg(
+        # One bounded job gives both the size check and the extent.
+        st = self.sites.limit(BROADCAST_MAX_ROWS + 1).agg(
             F.min("_spt.x").alias("x0"), F.max("_spt.x").alias("x1"),
             F.min("_spt.y").alias("y0"), F.max("_spt.y").alias("y1"), F.count(F.lit(1)).alias("n"),
         ).first()
-        if not st["n"]:
+        self.small = st["n"] <= BROADCAST_MAX_ROWS
+        if not self.small or not st["n"]:
             return
         if cell is None:
             span = max(st["x1"] - st["x0"], st["y1"] - st["y0"])
             self.cell = span / max(1.0, math.sqrt(st["n"])) if span > 0 else 1.0
         c = self.cell
-        gx = (math.floor(st["x0"] / c) - 1, math.floor(st["x1"] / c) + 1)
-        gy = (math.floor(st["y0"] / c) - 1, math.floor(st["y1"] / c) + 1)
-        grid = self.all.select(
-            F.explode(F.sequence(F.lit(gx[0]), F.lit(gx[1]))).alias("_cx"), "_all"
-        ).withColumn("_cy", F.explode(F.sequence(F.lit(gy[0]), F.lit(gy[1]))))
+        self.gx = (math.floor(st["x0"] / c) - 2, math.floor(st["x1"] / c) + 2)
+        self.gy = (math.floor(st["y0"] / c) - 2, math.floor(st["y1"] / c) + 2)
+        everything = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all"))
+        grid = everything.select(
+            F.explode(F.sequence(F.lit(self.gx[0]), F.lit(self.gx[1]))).alias("_cx"), "_all"
+        ).withColumn("_cy", F.explode(F.sequence(F.lit(self.gy[0]), F.lit(self.gy[1]))))
         eps = c * 1e-6
-        x0 = F.col("_cx") * F.lit(c) - eps
-        x1 = (F.col("_cx") + 1) * F.lit(c) + eps
-        y0 = F.col("_cy") * F.lit(c) - eps
-        y1 = (F.col("_cy") + 1) * F.lit(c) + eps
+        inf = F.lit(float("inf"))
+        x0 = F.when(F.col("_cx") == self.gx[0], -inf).otherwise(F.col("_cx") * F.lit(c) - eps)
+        x1 = F.when(F.col("_cx") == self.gx[1], inf).otherwise((F.col("_cx") + 1) * F.lit(c) + eps)
+        y0 = F.when(F.col("_cy") == self.gy[0], -inf).otherwise(F.col("_cy") * F.lit(c) - eps)
+        y1 = F.when(F.col("_cy") == self.gy[1], inf).otherwise((F.col("_cy") + 1) * F.lit(c) + eps)
 
         def far2(p):
             dx = F.greatest(F.abs(p["x"] - x0), F.abs(p["x"] - x1))
@@ -368,22 +368,24 @@ class PlanarSites:
         if self.small:
             if self.table is None:
                 return points.withColumn(out, F.lit(None).cast(self.sites.schema["_sid"].dataType))
-            joined = _attach_candidates(points, pt, self.table, self.cell)
-            # Points outside the grid read the whole list: one broadcast row.
-            joined = joined.crossJoin(F.broadcast(self.all))
-            cands = F.coalesce(F.col("_cands"), F.col("_all"))
+            cx, cy = point_cell(pt, self.cell)
+            keyed = points.withColumn("_pcx", F.least(F.greatest(cx, F.lit(self.gx[0])), F.lit(self.gx[1]))) \
+                .withColumn("_pcy", F.least(F.greatest(cy, F.lit(self.gy[0])), F.lit(self.gy[1])))
+            joined = keyed.join(
+                F.broadcast(self.table),
+                (F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy")),
+                "left",
+            ).drop("_pcx", "_pcy", "_cx", "_cy")
             best = F.array_min(
                 F.transform(
-                    cands,
+                    F.col("_cands"),
                     lambda c: F.struct(
                         (F.pow(c["_spt"]["x"] - pt["x"], 2) + F.pow(c["_spt"]["y"] - pt["y"], 2)).alias("d2"),
                         c["_sid"].alias("id"),
                     ),
                 )
             )
-            return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop(
-                "_all", "_cands"
-            )
+            return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop("_cands")
         if not key_cols:
             raise ValueError("key_cols are required when the site layer is too large to broadcast")
         return _nearest_by_rings(points, point_col, self.sites, out, self.cell, key_cols)
