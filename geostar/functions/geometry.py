@@ -14,7 +14,6 @@ Every function returns NULL for a NULL shape.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -28,8 +27,6 @@ POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.D
 LINES = T.ArrayType(T.ArrayType(POINT))
 POLYGONS = T.ArrayType(T.ArrayType(T.ArrayType(POINT)))
 
-EDGE_FIELDS = ("x1", "y1", "x2", "y2")
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -300,10 +297,6 @@ def _min_over(arr: Column, f) -> Column:
     return F.aggregate(arr, F.lit(float("inf")), lambda acc, e: F.least(acc, f(e)))
 
 
-def _any(arr: Column, f) -> Column:
-    return F.exists(arr, f)
-
-
 @dataclass(frozen=True)
 class Shape:
     """A shape column with its edge and vertex arrays.
@@ -554,10 +547,6 @@ def st_contains_shape(polygons, shape_col, shape_kind: str) -> Column:
     return shape_contains(shape(polygons, "polygons"), shape(shape_col, shape_kind))
 
 
-def degrees_per_metre_lat() -> float:
-    return 180.0 / (math.pi * EARTH_RADIUS_M)
-
-
 # --- building shapes from coordinate rows ---------------------------------------
 
 

@@ -40,7 +40,6 @@ class Rule:
 
 def check_rows(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per rule: ``table_name, column_name, rule, violations``."""
-    spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
         mine = [r for r in rules if r.table == name]
@@ -64,7 +63,6 @@ def check_rows(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out
 
 

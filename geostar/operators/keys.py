@@ -75,16 +75,24 @@ def lookup_keys(df: DataFrame, dim: DataFrame, natural: list[str] | dict[str, st
     )
 
 
-def upsert_dimension(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str,
-                     order_cols: list[str]) -> DataFrame:
-    """Get-or-create: members already present keep their ids; new ones are appended.
+def new_members(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str,
+                order_cols: list[str]) -> DataFrame:
+    """Members of ``incoming`` missing from ``existing``, numbered above its maximum id.
 
-    New members are numbered above the current maximum id in ascending
-    ``order_cols``.  Natural keys compare NULL-safely, so loading the same
-    members again changes nothing.
+    Natural keys compare NULL-safely; the new members are numbered in
+    ascending ``order_cols``.
     """
     cand = incoming.select(*natural).distinct()
     new = cand.join(existing.select(*natural), null_safe_on(cand, existing, [(c, c) for c in natural]), "left_anti")
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
-    numbered = surrogate_keys(new, order_cols, key, start=int(top) + 1)
+    return surrogate_keys(new, order_cols, key, start=int(top) + 1)
+
+
+def upsert_dimension(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str,
+                     order_cols: list[str]) -> DataFrame:
+    """Get-or-create: members already present keep their ids; new ones are appended.
+
+    Loading the same members again changes nothing.
+    """
+    numbered = new_members(existing, incoming, natural, key, order_cols)
     return existing.unionByName(numbered.select(*existing.columns))

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from geostar.functions import time as TM
 from geostar.operators import checks as C
-from geostar.operators.keys import lookup_keys, surrogate_keys
+from geostar.operators.keys import lookup_keys, new_members, surrogate_keys
 from geostar.operators.spatial_join import (
     PlanarSites,
     PolygonLookup,
@@ -333,8 +333,6 @@ def load_increment(spark: SparkSession, wh: Warehouse, raw_trips: DataFrame, sta
     only, so running the same load again rewrites the same rows: the result is
     unchanged.  Trips already loaded by another load are skipped.
     """
-    from geostar.operators.keys import null_safe_on
-
     if label == BASE_LOAD:
         raise ValueError("the base load is written by the full build")
     work = new_work_dir(spark, f"increment-{label}")
@@ -344,12 +342,8 @@ def load_increment(spark: SparkSession, wh: Warehouse, raw_trips: DataFrame, sta
 
     def upsert(name: str, incoming: DataFrame, natural: list[str], key: str, order: list[str]) -> DataFrame:
         existing = wh.table(name, exclude_load=label)
-        cand = incoming.select(*natural).distinct()
-        new = cand.join(existing.select(*natural), null_safe_on(cand, existing, [(c, c) for c in natural]),
-                        "left_anti")
-        top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
-        numbered = conform_schema(surrogate_keys(new, order, key, start=int(top) + 1), SCHEMAS[name])
-        write_table(numbered, wh.path(name, label))
+        write_table(conform_schema(new_members(existing, incoming, natural, key, order), SCHEMAS[name]),
+                    wh.path(name, label))
         return wh.table(name)
 
     local = upsert("local", endpoint_locations(placed), ["freguesia", "concelho", "stand_id"], "local_id",
