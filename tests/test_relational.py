@@ -47,3 +47,13 @@ def test_build_geometry_round_trip(spark, sf001):
         rebuilt = build_geometry(rows, keys, kind)
         assert rebuilt.exceptAll(src.select(*keys, "geom")).count() == 0
         assert src.exceptAll(rebuilt.select(*keys, "geom")).count() == 0
+
+
+def test_sql_select_binds_named_parameters(spark, sf001):
+    from geostar.sources.tables import scan_table as scan
+    from geostar.sources.tables import sql_select
+
+    scan(spark, sf001, "films").createOrReplaceTempView("films_view")
+    got = sql_select(spark, "SELECT count(*) AS n FROM films_view WHERE length > :minimum", {"minimum": 100}).first()
+    want = scan(spark, sf001, "films").where(F.col("length") > 100).count()
+    assert got["n"] == want
