@@ -49,16 +49,10 @@ def locate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip that does not reach the warehouse, with the first rule it fails.
 
-    Written as a side table next to the warehouse.
+    The snap build writes this side table from the same passes that clean and
+    locate the trips, so it costs no extra scan or shuffle.
     """
-    wh = W.snap_warehouse(spark, data_dir)
-    raw = CL.unique_trips(_t(spark, data_dir, "taxi_services").select(*CL.TRIP_COLUMNS))
-    located = spark.read.parquet(wh.root + "/_work/located").select("id", F.lit(True).alias("_loc"))
-    t = raw.join(located, "id", "left")
-    out = t.select("id", CL.rejection_reason(F.col("_loc").isNotNull()).alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    return materialize(spark, out, wh.root + "/_rejected_trips")
+    return spark.read.parquet(W.snap_warehouse(spark, data_dir).root + "/_rejected_trips").select("id", "reason")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

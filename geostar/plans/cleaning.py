@@ -69,6 +69,14 @@ def clean_trips(trips: DataFrame, min_seconds: int = MIN_SECONDS, min_metres: fl
     return unique_trips(kept)
 
 
+def early_reason(min_seconds: int = MIN_SECONDS, min_metres: float = MIN_METRES) -> Column:
+    """'short' or 'near' for a trip the cleaning rules remove; NULL for one they keep."""
+    return (
+        F.when(F.coalesce(is_short(min_seconds), F.lit(False)), F.lit("short"))
+        .when(F.coalesce(is_near(min_metres), F.lit(False)), F.lit("near"))
+    )
+
+
 def rejection_reason(located: Column, min_seconds: int = MIN_SECONDS, min_metres: float = MIN_METRES) -> Column:
     """First failing rule of a trip: 'short', then 'near', then 'unlocated'; NULL if it passes."""
     return (

@@ -41,8 +41,8 @@ from geostar.operators.spatial_join import (
     SphereSites,
     first_polygon_containing,
 )
-from geostar.plans.cleaning import TRIP_COLUMNS, clean_trips
-from geostar.sources.tables import materialize, new_work_dir, scan_table, write_table
+from geostar.plans.cleaning import TRIP_COLUMNS, clean_trips, early_reason, unique_trips
+from geostar.sources.tables import materialize, materialize_split, new_work_dir, scan_table, write_table
 
 # Grid cell sizes, in degrees, for the parish and stand lookups.
 PARISH_CELL = 0.01
@@ -124,17 +124,23 @@ def slot_columns(epoch: str = "initial_ts", tz: str = "UTC") -> list:
 
 
 def place_endpoints(trips: DataFrame, parishes: DataFrame, stands: DataFrame,
-                    snap_metres: float = SNAP_METRES) -> DataFrame:
+                    snap_metres: float = SNAP_METRES, keep_unlocated: bool = False) -> DataFrame:
     """Parish (lowest (concelho, freguesia) whose interior holds the point) and
-    snapped stand of both endpoints, for trips located at both ends."""
+    snapped stand of both endpoints, for trips located at both ends.
+
+    With ``keep_unlocated`` every trip is returned with a ``located`` flag
+    instead, so one pass serves both the located trips and the rejected ones.
+    """
     parish = PolygonLookup(parishes, "geom", ["concelho", "freguesia"], PARISH_CELL)
     t = parish.first(trips, "initial_point", "_ip", key_cols=["id"])
     t = parish.first(t, "final_point", "_fp", key_cols=["id"])
-    t = t.where(F.col("_ip").isNotNull() & F.col("_fp").isNotNull())
+    located = F.col("_ip").isNotNull() & F.col("_fp").isNotNull()
+    t = t.withColumn("located", located) if keep_unlocated else t.where(located)
     near = SphereSites(stands, "location", "id", snap_metres, STAND_CELL)
     t = near.pick(t, "initial_point", True, "_is", "nearest", key_cols=["id"])
     t = near.pick(t, "final_point", True, "_fs", "nearest", key_cols=["id"])
     return t.select(
+        *(["located"] if keep_unlocated else []),
         "id", "taxi_id", "initial_ts", "final_ts",
         F.col("_ip")["freguesia"].alias("initial_freguesia"),
         F.col("_ip")["concelho"].alias("initial_concelho"),
@@ -181,10 +187,14 @@ def locate_trips(spark: SparkSession, cleaned: DataFrame, parishes: DataFrame, s
                  work: str) -> Located:
     """Attach parish and snapped stand to both ends; keep trips located at both ends.
 
-    Writes the placed trips, the location dimension and the located trips
-    under ``work``.
+    Writes every placed trip split by its ``located`` flag (the unlocated ones
+    feed the rejections), the location dimension and the located trips under
+    ``work``.
     """
-    placed = materialize(spark, place_endpoints(cleaned, parishes, stands), f"{work}/placed")
+    placed_all = materialize_split(
+        spark, place_endpoints(cleaned, parishes, stands, keep_unlocated=True), f"{work}/placed", "located"
+    )
+    placed = placed_all.where(F.col("located")).drop("located")
     local = materialize(spark, dim_location_by_endpoint(placed), f"{work}/local")
     located = materialize(spark, attach_local_ids(placed, local), f"{work}/located")
     return Located(located, local)
@@ -308,8 +318,19 @@ def build_snap(spark: SparkSession, raw_trips: DataFrame, stands: DataFrame, par
                root: str | None = None, validate: bool = True) -> Warehouse:
     """Snap-variant load: clean, locate, dimensions, facts, checks."""
     root = root or new_work_dir(spark, "snap")
-    cleaned = materialize(spark, clean_trips(raw_trips.select(*TRIP_COLUMNS)), f"{root}/_cleaned")
+    # One de-duplication, written split by the cleaning rule a trip fails.
+    classified = materialize_split(
+        spark,
+        unique_trips(raw_trips.select(*TRIP_COLUMNS)).withColumn("rule", early_reason()),
+        f"{root}/_classified",
+        "rule",
+    )
+    cleaned = classified.where(F.col("rule").isNull()).drop("rule")
     loc = locate_trips(spark, cleaned, parishes, stands, f"{root}/_work")
+    unlocated = spark.read.parquet(f"{root}/_work/placed").where(~F.col("located")).select(
+        "id", F.lit("unlocated").alias("reason"))
+    early = classified.where(F.col("rule").isNotNull()).select("id", F.col("rule").alias("reason"))
+    write_table(early.unionByName(unlocated), f"{root}/_rejected_trips")
     dims = {
         "stand": dim_stand(stands),
         "local": loc.local,
