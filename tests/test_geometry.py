@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from geostar.functions import geometry as G
 from geostar.functions import time as TM
