@@ -143,6 +143,11 @@ def facts_per_parish(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.facts_per_parish(W.snap_warehouse(spark, data_dir))
 
 
+def stand_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and minutes between ordered pairs of stands in the snap warehouse."""
+    return RP.stand_flows(W.snap_warehouse(spark, data_dir))
+
+
 # --- trip analyses ---------------------------------------------------------------
 
 

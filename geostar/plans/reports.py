@@ -114,3 +114,21 @@ def facts_per_parish(wh: Warehouse) -> DataFrame:
         .groupBy("freguesia").agg(F.count(F.lit(1)).cast("long").alias("fact_rows"))
         .orderBy(F.desc("fact_rows"), "freguesia")
     )
+
+
+def stand_flows(wh: Warehouse) -> DataFrame:
+    """Trips and stored minutes between each ordered pair of stands, largest first.
+
+    Only facts whose origin and destination locations both carry a stand take
+    part.  The location table is size-checked before it is broadcast; the
+    flows are one partial/final aggregate over the facts.
+    """
+    local = wh.table("local").where(F.col("stand_id").isNotNull())
+    origin = local.select(F.col("local_id").alias("local_inicio_id"), F.col("stand_id").alias("origin_stand_id"))
+    dest = local.select(F.col("local_id").alias("local_fim_id"), F.col("stand_id").alias("dest_stand_id"))
+    f = wh.table("services").join(maybe_broadcast(origin), "local_inicio_id").join(maybe_broadcast(dest), "local_fim_id")
+    return (
+        f.groupBy("origin_stand_id", "dest_stand_id")
+        .agg(F.sum("n_viagens").cast("long").alias("trips"), F.sum("tempo_total").cast("long").alias("minutes"))
+        .orderBy(F.desc("trips"), "origin_stand_id", "dest_stand_id")
+    )

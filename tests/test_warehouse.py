@@ -145,3 +145,17 @@ def test_reports_are_consistent(spark, sf001):
     total = cube.where("gid = 7").first()["trips"]
     assert cube.where("gid = 3").agg(F.sum("trips")).first()[0] == total
     assert J.idle_taxis(spark, sf001).count() <= J.dim_taxi(spark, sf001).count()
+
+
+def test_stand_flows_cover_facts_with_both_stands(spark, sf001):
+    wh = W.snap_warehouse(spark, sf001)
+    local = wh.table("local")
+    s = wh.table("services")
+    both = (
+        s.join(local.select(F.col("local_id").alias("local_inicio_id"), F.col("stand_id").alias("o")), "local_inicio_id")
+        .join(local.select(F.col("local_id").alias("local_fim_id"), F.col("stand_id").alias("d")), "local_fim_id")
+        .where(F.col("o").isNotNull() & F.col("d").isNotNull())
+    )
+    flows = J.stand_flows(spark, sf001)
+    assert flows.agg(F.sum("trips")).first()[0] == both.agg(F.sum("n_viagens")).first()[0]
+    assert flows.count() == both.select("o", "d").distinct().count()
