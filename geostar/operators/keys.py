@@ -16,35 +16,39 @@ def _order(cols: list[str]) -> list[Column]:
 
 
 def surrogate_keys(df: DataFrame, order_cols: list[str], key: str, start: int = 1,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Number the rows of ``df`` densely from ``start`` in ascending ``order_cols`` (NULLs first).
 
-    The rows are range-partitioned on the order, numbered within each
-    partition, and shifted by the sizes of the partitions before them, so no
-    single task ever holds the whole table.  The numbered rows are written
-    once, which keeps the partition boundaries fixed for the offset step.
-    ``order_cols`` must identify rows.
+    The rows are range-partitioned on the order and sorted within each
+    partition, so a row's place in its partition is known without a window,
+    and no single task ever holds the whole table.  The sorted rows are
+    written once, which keeps the partition boundaries fixed while the sizes
+    of the partitions before them are added.  ``order_cols`` must identify
+    rows.  ``dtype`` is the key's type; take ``bigint`` for row counts that
+    pass two thousand million.
     """
     spark: SparkSession = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_order(order_cols)).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*_order(order_cols))
-    numbered = materialize(
-        spark, ranged.withColumn("_rn", F.row_number().over(w)), new_work_dir(spark, "keys")
+    order = _order(order_cols)
+    # monotonically_increasing_id: the partition's number above 33 bits of the row's place in it.
+    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_place", F.monotonically_increasing_id()
     )
-    sizes = numbered.groupBy("_pid").agg(F.max("_rn").alias("_n"))
+    numbered = materialize(spark, placed, new_work_dir(spark, "keys")).withColumn(
+        "_pid", F.shiftright("_place", 33)
+    )
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a tiny table, so a global window over it is cheap.
-    offsets = sizes.withColumn(
-        "_off",
+    offsets = sizes.select(
+        "_pid",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_off")
-    out = numbered.join(F.broadcast(offsets), "_pid").withColumn(
-        key, (F.col("_off") + F.col("_rn") + F.lit(start - 1)).cast("int")
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
     )
-    return out.drop("_pid", "_rn", "_off")
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.join(F.broadcast(offsets), "_pid").withColumn(
+        key, (F.col("_off") + place + F.lit(start)).cast(dtype)
+    ).drop("_pid", "_place", "_off")
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:

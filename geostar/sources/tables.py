@@ -8,6 +8,7 @@ which is the shared checkpoint folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,18 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
     It is ``spark.checkpoint.dir`` when the session names one (the cluster's
-    shared checkpoint folder); otherwise the SparkContext's checkpoint folder;
-    otherwise a folder beside the session's SQL warehouse.
+    shared checkpoint folder), otherwise the SparkContext's checkpoint folder.
+    A session that runs on one machine may name neither: its tables then go to
+    that machine's temporary folder.  On a cluster this is an error, because
+    executors would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_geostar_work"
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return f"{tempfile.gettempdir()}/geostar-work"
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
