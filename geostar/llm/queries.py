@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geostar.llm.exact_dedup import exact_groups
 from geostar.llm.mixing import mix_copies, source_targets
+from geostar.llm.near_dedup import near_groups
 from geostar.llm.sharding import interleave
 from geostar.llm.text import word_count
 from geostar.llm.url_filter import Rule, url_verdict
@@ -33,6 +34,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(scan_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shingles of three words and a similarity of 0.85 or more."""
+    return near_groups(scan_table(spark, data_dir, "documents"), size=3, percent=85)
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of one and a half times the corpus' words, sources weighing 3, 1 and 2 in turn."""
     docs = scan_table(spark, data_dir, "documents")
