@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geostar.llm.exact_dedup import exact_groups
+from geostar.llm.line_dedup import drop_repeated_lines
 from geostar.llm.mixing import mix_copies, source_targets
 from geostar.llm.near_dedup import near_groups
 from geostar.llm.sharding import interleave
@@ -65,3 +66,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source",
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with later copies of runs of lines of 50 words or more deleted."""
+    return drop_repeated_lines(scan_table(spark, data_dir, "documents"))
