@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geostar.llm import language, pieces, quality
 from geostar.llm.exact_dedup import exact_groups
 from geostar.llm.line_dedup import drop_repeated_lines
 from geostar.llm.mixing import mix_copies, source_targets
@@ -71,3 +74,47 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with later copies of runs of lines of 50 words or more deleted."""
     return drop_repeated_lines(scan_table(spark, data_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, by a checksum of their id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language as learned from the labelled ones, and how sure that is."""
+    docs = scan_table(spark, data_dir, "documents")
+    found = language.predict(F.col("text"), language.train(docs.where(~_held_out())))
+    return docs.select("doc_id", _held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's quality score, learned from the labelled ones."""
+    stats = materialize(
+        spark,
+        scan_table(spark, data_dir, "documents").select(
+            "doc_id", _held_out().alias("held_out"), quality.document_statistics(F.col("text")).alias("stats")
+        ),
+        new_work_dir(spark, "stats"),
+    )
+    labels = scan_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    calibrate = F.crc32(F.col("doc_id").cast("string")) % 4 == 3
+    labelled = stats.where(~F.col("held_out")).join(labels, "doc_id").withColumn("calibrate", calibrate)
+    model = quality.train(materialize(spark, labelled, new_work_dir(spark, "labelled")))
+    return stats.select("doc_id", "held_out", quality.score(F.col("stats"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives back the text.
+
+    ``model`` is a SentencePiece model file, by default the one in ``TOKENIZER_DIR``.
+    """
+    known = pieces.Pieces.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = scan_table(spark, data_dir, "documents")
+    ids = docs.select("doc_id", "text", pieces.encode(F.col("text"), known).alias("ids"))
+    same = pieces.decode(F.col("ids"), known).eqNullSafe(F.col("text"))
+    return ids.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("exact"))
