@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 class Pieces:
@@ -141,7 +141,8 @@ def encode(text: Column, pieces: Pieces) -> Column:
     def batch(texts: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else np.array(pieces.encode(t), np.int32) for t in texts], dtype=object)
 
-    return F.pandas_udf(batch, ArrayType(IntegerType()))(text)
+    # So marked, the optimizer does not copy the search into every use of the ids.
+    return F.pandas_udf(batch, ArrayType(IntegerType())).asNondeterministic()(text)
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
