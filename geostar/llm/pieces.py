@@ -12,7 +12,10 @@ it is final and leaves the window.
 from __future__ import annotations
 
 import re
+from array import array
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Words whose ids a task remembers.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 
 class Pieces:
@@ -36,15 +39,15 @@ class Pieces:
         self.table, self.scores, self.bytes_at = table, scores, bytes_at
         self.longest = max(map(len, scores))
         self.texts = {i: p for p, (i, _) in scores.items()}
-        # Lengths of the pieces that end on two given letters, the longest first.
-        self.lengths: dict[str, list[int]] = {}
-        for n, end in sorted({(-len(p), p[-2:]) for p in scores}):
-            self.lengths.setdefault(end, []).append(-n)
+        self.search = ahocorasick.Automaton()
+        for piece, (i, _) in scores.items():
+            self.search.add_word(piece, (len(piece), i))
+        self.search.make_automaton()
         # No piece crosses these gaps, so words can be encoded one by one.
         if any(" " in p.lstrip(" ") or "\n" in p for p in scores):
             raise ValueError("pieces that cross words are not supported")
         self.words = re.compile(r" *[^ \n]+| +|\n")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
     @classmethod
@@ -63,27 +66,32 @@ class Pieces:
 
     def merged(self, text: str) -> list[str]:
         """Merges neighbours, best score first, leftmost of equals; for short texts."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[p][1], -i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in self.scores), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        parts, never = list(text), (0, -np.inf)
+        score = lambda i: self.scores.get(parts[i] + parts[i + 1], never)[1]
+        best = [score(i) for i in range(len(parts) - 1)]
+        while best and (top := max(best)) > never[1]:
+            i = best.index(top)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del best[i]
+            if i:
+                best[i - 1] = score(i - 1)
+            if i < len(best):
+                best[i] = score(i)
+        return parts
 
     def valid(self, a: int, b: int) -> bool:
-        if (a, b) not in self.pairs:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            x, y = self.texts[a], self.texts[b]
-            self.pairs[a, b] = self.merged(x + y) == [x, y]
-        return self.pairs[a, b]
+        if len(self.pairs) > REMEMBERED:
+            self.pairs.clear()
+        x, y = self.texts[a], self.texts[b]
+        self.pairs[a, b] = known = self.merged(x + y) == [x, y]
+        return known
 
     def stream(self, text: str) -> list[int]:
         """Ids of a text of any length, with a window of a few times the longest piece."""
         out: list[int] = []
         back: dict[int, tuple[int, int]] = {}  # place: (where its last piece starts, the piece)
-        base = 0
+        base = done = 0
+        known = self.pairs.get
 
         def commit(place: int) -> None:
             path = []
@@ -92,21 +100,27 @@ class Pieces:
                 path.append(piece)
             out.extend(reversed(path))
 
-        for end in range(1, len(text) + 1):
-            if text[end - 1] not in self.scores:  # it stands alone, so all paths meet before it
-                commit(end - 1)
-                out.extend(self.bytes_at + b for b in text[end - 1].encode("utf-8", "surrogatepass"))
-                back, base = {}, end
+        for last, (size, piece) in chain(self.search.iter(text), [(len(text), (0, 0))]):
+            if last < done:
                 continue
-            two = text[end - 2 : end] if end - base > 1 else ""
-            for start in [end - n for n in self.lengths.get(two, ()) if end - n >= base] + [end - 1]:
-                piece = self.scores.get(text[start:end])
-                # Only a place that all paths must pass has no piece before it.
-                if piece and (start not in back or self.valid(back[start][1], piece[0])):
-                    back[end] = start, piece[0]
-                    break
-            if end - base >= 4 * self.longest:
-                places = set(range(end - self.longest + 1, end + 1))
+            while done < last:  # a character without a piece stands alone, so all paths meet before it
+                commit(done)
+                out.extend(self.bytes_at + b for b in text[done].encode("utf-8", "surrogatepass"))
+                done, back = done + 1, {}
+                base = done
+            start = last + 1 - size
+            # Only a place that all paths must pass has no piece before it.
+            if start < base or not size:
+                continue
+            if start in back:
+                before = back[start][1]
+                fits = known((before, piece))
+                if not (self.valid(before, piece) if fits is None else fits):
+                    continue
+            done = last + 1
+            back[done] = start, piece
+            if done - base >= 4 * self.longest:
+                places = set(range(done - self.longest + 1, done + 1))
                 while len(places) > 1:
                     last = max(places)
                     places.remove(last)
@@ -115,21 +129,21 @@ class Pieces:
                 if meet > base:
                     commit(meet)
                     back, base = {k: v for k, v in back.items() if k >= meet}, meet
-        commit(len(text))
+        commit(done)
         return out
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+    def encode(self, text: str) -> np.ndarray:
+        out = bytearray()
         for word in self.words.findall(f" {text}" if text else ""):
             ids = self.known.get(word)
             if ids is None:
-                ids = self.stream(word)
+                ids = array("i", self.stream(word)).tobytes()
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
                 if len(word) <= 4 * self.longest:
                     self.known[word] = ids
             out += ids
-        return out
+        return np.frombuffer(bytes(out), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.table.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
@@ -139,7 +153,7 @@ def encode(text: Column, pieces: Pieces) -> Column:
     """Ids of a whole text; null for null, none for an empty text."""
 
     def batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else np.array(pieces.encode(t), np.int32) for t in texts], dtype=object)
+        return pd.Series([None if t is None else pieces.encode(t) for t in texts], dtype=object)
 
     # So marked, the optimizer does not copy the search into every use of the ids.
     return F.pandas_udf(batch, ArrayType(IntegerType())).asNondeterministic()(text)
