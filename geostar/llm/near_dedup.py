@@ -17,6 +17,8 @@ from geostar.sources.tables import materialize, new_work_dir
 MINIMA = 126
 #: A pair at the threshold shares no band with at most this chance.
 MISS = 1e-4
+#: Classes in a bucket up to which all are compared with each other.
+SMALL = 16
 _random = np.random.default_rng(7)
 _A = _random.integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 _B = _random.integers(0, 2**64, MINIMA, np.uint64)
@@ -89,13 +91,32 @@ def _verified(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``id``, ``id2``) that are links, written."""
     spark = pairs.sparkSession
-    pairs = materialize(spark, pairs, new_work_dir(spark, "pairs"))
     other = sets.select(F.col("id").alias("id2"), F.col("minima").alias("minima2"), F.col("shingles").alias("shingles2"))
     both = pairs.join(sets, "id").join(other, "id2")
     links = both.mapInArrow(partial(_verified, percent=percent), pairs.select("id", "id2").schema)
     return materialize(spark, links, new_work_dir(spark, "links"))
 
 
+def _across(shared: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Pairs to compare next, all between components: within small buckets every pair, in large ones all with one more class."""
+    spark = shared.sparkSession
+    placed = shared.join(found, F.col("class") == F.col("node"), "left").select(
+        "band", "many", "class", F.coalesce("component", "class").alias("component")
+    )
+    placed = materialize(spark, placed, new_work_dir(spark, "placed"))
+    split = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min(F.struct(F.xxhash64("class", "band", F.lit(turn)), "class", "component")).alias("next"),
+    ).where("low < high")
+    split = materialize(spark, split.select("band", "next"), new_work_dir(spark, "split"))
+    apart = materialize(spark, placed.join(split, "band"), new_work_dir(spark, "apart"))
+    small = apart.where(F.col("many") <= SMALL)
+    other = small.select("band", F.col("class").alias("id2"), F.col("component").alias("component2"))
+    every = small.join(other, "band").where("component < component2").select(F.col("class").alias("id"), "id2")
+    one = apart.where((F.col("many") > SMALL) & (F.col("component") != F.col("next.component")))
+    return every.union(one.select("class", "next.class")).distinct()
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar word shingles.
 
@@ -109,9 +130,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     its row is kept.
 
     Equal sets are one class from the start.  In each bucket of a band all
-    classes are compared with the smallest, and only where a bucket still
-    holds several components are the classes of different components compared
-    with each other, so large groups of copies never form all their pairs.
+    classes are compared with the one that meets the most others, the likely
+    origin of a group of copies.  Where a bucket then still holds several
+    components, a small one compares all across them, and a large one takes
+    another class to compare with in each round until a round finds no link.
+    So a large group never forms all its pairs; two classes in it that are
+    closer to each other than to the rest also meet in small buckets.
     """
     spark = docs.sparkSession
     rows = band_rows(percent)
@@ -125,32 +149,33 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = materialize(spark, known.groupBy("n", "a", "b").agg(F.min("id").alias("class")), new_work_dir(spark, "classes"))
     first = known.withColumn("class", F.col("id")).join(classes, ["n", "a", "b", "class"])
     members = first.select("class", F.explode("bands").alias("band"))
-    least = members.groupBy("band").agg(F.min("class").alias("id2"), F.count(F.lit(1)).alias("many")).where("many > 1")
-    least = materialize(spark, least.select("band", "id2"), new_work_dir(spark, "buckets"))
-    shared = materialize(spark, members.join(least, "band"), new_work_dir(spark, "members"))
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("many")).where("many > 1")
+    buckets = materialize(spark, buckets, new_work_dir(spark, "buckets"))
+    shared = materialize(spark, members.join(buckets, "band"), new_work_dir(spark, "members"))
+    met = materialize(spark, shared.groupBy("class").agg(F.sum("many").alias("met")), new_work_dir(spark, "met"))
+    shared = materialize(spark, shared.join(met, "class"), new_work_dir(spark, "shared"))
 
-    wanted = shared.select(F.col("class").alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(
+    sets = texts.join(met, F.col("id") == F.col("class"), "left_semi").mapInArrow(
         partial(_sets, size=size), f"id {texts.schema['id'].dataType.simpleString()}, minima binary, shingles binary"
     )
     sets = materialize(spark, sets, new_work_dir(spark, "sets"))
-    pairs = shared.select(F.col("class").alias("id"), "id2").where("id != id2").distinct()
-    links = _verify(pairs, sets, percent)
-
-    found = connected_components(links)
-    placed = shared.join(found, F.col("class") == F.col("node"), "left").select(
-        "band", F.col("class").alias("id"), F.coalesce("component", "class").alias("component")
-    )
-    placed = materialize(spark, placed, new_work_dir(spark, "placed"))
-    # The component of a bucket's smallest class has been compared; the others are compared with all members.
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = materialize(spark, placed.join(split, "band"), new_work_dir(spark, "apart"))
-    stray = apart.where("component != low").select("band", F.col("id").alias("id2"), F.col("component").alias("component2"))
-    across = apart.join(stray, "band").where("component < component2").select("id", "id2").distinct()
-    tested = pairs.union(pairs.select("id2", "id"))
-    more = _verify(across.join(tested, ["id", "id2"], "left_anti"), sets, percent)
-
-    found = connected_components(links.union(more)).withColumnRenamed("node", "class")
+    centre = shared.groupBy("band").agg(F.max(F.struct("met", "class")).alias("centre")).select("band", F.col("centre.class").alias("id2"))
+    centre = materialize(spark, centre, new_work_dir(spark, "centres"))
+    tested = shared.join(centre, "band").where("class != id2").select(F.col("class").alias("id"), "id2").distinct()
+    tested = materialize(spark, tested, new_work_dir(spark, "pairs"))
+    links = _verify(tested, sets, percent)
+    turn = 0
+    while True:
+        found = connected_components(links)
+        pairs = _across(shared, found, turn).join(tested.union(tested.select("id2", "id")), ["id", "id2"], "left_anti")
+        pairs = materialize(spark, pairs, new_work_dir(spark, "pairs"))
+        ids = pairs.select("id").union(pairs.select("id2")).distinct()
+        more = _verify(pairs, materialize(spark, sets.join(ids, "id", "left_semi"), new_work_dir(spark, "sets")), percent)
+        if more.isEmpty():
+            break
+        links, tested, turn = links.union(more), tested.union(pairs), turn + 1
+
+    found = found.withColumnRenamed("node", "class")
     classes = classes.join(found, "class", "left").select("n", "a", "b", F.coalesce("component", "class").alias("component"))
     classes = materialize(spark, classes, new_work_dir(spark, "groups"))
     placed = sketches.drop("bands").join(classes, ["n", "a", "b"], "left")
