@@ -136,4 +136,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs = materialize(spark, runs, new_work_dir(spark, "repeats"))
     same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_t"))
     cleaned = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(_without(F.col(text_col), F.col("_runs")))
-    return docs.join(runs, same, "left").select(*[cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    # The runs grow with the corpus, so they are never broadcast.
+    return docs.join(runs.hint("merge"), same, "left").select(*[cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
