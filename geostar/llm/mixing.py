@@ -78,7 +78,7 @@ def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
     often = copies.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).where("_copies > 0")
     names = [F.col(f"`{c}`") for c in docs.columns]
     return (
-        docs.join(often, docs["doc_id"].eqNullSafe(F.col("_id")))
+        docs.join(often.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*names)
     )

@@ -155,7 +155,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     met = materialize(spark, shared.groupBy("class").agg(F.sum("many").alias("met")), new_work_dir(spark, "met"))
     shared = materialize(spark, shared.join(met, "class"), new_work_dir(spark, "shared"))
 
-    sets = texts.join(met, F.col("id") == F.col("class"), "left_semi").mapInArrow(
+    # The classes grow with the corpus, so they are never broadcast.
+    sets = texts.join(met.hint("merge"), F.col("id") == F.col("class"), "left_semi").mapInArrow(
         partial(_sets, size=size), f"id {texts.schema['id'].dataType.simpleString()}, minima binary, shingles binary"
     )
     sets = materialize(spark, sets, new_work_dir(spark, "sets"))
