@@ -333,6 +333,19 @@ def with_parts(df, geom: str, kind: str, prefix: str):
     return df, Shape(kind, F.col(geom), F.col(f"{prefix}_e"), F.col(f"{prefix}_v"), holes)
 
 
+def _holds_a_part(area: Shape, s: Shape) -> Column:
+    """Whether a polygon covers the first vertex of some part of a line or polygon shape.
+
+    A part whose boundary doesn't cross the area's lies inside it exactly when
+    its first vertex does; each part has to be asked for itself.
+    """
+    if area.kind != "polygons":
+        return F.lit(False)
+    path = (lambda part: F.get(part, 0)) if s.kind == "polygons" else (lambda part: part)
+    starts = F.transform(s.geom, lambda part: F.get(path(part), 0))
+    return F.coalesce(F.exists(starts, lambda v: F.coalesce(covers_point(area.edges, v["x"], v["y"]), F.lit(False))), F.lit(False))
+
+
 def shape_distance(a: Shape, b: Shape) -> Column:
     """Least planar distance between two shapes; 0 when they touch, cross or nest."""
     if a.kind == "point" and b.kind == "point":
@@ -347,13 +360,7 @@ def shape_distance(a: Shape, b: Shape) -> Column:
             d = F.when(covers_point(b.edges, px, py), F.lit(0.0)).otherwise(d)
         return F.when(present & px.isNotNull() & py.isNotNull(), d)
     d = _min_over(a.edges, lambda e: _min_over(b.edges, lambda f: segment_distance(e, f)))
-    # Without a boundary crossing, one shape is inside the other exactly when
-    # its first vertex is, so one vertex per side decides nesting.
-    nested = F.lit(False)
-    if a.kind == "polygons":
-        nested = nested | F.coalesce(covers_point(a.edges, F.get(b.verts, 0)["x"], F.get(b.verts, 0)["y"]), F.lit(False))
-    if b.kind == "polygons":
-        nested = nested | F.coalesce(covers_point(b.edges, F.get(a.verts, 0)["x"], F.get(a.verts, 0)["y"]), F.lit(False))
+    nested = _holds_a_part(a, b) | _holds_a_part(b, a)
     return F.when(present, F.when(nested, F.lit(0.0)).otherwise(d))
 
 
@@ -421,11 +428,7 @@ def shape_dwithin(a: Shape, b: Shape, d: float, strict: bool = False) -> Column:
         if b.kind == "polygons":
             near = F.coalesce(covers_point(b.edges, px, py), F.lit(False)) | near
         return F.when(present & px.isNotNull() & py.isNotNull(), near)
-    nested = F.lit(False)
-    if a.kind == "polygons":
-        nested = nested | F.coalesce(covers_point(a.edges, F.get(b.verts, 0)["x"], F.get(b.verts, 0)["y"]), F.lit(False))
-    if b.kind == "polygons":
-        nested = nested | F.coalesce(covers_point(b.edges, F.get(a.verts, 0)["x"], F.get(a.verts, 0)["y"]), F.lit(False))
+    nested = _holds_a_part(a, b) | _holds_a_part(b, a)
     near = F.exists(a.edges, lambda e: F.exists(b.edges, lambda f: _segments_within(e, f, d, strict)))
     return F.when(present, nested | near)
 
@@ -483,6 +486,15 @@ def _piece_midpoints(e: Column, container_edges: Column) -> Column:
     )
 
 
+def _inner_point(poly_edges: Column) -> Column:
+    """A point in a polygon's interior: half way along its lowest stretch between two vertex heights."""
+    heights = F.array_sort(F.array_distinct(F.transform(poly_edges, lambda e: e["y1"])))
+    y = (F.get(heights, 0) + F.get(heights, 1)) / 2
+    crossing = F.filter(poly_edges, lambda e: (F.least(e["y1"], e["y2"]) < y) & (F.greatest(e["y1"], e["y2"]) > y))
+    xs = F.array_sort(F.transform(crossing, lambda e: e["x1"] + (y - e["y1"]) / (e["y2"] - e["y1"]) * (e["x2"] - e["x1"])))
+    return F.struct(((F.get(xs, 0) + F.get(xs, 1)) / 2).alias("x"), y.alias("y"))
+
+
 def contains_shape(container_edges: Column, shape_edges: Column, shape_is_polygon: bool,
                    container_hole_edges: Column | None = None) -> Column:
     """Whether a polygon (given by its edges) holds a line or polygon shape.
@@ -504,10 +516,12 @@ def contains_shape(container_edges: Column, shape_edges: Column, shape_is_polygo
         )
 
     if shape_is_polygon:
-        # A polygon lying on the boundary only (the container itself) still has
-        # its interior inside the container.
+        # A polygon may lie on the boundary only: the container itself does, and
+        # so does one that fills a hole.  A point inside it tells them apart.
+        inside = _inner_point(shape_edges)
+
         def finish(acc):
-            return acc["cov"] & (acc["n"] > 0)
+            return acc["cov"] & (acc["n"] > 0) & (acc["inner"] | interior_contains(container_edges, inside["x"], inside["y"]))
     else:
         def finish(acc):
             return acc["cov"] & (acc["n"] > 0) & acc["inner"]

@@ -70,8 +70,3 @@ def whole_minutes(seconds) -> Column:
 def ratio(a, b) -> Column:
     """True division that gives NULL for a zero or NULL divisor."""
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
-
-
-def to_number(c, data_type: str = "double") -> Column:
-    """Text to a number; malformed text gives NULL."""
-    return _col(c).try_cast(data_type)

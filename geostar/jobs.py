@@ -85,11 +85,11 @@ def fact_by_nearest_stand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse_snap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the snap warehouse (once per application) and return its facts by natural keys."""
-    return W.facts_by_natural_keys(W.snap_warehouse(spark, data_dir))
+    return W.facts_by_natural_keys(W.snap_warehouse(spark, data_dir, rebuild=True))
 
 
 def build_warehouse_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.facts_by_natural_keys(W.nearest_warehouse(spark, data_dir))
+    return W.facts_by_natural_keys(W.nearest_warehouse(spark, data_dir, rebuild=True))
 
 
 def trips_per_month_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@
   finish: partial states are folded per partition and group in Arrow batches,
   then merged per group, so a group never has more rows to merge than there
   are partitions.
-* :func:`top_per_group` is ``row_number`` over a window, planned with a
-  window group limit.
+
 """
 
 from __future__ import annotations
@@ -79,12 +78,6 @@ def mode_of(df: DataFrame, by: list[str], value, order_by: str | None = None,
     return best.select(*by, F.col("_b")["_v"].alias(out), (-F.col("_b")["_k"]).cast("long").alias(out_count))
 
 
-def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int = 1) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k).drop("_rk")
-
-
 # --- user-defined folds --------------------------------------------------------------
 
 

@@ -28,13 +28,14 @@ def semi_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 
 def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """SQL ``NOT IN``: a NULL on the right empties the result; NULL left keys never qualify."""
+    """SQL ``NOT IN``: a NULL on the right empties the result; a NULL left key qualifies only if the right is empty."""
     r = right.select(F.col(right_col).alias("_r"))
     has_null = r.where(F.col("_r").isNull()).limit(1).select(F.lit(True).alias("_null"))
     kept = left.where(F.col(left_col).isNotNull()).join(
         r.where(F.col("_r").isNotNull()), F.col(left_col) == F.col("_r"), "left_anti"
     )
-    return kept.join(has_null, how="left_anti")
+    unknown = left.where(F.col(left_col).isNull()).join(r.limit(1), how="left_anti")
+    return kept.join(has_null, how="left_anti").unionByName(unknown)
 
 
 def update_by_key(df: DataFrame, updates: DataFrame, key: list[str], cols: list[str]) -> DataFrame:

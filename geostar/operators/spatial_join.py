@@ -248,13 +248,26 @@ def _site_payload(sites: DataFrame, site_point: str, id_col: str) -> DataFrame:
     )
 
 
+def _across_date_line(sites: DataFrame, max_m: float) -> DataFrame:
+    """Sites whose box passes 180 degrees of longitude also stand one turn further, where the other side finds them.
+
+    Distances on the sphere are the same there.
+    """
+    box = _sphere_box(F.col("_spt"), max_m)
+    turns = F.array_compact(F.array(
+        F.lit(0.0), F.when(box["xmax"] > 180, F.lit(-360.0)), F.when(box["xmin"] < -180, F.lit(360.0))
+    ))
+    moved = F.struct((F.col("_spt.x") + F.col("_turn")).alias("x"), F.col("_spt.y").alias("y"))
+    return sites.withColumn("_turn", F.explode(turns)).withColumn("_spt", moved).drop("_turn")
+
+
 class SphereSites:
     """Sites prepared once for "within ``max_m`` metres on the sphere" lookups."""
 
     def __init__(self, sites: DataFrame, site_point: str, id_col: str, max_m: float, cell: float = 0.005):
         self.max_m = max_m
         self.cell = cell
-        self.sites = _site_payload(sites, site_point, id_col)
+        self.sites = _across_date_line(_site_payload(sites, site_point, id_col), max_m)
         self.box = _sphere_box(F.col("_spt"), max_m)
         self.small = layer_is_small(self.sites)
         self.table = _lookup_table(self.sites, self.box, F.struct("_sid", "_spt"), cell) if self.small else None
@@ -307,6 +320,10 @@ def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, sit
 # --- nearest site in the plane, at any distance ------------------------------
 
 
+#: Up to this many sites a table of candidates per grid cell is built; its work grows with their square.
+PLANAR_MAX_SITES = 1000
+
+
 class PlanarSites:
     """Sites prepared once for nearest-site lookups on raw (x, y).
 
@@ -323,11 +340,11 @@ class PlanarSites:
         self.cell = cell or 0.01
         self.table = None
         # One bounded job gives both the size check and the extent.
-        st = self.sites.limit(BROADCAST_MAX_ROWS + 1).agg(
+        st = self.sites.limit(PLANAR_MAX_SITES + 1).agg(
             F.min("_spt.x").alias("x0"), F.max("_spt.x").alias("x1"),
             F.min("_spt.y").alias("y0"), F.max("_spt.y").alias("y1"), F.count(F.lit(1)).alias("n"),
         ).first()
-        self.small = st["n"] <= BROADCAST_MAX_ROWS
+        self.small = st["n"] <= PLANAR_MAX_SITES
         if not self.small or not st["n"]:
             return
         if cell is None:
@@ -357,10 +374,10 @@ class PlanarSites:
             dy = F.greatest(y0 - p["y"], F.lit(0.0), p["y"] - y1)
             return dx * dx + dy * dy
 
-        bound = grid.withColumn("_bound", F.array_min(F.transform("_all", lambda e: far2(e["_spt"]))))
-        self.table = bound.select(
-            "_cx", "_cy", F.filter("_all", lambda e: near2(e["_spt"]) <= F.col("_bound")).alias("_cands")
-        )
+        # The bound is a lambda's argument, so it is computed once per cell and not once per site.
+        bound = F.array(F.array_min(F.transform("_all", lambda e: far2(e["_spt"]))))
+        within = F.transform(bound, lambda b: F.filter("_all", lambda e: near2(e["_spt"]) <= b))
+        self.table = grid.repartition("_cx", "_cy").select("_cx", "_cy", F.element_at(within, 1).alias("_cands"))
 
     def nearest(self, points: DataFrame, point_col: str, out: str, key_cols: list[str] | None = None) -> DataFrame:
         """Add column ``out``: id of the site at least Euclidean distance (ties: lowest id)."""

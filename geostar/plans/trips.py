@@ -208,19 +208,14 @@ def od_all_stand_pairs(trips: DataFrame, stands: DataFrame, taxi: int | None = 3
     """Each slot's totals repeated for every ordered pair of stand ids.
 
     The slot totals are aggregated first.  The output is slots x stands^2 rows
-    by definition, so the stand ids must form a small layer: their count is
-    checked, then one row holding the sorted id array is broadcast and
-    exploded twice beside each slot, map-side.
+    by definition; one row holding the sorted stand ids goes beside each slot
+    and is exploded twice, map-side.
     """
-    from geostar.operators.spatial_join import layer_is_small
-
     t = taxi_trips(trips, taxi, ["initial_ts", "final_ts"])
     per_slot = t.groupBy(*_slot()).agg(
         F.count(F.lit(1)).alias("trips"), F.sum(_seconds() / F.lit(60.0)).alias("minutes")
     )
     ids = stands.select(F.col("id").cast("long").alias("sid"))
-    if not layer_is_small(ids, max_rows=10_000):
-        raise ValueError("too many stands to list every ordered pair per slot")
     arr = ids.agg(F.sort_array(F.collect_list("sid")).alias("_ids"))
     return (
         per_slot.crossJoin(F.broadcast(arr))

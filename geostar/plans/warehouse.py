@@ -74,6 +74,8 @@ SERVICES = T.StructType([
     for n in ("taxi_id", "tempo_inicio_id", "local_inicio_id", "local_fim_id", "tempo_total", "n_viagens")
 ])
 SCHEMAS = {"tempo": TEMPO, "taxi": TAXI, "stand": STAND, "local": LOCAL, "services": SERVICES}
+#: Tables written in one folder per load.
+BY_LOAD = {**SCHEMAS, "_trip_ids": T.StructType([T.StructField("id", T.LongType())])}
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -181,6 +183,7 @@ def attach_local_ids(placed: DataFrame, local: DataFrame) -> DataFrame:
 class Located:
     trips: DataFrame  # one row per located trip, with local ids
     local: DataFrame  # the location dimension
+    unlocated: DataFrame  # placed trips with an end outside all parishes
 
 
 def locate_trips(spark: SparkSession, cleaned: DataFrame, parishes: DataFrame, stands: DataFrame,
@@ -197,7 +200,7 @@ def locate_trips(spark: SparkSession, cleaned: DataFrame, parishes: DataFrame, s
     placed = placed_all.where(F.col("located")).drop("located")
     local = materialize(spark, dim_location_by_endpoint(placed), f"{work}/local")
     located = materialize(spark, attach_local_ids(placed, local), f"{work}/located")
-    return Located(located, local)
+    return Located(located, local, placed_all.where(~F.col("located")))
 
 
 # --- dimensions ------------------------------------------------------------------
@@ -278,12 +281,23 @@ class Warehouse:
     root: str
     spark: SparkSession
 
-    def table(self, name: str, exclude_load: str | None = None) -> DataFrame:
-        """A warehouse table over all its loads (optionally leaving one load out)."""
-        df = self.spark.read.parquet(f"{self.root}/{name}")
-        if exclude_load is not None:
-            df = df.where(F.col("load") != F.lit(exclude_load))
-        return df.drop("load")
+    def loads(self, name: str) -> DataFrame:
+        """A table written by load, with the column ``load``; it may have no rows and so no files."""
+        fields = BY_LOAD[name].fields
+        schema = T.StructType([*fields, T.StructField("load", T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+
+    def table(self, name: str) -> DataFrame:
+        """A warehouse table over all its loads, or a side table such as the check results."""
+        if name in BY_LOAD:
+            return self.loads(name).drop("load")
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` as the table's only load."""
+        df.withColumn("load", F.lit(BASE_LOAD)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("load").parquet(f"{self.root}/{name}")
 
     def path(self, name: str, load: str = BASE_LOAD) -> str:
         return f"{self.root}/{name}/load={load}"
@@ -293,24 +307,28 @@ class Warehouse:
         return {n: self.table(n) for n in ("tempo", "taxi", "stand", "local", "services")}
 
 
+def fail_on_violations(key_checks: DataFrame) -> None:
+    bad = key_checks.where("violations > 0").collect()
+    if bad:
+        raise ValueError(f"warehouse key violations: {[(r.key_name, r.violations) for r in bad]}")
+
+
 def write_warehouse(spark: SparkSession, root: str, dims: dict[str, DataFrame], facts_fn,
                     validate: bool = True) -> Warehouse:
     """Write dimensions first, then facts built from the written dimensions, then validate.
 
-    Every table is written in overwrite mode, so a rebuild replaces it.
+    Every table is replaced with all its loads, so a rebuild starts afresh.
     Violation counts are written to ``<root>/_row_checks`` and
     ``<root>/_key_checks``; a key violation fails the load.
     """
     wh = Warehouse(root, spark)
     for name in ("stand", "local", "tempo", "taxi"):
-        write_table(conform_schema(dims[name], SCHEMAS[name]), wh.path(name))
-    write_table(conform_schema(facts_fn(wh), SERVICES), wh.path("services"))
+        wh.replace(name, conform_schema(dims[name], SCHEMAS[name]))
+    wh.replace("services", conform_schema(facts_fn(wh), SERVICES))
     if validate:
         write_table(C.check_rows(wh.tables, ROW_RULES), f"{root}/_row_checks")
         write_table(C.check_keys(wh.tables, KEYS), f"{root}/_key_checks")
-        bad = spark.read.parquet(f"{root}/_key_checks").where("violations > 0").collect()
-        if bad:
-            raise ValueError(f"warehouse key violations: {[(r.key_name, r.violations) for r in bad]}")
+        fail_on_violations(spark.read.parquet(f"{root}/_key_checks"))
     return wh
 
 
@@ -327,8 +345,7 @@ def build_snap(spark: SparkSession, raw_trips: DataFrame, stands: DataFrame, par
     )
     cleaned = classified.where(F.col("rule").isNull()).drop("rule")
     loc = locate_trips(spark, cleaned, parishes, stands, f"{root}/_work")
-    unlocated = spark.read.parquet(f"{root}/_work/placed").where(~F.col("located")).select(
-        "id", F.lit("unlocated").alias("reason"))
+    unlocated = loc.unlocated.select("id", F.lit("unlocated").alias("reason"))
     early = classified.where(F.col("rule").isNotNull()).select("id", F.col("rule").alias("reason"))
     write_table(early.unionByName(unlocated), f"{root}/_rejected_trips")
     dims = {
@@ -337,7 +354,7 @@ def build_snap(spark: SparkSession, raw_trips: DataFrame, stands: DataFrame, par
         "tempo": dim_time(loc.trips),
         "taxi": dim_taxi(loc.trips),
     }
-    write_table(loc.trips.select("id"), f"{root}/_trip_ids/load={BASE_LOAD}")
+    Warehouse(root, spark).replace("_trip_ids", loc.trips.select("id"))
     return write_warehouse(
         spark, root, dims, lambda wh: fact_by_location(loc.trips, wh.table("tempo"), wh.table("taxi")), validate
     )
@@ -350,21 +367,24 @@ def load_increment(spark: SparkSession, wh: Warehouse, raw_trips: DataFrame, sta
     Dimension members are got or created: existing members keep their ids and
     new ones are numbered above the current maximum in the dimension's order.
     Facts of the new trips are appended.  Everything this load writes goes to
-    its own ``load=<label>`` folders and is computed against the other loads
-    only, so running the same load again rewrites the same rows: the result is
-    unchanged.  Trips already loaded by another load are skipped.
+    its own ``load=<label>`` folders, and members it added before keep their
+    ids, so running the same load again changes nothing, also after later
+    loads.  A key violation fails the load.  Trips already loaded by another load are skipped.
     """
     if label == BASE_LOAD:
         raise ValueError("the base load is written by the full build")
     work = new_work_dir(spark, f"increment-{label}")
-    done_ids = spark.read.parquet(f"{wh.root}/_trip_ids").where(F.col("load") != label).select("id")
+    done_ids = wh.loads("_trip_ids").where(F.col("load") != label).select("id")
     cleaned = clean_trips(raw_trips.select(*TRIP_COLUMNS)).join(done_ids, "id", "left_anti")
     placed = materialize(spark, place_endpoints(cleaned, parishes, stands), f"{work}/placed")
 
     def upsert(name: str, incoming: DataFrame, natural: list[str], key: str, order: list[str]) -> DataFrame:
-        existing = wh.table(name, exclude_load=label)
-        write_table(conform_schema(new_members(existing, incoming, natural, key, order), SCHEMAS[name]),
-                    wh.path(name, label))
+        # Members this load added before keep their ids, as later loads may use them.
+        every = wh.loads(name)
+        own = every.where(F.col("load") == label).drop("load")
+        added = new_members(every.drop("load"), incoming, natural, key, order)
+        both = conform_schema(own.unionByName(added.select(*own.columns)), SCHEMAS[name])
+        write_table(materialize(spark, both, f"{work}/{name}"), wh.path(name, label))
         return wh.table(name)
 
     local = upsert("local", endpoint_locations(placed), ["freguesia", "concelho", "stand_id"], "local_id",
@@ -375,6 +395,7 @@ def load_increment(spark: SparkSession, wh: Warehouse, raw_trips: DataFrame, sta
                   ["n_licenca"])
     write_table(conform_schema(fact_by_location(located, tempo, taxi), SERVICES), wh.path("services", label))
     write_table(located.select("id"), f"{wh.root}/_trip_ids/load={label}")
+    fail_on_violations(C.check_keys(wh.tables, KEYS))
     return wh
 
 
@@ -448,20 +469,20 @@ _BUILDS: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
-def snap_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The snap warehouse of the trips in ``data_dir``, built once per Spark application."""
-    return _cached(spark, data_dir, "snap", build_snap)
+def snap_warehouse(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
+    """The snap warehouse of the trips in ``data_dir``: the application's last build, or a new one that takes its place."""
+    return _cached(spark, data_dir, "snap", build_snap, rebuild)
 
 
-def nearest_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The nearest-variant warehouse of ``data_dir``, built once per Spark application."""
-    return _cached(spark, data_dir, "nearest", build_nearest)
+def nearest_warehouse(spark: SparkSession, data_dir: str, rebuild: bool = False) -> Warehouse:
+    """The nearest-variant warehouse of ``data_dir``, as :func:`snap_warehouse`."""
+    return _cached(spark, data_dir, "nearest", build_nearest, rebuild)
 
 
-def _cached(spark: SparkSession, data_dir: str, variant: str, build) -> Warehouse:
+def _cached(spark: SparkSession, data_dir: str, variant: str, build, rebuild: bool) -> Warehouse:
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), variant)
     with _LOCK:
-        if key not in _BUILDS:
+        if rebuild or key not in _BUILDS:
             _BUILDS[key] = build(
                 spark,
                 scan_table(spark, data_dir, "taxi_services"),

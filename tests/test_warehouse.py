@@ -159,3 +159,38 @@ def test_stand_flows_cover_facts_with_both_stands(spark, sf001):
     flows = J.stand_flows(spark, sf001)
     assert flows.agg(F.sum("trips")).first()[0] == both.agg(F.sum("n_viagens")).first()[0]
     assert flows.count() == both.select("o", "d").distinct().count()
+
+
+def test_loads_in_any_order_then_a_rebuild(spark, sf001, tmp_path):
+    raw = scan_table(spark, sf001, "taxi_services")
+    stands = scan_table(spark, sf001, "taxi_stands")
+    parishes = scan_table(spark, sf001, "parishes")
+    cut, later = J.SECOND_LOAD_FROM, J.SECOND_LOAD_FROM + 20 * 86400
+    rows = lambda wh: {n: sorted(map(str, wh.table(n).collect())) for n in ("local", "tempo", "taxi", "services")}
+    first = raw.where(F.col("initial_ts") < cut)
+    second = raw.where((F.col("initial_ts") >= cut) & (F.col("initial_ts") < later))
+    wh = W.build_snap(spark, first, stands, parishes, root=str(tmp_path / "wh"))
+    fresh = rows(wh)
+    W.load_increment(spark, wh, second, stands, parishes, "second")
+    W.load_increment(spark, wh, raw.where(F.col("initial_ts") >= later), stands, parishes, "third")
+    both = rows(wh)
+    W.load_increment(spark, wh, second, stands, parishes, "second")
+    assert rows(wh) == both != fresh
+    assert rows(W.build_snap(spark, first, stands, parishes, root=str(tmp_path / "wh"))) == fresh
+
+
+def test_reports_on_a_small_warehouse(spark, sf001, tmp_path):
+    """Two taxis, three trips made up for the test: every report's rows written out."""
+    from geostar.plans import reports as RP
+
+    stands = scan_table(spark, sf001, "taxi_stands").orderBy("id").limit(2).collect()
+    a, b = (s.location.asDict() for s in stands)
+    hour = 3600
+    trips = [(1, 10 * hour, 10 * hour + 120, 5, a, b), (2, 10 * hour, 10 * hour + 150, 5, a, b), (3, 15 * hour, 15 * hour + 600, 6, b, a)]
+    wh = W.build_snap(spark, spark.createDataFrame(trips, TRIP), scan_table(spark, sf001, "taxi_stands").where(F.col("id").isin([s.id for s in stands])),
+                      scan_table(spark, sf001, "parishes"), root=str(tmp_path / "wh"))
+    assert sorted((r.tempo_total, r.n_viagens) for r in wh.table("services").collect()) == [(5, 2), (10, 1)]
+    assert sorted(tuple(r) for r in RP.minutes_per_taxi(wh).collect()) == [(5, 5), (6, 10)]
+    assert sorted(r[0] for r in RP.taxis_per_stand(wh).collect()) == [1, 1]
+    nothing = W.build_snap(spark, spark.createDataFrame([], TRIP), scan_table(spark, sf001, "taxi_stands"), scan_table(spark, sf001, "parishes"), root=str(tmp_path / "wh"))
+    assert nothing.table("services").count() == nothing.table("taxi").count() == 0
