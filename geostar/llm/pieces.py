@@ -17,14 +17,14 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words whose ids a task remembers, and pairs of pieces.
+REMEMBERED, PAIRS = 150_000, 400_000
 
 
 class Pieces:
@@ -80,7 +80,7 @@ class Pieces:
         return parts
 
     def valid(self, a: int, b: int) -> bool:
-        if len(self.pairs) > REMEMBERED:
+        if len(self.pairs) > PAIRS:
             self.pairs.clear()
         x, y = self.texts[a], self.texts[b]
         self.pairs[a, b] = known = self.merged(x + y) == [x, y]
@@ -132,7 +132,8 @@ class Pieces:
         commit(done)
         return out
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytearray:
+        """The ids as 32-bit numbers, one after the other."""
         out = bytearray()
         for word in self.words.findall(f" {text}" if text else ""):
             ids = self.known.get(word)
@@ -143,7 +144,7 @@ class Pieces:
                 if len(word) <= 4 * self.longest:
                     self.known[word] = ids
             out += ids
-        return np.frombuffer(bytes(out), np.int32)
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.table.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
@@ -152,17 +153,22 @@ class Pieces:
 def encode(text: Column, pieces: Pieces) -> Column:
     """Ids of a whole text; null for null, none for an empty text."""
 
-    def batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else pieces.encode(t) for t in texts], dtype=object)
+    def batch(texts: pa.Array) -> pa.Array:
+        ids, starts = bytearray(), []
+        for t in texts:
+            starts.append(len(ids) // 4 if t.is_valid else None)
+            ids += pieces.encode(t.as_py() or "")
+        starts = pa.array([*starts, len(ids) // 4], pa.int32())
+        return pa.ListArray.from_arrays(starts, pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)]))
 
     # So marked, the optimizer does not copy the search into every use of the ids.
-    return F.pandas_udf(batch, ArrayType(IntegerType())).asNondeterministic()(text)
+    return F.arrow_udf(batch, ArrayType(IntegerType())).asNondeterministic()(text)
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
     """The text that :func:`encode` gave these ids for."""
 
-    def batch(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else pieces.decode(r.tolist()) for r in rows], dtype=object)
+    def batch(rows: pa.Array) -> pa.Array:
+        return pa.array([pieces.decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.string())
 
-    return F.pandas_udf(batch, StringType())(ids)
+    return F.arrow_udf(batch, StringType())(ids)
