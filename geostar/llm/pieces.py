@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Words whose ids a task remembers, and pairs of pieces.
-REMEMBERED, PAIRS = 150_000, 400_000
+REMEMBERED, PAIRS = 300_000, 400_000
 
 
 class Pieces:
