@@ -191,6 +191,6 @@ def test_reports_on_a_small_warehouse(spark, sf001, tmp_path):
                       scan_table(spark, sf001, "parishes"), root=str(tmp_path / "wh"))
     assert sorted((r.tempo_total, r.n_viagens) for r in wh.table("services").collect()) == [(5, 2), (10, 1)]
     assert sorted(tuple(r) for r in RP.minutes_per_taxi(wh).collect()) == [(5, 5), (6, 10)]
-    assert sorted(r[0] for r in RP.taxis_per_stand(wh).collect()) == [1, 1]
+    assert sorted((r.stand_id, r.taxis) for r in RP.taxis_per_stand(wh).collect()) == [(s.id, 1) for s in stands]
     nothing = W.build_snap(spark, spark.createDataFrame([], TRIP), scan_table(spark, sf001, "taxi_stands"), scan_table(spark, sf001, "parishes"), root=str(tmp_path / "wh"))
     assert nothing.table("services").count() == nothing.table("taxi").count() == 0
