@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from geostar.sources.tables import materialize, new_work_dir
 MINIMA = 126
 #: A pair at the threshold shares no band with at most this chance.
 MISS = 1e-4
-#: Classes in a bucket up to which all are compared with each other.
+#: Classes in a bucket up to which all are compared with each other as rows.
 SMALL = 16
+#: Shingles in a block of classes to search for, and in a block to search through.
+SOUGHT, SEARCHED = 1 << 16, 1 << 17
 _random = np.random.default_rng(7)
 _A = _random.integers(0, 2**63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 _B = _random.integers(0, 2**64, MINIMA, np.uint64)
@@ -97,24 +100,72 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(spark, links, new_work_dir(spark, "links"))
 
 
-def _across(shared: DataFrame, found: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare next, all between components: within small buckets every pair, in large ones all with one more class."""
+def _across(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs of classes that share a small bucket and are in different components."""
+    placed = shared.where(F.col("many") <= SMALL).join(found, F.col("class") == F.col("node"), "left").select(
+        "band", "class", F.coalesce("component", "class").alias("component")
+    )
+    placed = materialize(shared.sparkSession, placed, new_work_dir(shared.sparkSession, "placed"))
+    other = placed.select("band", F.col("class").alias("id2"), F.col("component").alias("component2"))
+    return placed.join(other, "band").where("component < component2").select(F.col("class").alias("id"), "id2").distinct()
+
+
+def _links_between(sought: pd.DataFrame, searched: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between two blocks of classes, one for each class sought and component it meets."""
+    sets = [np.frombuffer(s, np.uint64) for s in sought["shingles"]]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    shingles = np.concatenate([np.empty(0, np.uint64), *sets])
+    order = np.argsort(shingles)
+    shingles, owner = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    found = []
+    for place, s in enumerate(searched["shingles"]):
+        x = np.frombuffer(s, np.uint64)
+        first = np.searchsorted(shingles, x)
+        many = np.searchsorted(shingles, x, "right") - first
+        at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+        shared = np.bincount(owner[at], minlength=len(sets))
+        found += [(k, place) for k in np.flatnonzero(100 * shared >= percent * (sizes + len(x) - shared))]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    a, b = sought.iloc[a].reset_index(drop=True), searched.iloc[b].reset_index(drop=True)
+    links = pd.DataFrame({"id": a["id"], "id2": b["id"], "component": b["component"]})[a["component"] != b["component"]]
+    return links.drop_duplicates(["id", "component"])[["id", "id2"]]
+
+
+def _remaining(shared: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link still missing between the components of a large bucket.
+
+    Classes outside a bucket's largest component are compared with all others
+    of the bucket on full sets.  Both sides are cut into blocks of bounded
+    size, and a task compares two blocks, so pairs never become rows.
+    """
     spark = shared.sparkSession
-    placed = shared.join(found, F.col("class") == F.col("node"), "left").select(
-        "band", "many", "class", F.coalesce("component", "class").alias("component")
+    placed = shared.where(F.col("many") > SMALL).join(found, F.col("class") == F.col("node"), "left").select(
+        "band", "class", F.coalesce("component", "class").alias("component")
     )
     placed = materialize(spark, placed, new_work_dir(spark, "placed"))
-    split = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min(F.struct(F.xxhash64("class", "band", F.lit(turn)), "class", "component")).alias("next"),
-    ).where("low < high")
-    split = materialize(spark, split.select("band", "next"), new_work_dir(spark, "split"))
-    apart = materialize(spark, placed.join(split, "band"), new_work_dir(spark, "apart"))
-    small = apart.where(F.col("many") <= SMALL)
-    other = small.select("band", F.col("class").alias("id2"), F.col("component").alias("component2"))
-    every = small.join(other, "band").where("component < component2").select(F.col("class").alias("id"), "id2")
-    one = apart.where((F.col("many") > SMALL) & (F.col("component") != F.col("next.component")))
-    return every.union(one.select("class", "next.class")).distinct()
+    largest = placed.groupBy("band", "component").count().groupBy("band").agg(
+        F.max(F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components")
+    ).where("components > 1")
+    largest = materialize(spark, largest.select("band", F.col("largest.component").alias("home")), new_work_dir(spark, "largest"))
+    members = placed.join(largest, "band").select("home", "class", "component").distinct()
+    members = members.join(sets.select(F.col("id").alias("class"), "shingles"), "class")
+    members = materialize(spark, members, new_work_dir(spark, "homes"))
+    outside, size = F.col("component") != F.col("home"), F.octet_length("shingles") / 8
+    blocks = members.groupBy("home").agg(
+        F.ceil(F.sum(F.when(outside, size)) / SOUGHT).alias("a"), F.ceil(F.sum(size) / SEARCHED).alias("b")
+    )
+    blocks = materialize(spark, blocks, new_work_dir(spark, "blocks"))
+    cut = members.join(blocks.hint("merge"), "home").withColumnRenamed("class", "id")
+    own = lambda n: F.pmod(F.xxhash64("id", F.lit(n)), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    kept = ["home", "id", "component", "shingles"]
+    sought = cut.where(outside).select(*kept, own("a").alias("i"), every("b").alias("j"))
+    searched = cut.select(*kept, every("a").alias("i"), own("b").alias("j"))
+    # Renamed to themselves, the columns of the two sides are told apart.
+    sought, searched = (x.toDF(*x.columns).groupBy("home", "i", "j") for x in (sought, searched))
+    kind = sets.schema["id"].dataType.simpleString()
+    links = sought.cogroup(searched).applyInPandas(lambda x, y: _links_between(x, y, percent), f"id {kind}, id2 {kind}")
+    return materialize(spark, links, new_work_dir(spark, "links"))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -132,10 +183,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Equal sets are one class from the start.  In each bucket of a band all
     classes are compared with the one that meets the most others, the likely
     origin of a group of copies.  Where a bucket then still holds several
-    components, a small one compares all across them, and a large one takes
-    another class to compare with in each round until a round finds no link.
-    So a large group never forms all its pairs; two classes in it that are
-    closer to each other than to the rest also meet in small buckets.
+    components, a small one compares all pairs across them.  In a large one
+    the classes outside its largest component are compared with all others,
+    block by block.  So no link that changes a component is lost, and a large
+    group never forms all its pairs as rows.
     """
     spark = docs.sparkSession
     rows = band_rows(percent)
@@ -165,16 +216,13 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     tested = shared.join(centre, "band").where("class != id2").select(F.col("class").alias("id"), "id2").distinct()
     tested = materialize(spark, tested, new_work_dir(spark, "pairs"))
     links = _verify(tested, sets, percent)
-    turn = 0
-    while True:
-        found = connected_components(links)
-        pairs = _across(shared, found, turn).join(tested.union(tested.select("id2", "id")), ["id", "id2"], "left_anti")
-        pairs = materialize(spark, pairs, new_work_dir(spark, "pairs"))
-        ids = pairs.select("id").union(pairs.select("id2")).distinct()
-        more = _verify(pairs, materialize(spark, sets.join(ids, "id", "left_semi"), new_work_dir(spark, "sets")), percent)
-        if more.isEmpty():
-            break
-        links, tested, turn = links.union(more), tested.union(pairs), turn + 1
+    found = connected_components(links)
+    pairs = _across(shared, found).join(tested.union(tested.select("id2", "id")), ["id", "id2"], "left_anti")
+    links = links.union(_verify(materialize(spark, pairs, new_work_dir(spark, "pairs")), sets, percent))
+    found = connected_components(links)
+    more = _remaining(shared, found, sets, percent)
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     found = found.withColumnRenamed("node", "class")
     classes = classes.join(found, "class", "left").select("n", "a", "b", F.coalesce("component", "class").alias("component"))

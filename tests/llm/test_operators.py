@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from geostar.llm import exact_dedup, language, quality
+from geostar.llm import exact_dedup, language, near_dedup, quality
 from geostar.llm.fingerprint import fingerprints, likeness
 from geostar.llm.mixing import mix_copies, source_targets, take_copies
 from geostar.llm.near_dedup import near_groups
@@ -45,10 +46,13 @@ def test_exact_groups_with_tiny_blocks(spark, monkeypatch):
     assert exact_dedup.exact_groups(df.limit(0)).count() == 0
 
 
-def test_near_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("small, block", [(16, 1 << 16), (2, 200)])
+def test_near_groups_equal_brute_force(spark, monkeypatch, small, block):
+    for name, value in (("SMALL", small), ("SOUGHT", block), ("SEARCHED", block)):
+        monkeypatch.setattr(near_dedup, name, value)
     rng = random.Random(3)
     base = [[f"w{rng.randrange(400)}" for _ in range(60)] for _ in range(6)]
-    texts = [" ".join(w if rng.random() > 0.015 else "new" for w in rng.choice(base)) for _ in range(70)] + [None, "", "One two", "one TWO"]
+    texts = [" ".join(w if rng.random() > 0.025 else "new" for w in rng.choice(base)) for _ in range(70)] + [None, "", "One two", "one TWO"]
     df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
     words = [(t or "").lower().split() for t in texts]
     sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in words]
