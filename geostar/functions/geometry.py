@@ -589,3 +589,21 @@ def build_geometry(vertices, keys: list[str], kind: str, x: str = "x", y: str =
         return paths.groupBy(*keys).agg(ordered(part, F.col("_path"), "geom"))
     parts = paths.groupBy(*keys, part).agg(ordered(ring, F.col("_path"), "_rings"))
     return parts.groupBy(*keys).agg(ordered(part, F.col("_rings"), "geom"))
+
+
+def shapes_from_vertices(vertices):
+    """One row per ``shape_id`` and ``dim`` with its ``point`` (dim 0), ``lines`` (1) or ``polygons`` (2).
+
+    Rows that repeat a ``vertex_id`` are copies and count once; other values of
+    ``dim`` are left out.  Vertices follow ``seq``, then ``vertex_id``, and in
+    a part of lines first ``ring``.  A point takes its first vertex.
+    """
+    keys = ["shape_id", "dim"]
+    of = lambda dim: vertices.where(F.col("dim") == dim).dropDuplicates(["vertex_id"])
+    place = F.struct("part", "ring", "seq", "vertex_id")
+    point = of(0).groupBy(*keys).agg(F.min_by(F.struct("x", "y"), place).alias("point"))
+    lines = build_geometry(of(1).withColumn("_at", F.struct("ring", "seq", "vertex_id")), keys, "lines", seq="_at")
+    polygons = build_geometry(of(2).withColumn("_at", F.struct("seq", "vertex_id")), keys, "polygons", seq="_at")
+    shapes = point.unionByName(lines.withColumnRenamed("geom", "lines"), allowMissingColumns=True)
+    shapes = shapes.unionByName(polygons.withColumnRenamed("geom", "polygons"), allowMissingColumns=True)
+    return shapes.select(*keys, "point", "lines", "polygons")

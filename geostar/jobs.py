@@ -14,12 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geostar.functions.geometry import shapes_from_vertices
+from geostar.operators import relational as RE
 from geostar.plans import cleaning as CL
 from geostar.plans import films as FM
 from geostar.plans import regional as RG
 from geostar.plans import reports as RP
+from geostar.plans import shifts as SH
 from geostar.plans import trips as TR
 from geostar.plans import warehouse as W
+from geostar.sources import tables as TB
 from geostar.sources.tables import materialize, new_work_dir, scan_table
 
 
@@ -342,6 +346,34 @@ def match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi's shifts: trips, time with passengers and metres driven empty."""
+    return SH.taxi_shifts(_t(spark, data_dir, "taxi_services"))
+
+
+def build_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points, lines and polygons of the layer that comes as one row per vertex."""
+    return shapes_from_vertices(_t(spark, data_dir, "layer_vertices"))
+
+
+def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trip log with the location ids of located trips written back into it, as a table."""
+    ids = ["initial_local_id", "final_local_id"]
+    log = _t(spark, data_dir, "taxi_services").select(*CL.TRIP_COLUMNS, *[F.lit(None).cast("int").alias(c) for c in ids])
+    updated = RE.update_by_key(log, locate_trips(spark, data_dir).select("id", *ids), ["id"], ids)
+    return materialize(spark, updated, new_work_dir(spark, "trip_log"))
+
+
+def sql_select(spark: SparkSession, data_dir: str, minutes: int = 120, surname: str = "x' OR '1'='1") -> DataFrame:
+    """Films of at least ``minutes`` and how many of their cast have another surname.
+
+    The default surname holds quotes, to show that a parameter is only ever a value.
+    """
+    for name in ("films", "film_actors", "actors"):
+        _t(spark, data_dir, name).createOrReplaceTempView(name)
+    return TB.sql_select(spark, FM.CAST_SIZE_QUERY, {"minutes": minutes, "surname": surname})
+
+
 # --- incremental loads -----------------------------------------------------------------
 
 # Start of the second load of the incremental job: 2015-07-01 00:00:00 UTC.

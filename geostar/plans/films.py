@@ -165,3 +165,12 @@ SELECT 2, 'title', 'string', false, CAST(max(length(title)) AS INTEGER) FROM fil
 UNION ALL
 SELECT 3, 'length', 'int', true, CAST(max(length(CAST(length AS VARCHAR))) AS INTEGER) FROM films
 """
+
+
+# Run by Spark with the parameters ``minutes`` and ``surname``.
+CAST_SIZE_QUERY = """
+SELECT f.film_id, f.title, count(*) AS cast_size
+FROM films f JOIN film_actors c ON c.film_id = f.film_id JOIN actors a ON a.actor_id = c.actor_id
+WHERE f.length >= :minutes AND a.last_name <> :surname
+GROUP BY f.film_id, f.title
+"""

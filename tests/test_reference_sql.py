@@ -8,6 +8,7 @@ import geostar.jobs as J
 from geostar.plans import cleaning as CL
 from geostar.plans import films as FM
 from geostar.plans import regional as RG
+from geostar.plans import shifts as SH
 from geostar.plans import trips as TR
 from geostar.plans import warehouse as W
 
@@ -47,6 +48,7 @@ CASES = {
     "top_actor_per_film": FM.TOP_ACTOR_PER_FILM_SQL,
     "film_length_summary": FM.FILM_LENGTH_SUMMARY_SQL,
     "profile_table": FM.PROFILE_FILMS_SQL,
+    "taxi_shifts": SH.TAXI_SHIFTS_SQL,
 }
 
 
@@ -62,7 +64,7 @@ def test_job_matches_reference_sql(spark, sf01, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["trip_duration_stats", "mode_start_hour", "votes_by_region", "top_actor_per_film",
-                                  "film_length_summary", "clean_trips", "nearest_stand_join"])
+                                  "film_length_summary", "clean_trips", "nearest_stand_join", "taxi_shifts"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(J, name)(spark, odd), odd, CASES[name], digits=4)
