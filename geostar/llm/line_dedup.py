@@ -1,131 +1,138 @@
-"""Line deduplication by winnowing: later copies of runs of lines are deleted.
-
-A window is the shortest run of lines with at least ``least`` words that
-starts at a line.  Each window selects the smallest of its line hashes, so two
-places that share a run of that many words select the same hash in it.  Only
-around selected hashes that occur more than once are runs grown both ways, and
-the grown runs are joined on their whole content with their first place.
+"""Line deduplication by winnowing: later copies of passages are deleted.
+
+A line is any run of ``LINE`` words, however the text is wrapped, so a passage
+is also found in the middle of running text.  Of the lines in each run of
+``least`` words the one with the smallest hash is selected.  Two places that
+share such a run therefore select the same hash in it.  Only around selected
+hashes that occur more than once, all runs of ``least`` words are joined on
+their whole content with their first place; together they reach as far as the
+two texts agree, both ways.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from geostar.llm.shingles import mix, word_hashes
+from geostar.llm.text import WORD
 from geostar.sources.tables import materialize, new_work_dir
 
 MIN_WORDS = 50
+#: Words in a line, or all of a run where that is shorter.
+LINE = 16
+_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+_WORD = re.compile(WORD)
 
 
-def _windows(words: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """For each start, the shortest run (first, last line) with ``least`` words, where there is one."""
-    total = np.cumsum(words)
-    last = np.searchsorted(total, total - words + least)
-    return [(s, int(e)) for s, e in enumerate(last) if e < len(words)]
+def _runs(words: np.ndarray, size: int, base: int = _BASES[0]) -> np.ndarray:
+    """A hash of each run of ``size`` words, from differences of one running sum."""
+    n = len(words) - size + 1
+    if n < 1:
+        return np.empty(0, np.uint64)
+    powers = lambda x, many: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(many - 1, x, np.uint64)]))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base, len(words)))])
+    return mix((total[size:] - total[:-size]) * powers(pow(base, -1, 1 << 64), n))
 
 
-def _selected(hashes: np.ndarray, windows: list[tuple[int, int]]) -> list[int]:
-    """The place of the smallest hash of each window, the last of equal ones; each place once."""
-    return sorted({e - int(np.argmin(hashes[s : e + 1][::-1])) for s, e in windows})
+def _marks(lines: np.ndarray, window: int) -> np.ndarray:
+    """The smallest hash of each window of lines; each place once."""
+    if len(lines) < window:
+        return lines[:0]
+    first = np.lib.stride_tricks.sliding_window_view(lines, window).argmin(axis=1)
+    return lines[np.unique(first + np.arange(len(first)))]
 
 
-def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Hash, number and word count of each line that isn't blank, and the selected hashes."""
+def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The selected line hashes of each text."""
+    size = min(LINE, least)
     for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            lines = [(i, x, n) for i, x in enumerate((text.as_py() or "").split("\n")) if (n := len(x.split()))]
-            hashes = np.array([xxhash.xxh64_intdigest(x.strip().encode("utf-8", "surrogatepass")) for _, x, _ in lines], np.uint64).view(np.int64)
-            words = np.array([n for _, _, n in lines], np.int32)
-            marks = hashes[_selected(hashes, _windows(words, least))] if len(lines) else hashes
-            rows.append((hashes, np.array([i for i, _, _ in lines], np.int32), words, marks))
-        lists = [pa.array([r[k] for r in rows], pa.list_(t)) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int64()))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("t"), *lists], ["id", "t", "hashes", "places", "words", "marks"])
+        marks = [_marks(_runs(word_hashes(t.as_py()), size), least - size + 1).view(np.int64) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("t"), pa.array(marks, pa.list_(pa.int64()))], ["id", "t", "marks"])
 
 
 def _grown(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Runs that hold a repeated hash: each the shortest with ``least`` words from its first line on, or back from its last."""
+    """All runs of ``least`` words that hold a repeated line."""
+    size = min(LINE, least)
     for batch in batches:
-        source, keys, first, last = [], [], [], []
-        for row, (h, p, w, r) in enumerate(zip(*(batch.column(c) for c in ("hashes", "places", "words", "repeated")))):
-            h, p, w = (x.values.to_numpy() for x in (h, p, w))
-            seen = np.concatenate([[0], np.cumsum(np.isin(h, r.values.to_numpy()))])
-            back = [(len(w) - 1 - e, len(w) - 1 - s) for s, e in _windows(w[::-1], least)]
-            for s, e in sorted({*_windows(w, least), *back}):
-                if seen[e + 1] > seen[s]:
-                    source.append(row)
-                    keys.append(blake2b(h[s : e + 1].tobytes(), digest_size=16).digest())
-                    first.append(int(p[s]))
-                    last.append(int(p[e]))
-        at = pa.array(source, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(at), batch.column("t").take(at), pa.array(keys, pa.binary()), pa.array(first, pa.int32()), pa.array(last, pa.int32())],
-            ["id", "t", "run", "first", "last"],
-        )
+        for row, (text, repeated) in enumerate(zip(batch.column("text"), batch.column("repeated"))):
+            words = word_hashes(text.as_py())
+            seen = np.isin(_runs(words, size), repeated.values.to_numpy().view(np.uint64))
+            seen = np.concatenate([[0], np.cumsum(seen)])
+            first = np.flatnonzero(seen[least - size + 1 :] > seen[: -(least - size + 1)])
+            run, more = (_runs(words, least, base)[first] for base in _BASES)
+            at = pa.array(np.full(len(first), row))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(at), batch.column("t").take(at), pa.array(run.view(np.int64)),
+                 pa.array((more >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(first.astype(np.int32))],
+                ["id", "t", "run", "more", "first"],
+            )
+
+
+def _cut(text: str, runs: np.ndarray) -> str:
+    """``text`` without some runs of words; of the white space around each, the side with more line feeds stays."""
+    at = [m.span() for m in _WORD.finditer(text)]
+    keep = np.ones(len(at), bool)
+    for first, last in np.reshape(runs, (-1, 2)):
+        keep[first : last + 1] = False
+    edges = np.flatnonzero(np.diff(keep, prepend=False, append=False)).tolist()
+    out, before = [], ""
+    for first, end in zip(edges[::2], edges[1::2]):
+        after = text[at[first - 1][1] if first else 0 : at[first][0]]
+        if out or not first:
+            out.append(max(before, after, key=lambda gap: gap.count("\n")) if out else after)
+        out.append(text[at[first][0] : at[end - 1][1]])
+        before = text[at[end - 1][1] : at[end][0] if end < len(at) else len(text)]
+    return "".join([*out, before] if len(at) and keep[-1] else out)
 
 
 @F.pandas_udf(StringType())
 def _without(text: pd.Series, runs: pd.Series) -> pd.Series:
-    """The text without the lines of some runs."""
-
-    def cut(x: str, spans) -> str:
-        if spans is None or not len(spans):
-            return x
-        lines = x.split("\n")
-        keep = np.ones(len(lines), bool)
-        for first, last in np.reshape(spans, (-1, 2)):
-            keep[first : last + 1] = False
-        return "\n".join(line for line, k in zip(lines, keep) if k)
-
-    return pd.Series([cut(x, r) for x, r in zip(text, runs)], dtype=object)
+    """The text without some runs of words."""
+    return pd.Series([x if r is None else _cut(x, r) for x, r in zip(text, runs)], dtype=object)
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_WORDS) -> DataFrame:
-    """Where runs of lines repeat an earlier one: ``id``, ``t`` (hash of the text), ``runs`` (first and last
-    line of each, from 0, one after the other).
+    """Where runs of words repeat an earlier one: ``id``, ``t`` (hash of the text), ``runs`` (first and last
+    word of each, from 0, one after the other).
 
-    A run counts with ``least`` words or more; blank lines neither count nor
-    break it, and white space around a line makes no difference.  Earlier
-    means a smaller id, then text hash, then line; a null id is the smallest.
+    A run counts with ``least`` words or more; white space and the case of A-Z
+    make no difference.  Earlier means a smaller id, then text hash, then
+    place; a null id is the smallest.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("t"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    lines = texts.mapInArrow(
-        partial(_lines, least=least),
-        f"id {kind}, t bigint, hashes array<bigint>, places array<int>, words array<int>, marks array<bigint>",
-    )
-    lines = materialize(spark, lines, new_work_dir(spark, "lines"))
-    marks = lines.select("id", "t", F.explode("marks").alias("mark"))
+    marks = texts.mapInArrow(partial(_selected, least=least), f"id {kind}, t bigint, marks array<bigint>")
+    marks = materialize(spark, marks, new_work_dir(spark, "marks")).select("id", "t", F.explode("marks").alias("mark"))
     often = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
-    often = materialize(spark, often, new_work_dir(spark, "marks"))
-    hits = marks.join(often, "mark").groupBy("id", "t").agg(F.collect_set("mark").alias("repeated"))
+    often = materialize(spark, often, new_work_dir(spark, "often"))
+    hits = marks.join(often.hint("merge"), "mark").groupBy("id", "t").agg(F.collect_set("mark").alias("repeated"))
     hits = hits.select(F.col("id").alias("_id"), F.col("t").alias("_t"), "repeated")
-    near = lines.drop("marks").join(hits, F.col("id").eqNullSafe(F.col("_id")) & (F.col("t") == F.col("_t"))).drop("_id", "_t")
-    grown = near.mapInArrow(partial(_grown, least=least), f"id {kind}, t bigint, run binary, first int, last int")
+    near = texts.join(hits.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("t") == F.col("_t"))).drop("_id", "_t")
+    grown = near.mapInArrow(partial(_grown, least=least), f"id {kind}, t bigint, run bigint, more int, first int")
     grown = materialize(spark, grown, new_work_dir(spark, "runs"))
-    place = F.struct("id", "t", "first", "last")
-    origin = grown.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("end")).where("origin != end")
-    origin = materialize(spark, origin.select("run", "origin"), new_work_dir(spark, "origins"))
+    place = F.struct("id", "t", "first")
+    origin = grown.groupBy("run", "more").agg(F.min(place).alias("origin"), F.max(place).alias("end")).where("origin != end")
+    origin = materialize(spark, origin.select("run", "more", "origin"), new_work_dir(spark, "origins"))
     same = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("t") == F.col("origin.t"))
-    # A run may overlap its own first place, as when one line fills a text; the first place stays whole.
-    start = F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
-    later = grown.join(origin, "run").where(~same | (F.col("first") > F.col("origin.first")))
-    spans = later.select("id", "t", start.alias("first"), "last").where("first <= last")
+    # A run may overlap its own first place, as when one word fills a text; the first place stays whole.
+    start = F.when(same, F.greatest("first", F.col("origin.first") + least)).otherwise(F.col("first"))
+    later = grown.join(origin.hint("merge"), ["run", "more"]).where(~same | (F.col("first") > F.col("origin.first")))
+    spans = later.select("id", "t", start.alias("first"), (F.col("first") + least - 1).alias("last"))
     return spans.groupBy("id", "t").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of runs of lines deleted from the text; every row and all other columns stay.
+    """``docs`` with later copies of passages deleted from the text; every row and all other columns stay.
 
     See :func:`repeated_runs` for what counts.  Rows equal in id and text are
     one document and get the same text.  A text may become empty; a null text

@@ -72,7 +72,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with later copies of runs of lines of 50 words or more deleted."""
+    """Every document with later copies of passages of 50 words or more deleted."""
     return drop_repeated_lines(scan_table(spark, data_dir, "documents"))
 
 

@@ -1,4 +1,4 @@
-"""Line dedup against a plain scan over all earlier runs."""
+"""Line dedup against a plain scan over all earlier runs of words."""
 
 from __future__ import annotations
 
@@ -7,27 +7,37 @@ import random
 from geostar.llm.line_dedup import drop_repeated_lines
 
 
-def _plain(docs: dict[int, str], least: int) -> dict[int, str]:
-    """Deletes each line that lies in a run of ``least`` words that an earlier document holds whole."""
+def _plain(docs: dict[int, str], least: int) -> dict[int, list[str]]:
+    """The words left after deleting each run of ``least`` words that an earlier document holds."""
     out, seen = {}, set()
     for i in sorted(docs):
-        lines = docs[i].split("\n")
-        runs = [(s, e) for s in range(len(lines)) for e in range(s, len(lines)) if sum(len(x.split()) for x in lines[s : e + 1]) >= least]
-        gone = {k for s, e in runs if tuple(lines[s : e + 1]) in seen for k in range(s, e + 1)}
-        seen.update(tuple(lines[s : e + 1]) for s, e in runs)
-        out[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        words = docs[i].split()
+        runs = [(s, tuple(words[s : s + least])) for s in range(len(words) - least + 1)]
+        gone = {k for s, run in runs if run in seen for k in range(s, s + least)}
+        seen.update(run for _, run in runs)
+        out[i] = [w for k, w in enumerate(words) if k not in gone]
     return out
 
 
 def test_equals_a_plain_scan(spark):
     rng = random.Random(4)
-    lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 5))) + f" {i}" for i in range(30)]
-    docs = {}
-    for i in range(80):  # no line twice in a document: overlaps with itself have a test of their own
-        at = rng.randrange(24)
-        docs[i] = "\n".join([*rng.sample(lines[:at] or lines, min(at, 2) or 1), *lines[at : at + rng.randint(1, 6)]]) if i % 7 else " ".join(f"w{i}{k}" for k in range(12))
-    df = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string").repartition(5)
-    assert {r.doc_id: r.text for r in drop_repeated_lines(df, least=8).collect()} == _plain(docs, 8)
+    source = [f"w{i}" for i in range(300)]
+    for least in (8, 24):
+        docs = {}
+        for i in range(80):  # no word twice in a document: overlaps with itself have a test of their own
+            at, many = rng.randrange(260), rng.randint(1, 3 * least)
+            own = [f"own{i}-{k}" for k in range(rng.randint(0, 30))]
+            words = own[:9] + source[at : at + many] + own[9:]
+            docs[i] = "".join(w + rng.choice("   \n") for w in words)
+        df = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string").repartition(5)
+        assert {r.doc_id: r.text.split() for r in drop_repeated_lines(df, least=least).collect()} == _plain(docs, least)
+
+
+def test_a_passage_inside_a_line_goes(spark):
+    passage = " ".join(f"p{i}" for i in range(54))
+    rows = [(1, f"It began so: {passage} and went on."), (2, f"Quite\nanother text, {passage}\nwith its own  end. "), (3, "Clean  text.\n")]
+    got = dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == {1: rows[0][1], 2: "Quite\nanother text,\nwith its own  end. ", 3: rows[2][1]}
 
 
 def test_odd_rows(spark):
@@ -40,7 +50,7 @@ def test_odd_rows(spark):
     got = sorted(drop_repeated_lines(df, least=5).collect(), key=lambda r: r.runs)
     assert got[0].text == "" and got[5].text == long  # a null id comes first
     assert got[1].text is None and got[2].text == ""
-    assert got[3].text == "x\n\ny"
-    assert got[4].text == "a b c\na b c"  # the first run of five words stays whole
+    assert got[3].text == "x\n\n y"
+    assert got[4].text == "a b c\na b"  # the first run of five words stays whole
     assert got[6].text == got[7].text == rows[6][1]
     assert drop_repeated_lines(df.limit(0)).count() == 0
