@@ -1,11 +1,11 @@
 """Line deduplication by winnowing: later copies of passages are deleted.
 
 A line is any run of ``LINE`` words, however the text is wrapped, so a passage
-is also found in the middle of running text.  Of the lines in each run of
-``least`` words the one with the smallest hash is selected.  Two places that
-share such a run therefore select the same hash in it.  Only around selected
-hashes that occur more than once, all runs of ``least`` words are joined on
-their whole content with their first place; together they reach as far as the
+is also found in the middle of running text.  Of each window of neighbouring lines
+the smallest hash is selected.  A run of ``least`` words holds several windows,
+and two places that share it select the same hashes in them.  So only where
+all of these occur more than once, runs of ``least`` words are joined on their
+whole content with their first place; together they reach as far as the
 two texts agree, both ways.
 """
 
@@ -43,31 +43,53 @@ def _runs(words: np.ndarray, size: int, base: int = _BASES[0]) -> np.ndarray:
     return mix((total[size:] - total[:-size]) * powers(pow(base, -1, 1 << 64), n))
 
 
-def _marks(lines: np.ndarray, window: int) -> np.ndarray:
-    """The smallest hash of each window of lines; each place once."""
-    if len(lines) < window:
-        return lines[:0]
-    first = np.lib.stride_tricks.sliding_window_view(lines, window).argmin(axis=1)
-    return lines[np.unique(first + np.arange(len(first)))]
+def _windows(least: int) -> tuple[int, int, int]:
+    """Words in a line, lines in a window, and windows in a run of ``least`` words."""
+    size = min(LINE, least)
+    lines = least - size + 1
+    window = (2 * lines + 2) // 3
+    return size, window, lines - window + 1
+
+
+def _smallest(lines: np.ndarray, window: int) -> np.ndarray:
+    """The smallest hash of each window of lines."""
+    reach = 1
+    while reach < window and len(lines):
+        step = min(reach, window - reach)
+        lines, reach = np.minimum(lines[:-step], lines[step:]), reach + step
+    return lines
+
+
+def _marks(smallest: np.ndarray, window: int) -> np.ndarray:
+    """Each selected place once, or twice for a hash that fills many windows."""
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(smallest), 1), bool), smallest[1:] != smallest[:-1]]))
+    # One place is the smallest of at most `window` windows.
+    return np.repeat(smallest[first], 1 + (np.diff(first, append=len(smallest)) > window))
 
 
 def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """The selected line hashes of each text."""
-    size = min(LINE, least)
+    """The number of words of each text, a hash of them all, and the selected line hashes."""
+    size, window, _ = _windows(least)
     for batch in batches:
-        marks = [_marks(_runs(word_hashes(t.as_py()), size), least - size + 1).view(np.int64) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("t"), pa.array(marks, pa.list_(pa.int64()))], ["id", "t", "marks"])
+        texts = [word_hashes(t.as_py()) for t in batch.column("text")]
+        marks = [_marks(_smallest(_runs(words, size), window), window).view(np.int64) for words in texts]
+        whole = np.concatenate([np.zeros(0, np.uint64), *[_runs(words, len(words)) if len(words) else np.zeros(1, np.uint64) for words in texts]])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("t"), pa.array([len(words) for words in texts], pa.int32()),
+             pa.array(whole.view(np.int64)), pa.array(marks, pa.list_(pa.int64()))],
+            ["id", "t", "words", "whole", "marks"],
+        )
 
 
 def _grown(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """All runs of ``least`` words that hold a repeated line."""
-    size = min(LINE, least)
+    """All runs of ``least`` words in which each window's smallest hash is repeated."""
+    size, window, many = _windows(least)
     for batch in batches:
         for row, (text, repeated) in enumerate(zip(batch.column("text"), batch.column("repeated"))):
             words = word_hashes(text.as_py())
-            seen = np.isin(_runs(words, size), repeated.values.to_numpy().view(np.uint64))
-            seen = np.concatenate([[0], np.cumsum(seen)])
-            first = np.flatnonzero(seen[least - size + 1 :] > seen[: -(least - size + 1)])
+            smallest = _smallest(_runs(words, size), window)
+            once = np.concatenate([[0], np.cumsum(~np.isin(smallest, repeated.values.to_numpy().view(np.uint64)))])
+            first = np.flatnonzero(once[many:] == once[:-many])
             run, more = (_runs(words, least, base)[first] for base in _BASES)
             at = pa.array(np.full(len(first), row))
             yield pa.RecordBatch.from_arrays(
@@ -111,8 +133,16 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("t"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    marks = texts.mapInArrow(partial(_selected, least=least), f"id {kind}, t bigint, marks array<bigint>")
-    marks = materialize(spark, marks, new_work_dir(spark, "marks")).select("id", "t", F.explode("marks").alias("mark"))
+    marks = texts.mapInArrow(partial(_selected, least=least), f"id {kind}, t bigint, words int, whole bigint, marks array<bigint>")
+    marks = materialize(spark, marks, new_work_dir(spark, "marks"))
+    # A later copy of a whole text goes at once, so a large group of copies costs one row each.
+    copied = marks.where(F.col("words") >= least).groupBy("t", "whole").agg(F.min(F.struct("id")).alias("of"), F.count(F.lit(1)).alias("n"))
+    copied = materialize(spark, copied.where("n > 1").drop("n"), new_work_dir(spark, "copied"))
+    is_copy = F.col("of").isNotNull() & ~F.col("id").eqNullSafe(F.col("of.id"))
+    marks = marks.join(copied.hint("merge"), ["t", "whole"], "left").select("id", "t", "words", is_copy.alias("copy"), F.when(~is_copy, F.col("marks")).alias("marks"))
+    marks = materialize(spark, marks, new_work_dir(spark, "marks"))
+    copies = marks.where("copy").select("id", "t", F.array(F.lit(0), F.col("words") - 1).alias("runs"))
+    marks = marks.where("NOT copy").select("id", "t", F.explode("marks").alias("mark"))
     often = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     often = materialize(spark, often, new_work_dir(spark, "often"))
     hits = marks.join(often.hint("merge"), "mark").groupBy("id", "t").agg(F.collect_set("mark").alias("repeated"))
@@ -121,14 +151,14 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grown = near.mapInArrow(partial(_grown, least=least), f"id {kind}, t bigint, run bigint, more int, first int")
     grown = materialize(spark, grown, new_work_dir(spark, "runs"))
     place = F.struct("id", "t", "first")
-    origin = grown.groupBy("run", "more").agg(F.min(place).alias("origin"), F.max(place).alias("end")).where("origin != end")
+    origin = grown.groupBy("run", "more").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
     origin = materialize(spark, origin.select("run", "more", "origin"), new_work_dir(spark, "origins"))
     same = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("t") == F.col("origin.t"))
     # A run may overlap its own first place, as when one word fills a text; the first place stays whole.
     start = F.when(same, F.greatest("first", F.col("origin.first") + least)).otherwise(F.col("first"))
     later = grown.join(origin.hint("merge"), ["run", "more"]).where(~same | (F.col("first") > F.col("origin.first")))
     spans = later.select("id", "t", start.alias("first"), (F.col("first") + least - 1).alias("last"))
-    return spans.groupBy("id", "t").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("runs"))
+    return spans.groupBy("id", "t").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("runs")).union(copies.distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_WORDS) -> DataFrame:
