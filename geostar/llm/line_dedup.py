@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -33,14 +33,24 @@ _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _WORD = re.compile(WORD)
 
 
+@lru_cache(maxsize=8)
+def _table(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
+
+
+def _powers(base: int, many: int) -> np.ndarray:
+    """The first ``many`` powers; tables are kept for texts of common lengths."""
+    size = 1 << max(many - 1, 1023).bit_length()
+    return (_table if size <= 1 << 16 else _table.__wrapped__)(base, size)[:many]
+
+
 def _runs(words: np.ndarray, size: int, base: int = _BASES[0]) -> np.ndarray:
     """A hash of each run of ``size`` words, from differences of one running sum."""
     n = len(words) - size + 1
     if n < 1:
         return np.empty(0, np.uint64)
-    powers = lambda x, many: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(many - 1, x, np.uint64)]))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base, len(words)))])
-    return mix((total[size:] - total[:-size]) * powers(pow(base, -1, 1 << 64), n))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words)))])
+    return mix((total[size:] - total[:-size]) * _powers(pow(base, -1, 1 << 64), n))
 
 
 def _windows(least: int) -> tuple[int, int, int]:
@@ -73,7 +83,7 @@ def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
     for batch in batches:
         texts = [word_hashes(t.as_py()) for t in batch.column("text")]
         marks = [_marks(_smallest(_runs(words, size), window), window).view(np.int64) for words in texts]
-        whole = np.concatenate([np.zeros(0, np.uint64), *[_runs(words, len(words)) if len(words) else np.zeros(1, np.uint64) for words in texts]])
+        whole = np.array([(words * _powers(_BASES[1], len(words))).sum() for words in texts], np.uint64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("t"), pa.array([len(words) for words in texts], pa.int32()),
              pa.array(whole.view(np.int64)), pa.array(marks, pa.list_(pa.int64()))],
