@@ -35,24 +35,37 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    kept = near_groups(docs).where("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
+    """Keeps one document of each group of near copies: the one with the smallest id, or with none if no other is left.
+
+    Rows equal in id and text are one document and leave one row.  Rows that
+    share only their id, or have none, are documents of their own.
+    """
+    single = docs.groupBy("doc_id", F.xxhash64("text").alias("_text")).agg(F.min(F.struct(*docs.columns)).alias("_doc"))
+    single = single.select("_doc.*").withColumn("_row", F.monotonically_increasing_id())
+    single = materialize(spark, single, new_work_dir(spark, "single"))
+    groups = near_groups(single, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    ids = single.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_order"))
+    kept = groups.join(ids.hint("merge"), "_row").groupBy("component_id").agg(F.min("_order")["_row"].alias("_row"))
+    return single.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of small sources, up to twice, so that the largest source weighs less.
 
     Sources weigh as their size to the power 0.7.  The largest is taken once
-    in full, so no document is lost.
+    in full, so no document is lost.  Each row counts as a document, whatever
+    its id.
     """
-    sizes = materialize(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), new_work_dir(spark, "sizes"))
+    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), new_work_dir(spark, "rows"))
+    sizes = rows.select("doc_id", F.xxhash64("text").alias("_text"), "_row", "source", word_count(F.col("text")).alias("size"))
+    sizes = materialize(spark, sizes, new_work_dir(spark, "sizes"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     largest = sources.agg(F.max("source_size")).first()[0] or 0
     weighed = sources.withColumn("weight", F.pow(F.col("source_size"), 0.7))
     total = weighed.agg(F.sum(F.least(2 * F.col("source_size"), F.col("weight") * largest**0.3))).first()[0] or 0
     targets = source_targets(weighed, total).withColumn("target", F.greatest("target", "source_size"))
-    return take_copies(docs, mix_copies(sizes, targets))
+    copies = mix_copies(sizes, targets, more_keys=["_text", "_row"])
+    return take_copies(rows, copies, "_row").select(*docs.columns)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ stretch of the sum crosses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _offset(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1_000_000)) / 1_000_000
 
 
-def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, more_keys: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``; ``targets`` has a row for
@@ -53,12 +55,15 @@ def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     stand in order of size, so the words taken differ from the target by about
     one document.  The same rows and seed give the same mix.
 
+    Where ``doc_id`` does not identify rows, ``more_keys`` names columns of
+    ``sizes`` that tell rows of one id apart; they reappear too.
+
     A source may hold most of all rows: its documents are numbered by a
     distributed sort, not by a window over the source.
     """
     spark = sizes.sparkSession
-    order = sizes.select("doc_id", "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("tie"))
-    ranked = surrogate_keys(order, ["source", "size", "tie", "doc_id"], "rank", dtype="bigint").drop("tie")
+    order = sizes.select("doc_id", *more_keys, "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("tie"))
+    ranked = surrogate_keys(order, ["source", "size", "tie", "doc_id", *more_keys], "rank", dtype="bigint").drop("tie")
     first = ranked.groupBy("source").agg(F.min("rank").alias("first"))
     known = targets.select(F.col("source").alias("_s"), "source_size", "target")
     sources = materialize(
@@ -69,16 +74,16 @@ def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     place = F.col("rank") - F.col("first")
     crossed = F.floor((place + 1) * rate + _offset(seed)) - F.floor(place * rate + _offset(seed))
     return ranked.join(sources, F.col("source").eqNullSafe(F.col("_s")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce(crossed, F.lit(0)).alias("copies")
+        "doc_id", *more_keys, "source", "size", "source_size", "target", F.coalesce(crossed, F.lit(0)).alias("copies")
     )
 
 
-def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``copies`` says for its ``doc_id``, which must be unique there."""
-    often = copies.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).where("_copies > 0")
+def take_copies(docs: DataFrame, copies: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``copies`` says for its ``key``, which must be unique in both."""
+    often = copies.select(F.col(key).alias("_id"), F.col("copies").alias("_copies")).where("_copies > 0")
     names = [F.col(f"`{c}`") for c in docs.columns]
     return (
-        docs.join(often.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")))
+        docs.join(often.hint("merge"), docs[key].eqNullSafe(F.col("_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*names)
     )
