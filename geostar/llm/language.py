@@ -33,10 +33,13 @@ _FOLD[[*range(65), *range(91, 97), *range(123, 128)]] = 32  # all ASCII but lett
 
 
 def trigrams(text: str | None) -> np.ndarray:
-    """Square roots of hashed trigram counts over the whole text, scaled to length one; all zero without a letter."""
+    """Square roots of hashed trigram counts over the whole text, scaled to length one; all zero without a letter.
+
+    A gap stands before and after the text, so a single letter has a trigram too.
+    """
     count = np.zeros(SIZE)
     if text and _LETTER.search(text):
-        data = text.encode("utf-8", "surrogatepass")
+        data = b" " + text.encode("utf-8", "surrogatepass") + b" "
         for i in range(0, len(data), PIECE):
             b = _FOLD[np.frombuffer(data[i : i + PIECE + 2], np.uint8)]
             code = (b[:-2] << np.uint32(16)) | (b[1:-1] << np.uint32(8)) | b[2:]

@@ -106,6 +106,10 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(r.p.lang == (r.lang if r.doc_id < 900 else "und") and 0 <= r.p.score <= 1 for r in got)
     assert language.train(df.limit(0)).predict("the house") == ("und", 0.0)
 
+    short = spark.createDataFrame([("A.",), ("a",), ("é",), ("7.",), ("",), (None,)], "text string")
+    got = {r.text: r.p.lang for r in short.select("text", language.predict(F.col("text"), model).alias("p")).collect()}
+    assert {t for t, lang in got.items() if lang == "und"} == {"7.", "", None}
+
     good = [(i, text("en") if i % 3 else text("en").upper() + "!!", int(i % 3 > 0)) for i in range(240)] + [(240, None, None)]
     stats = spark.createDataFrame(good, "doc_id bigint, text string, label int").withColumn("stats", quality.document_statistics(F.col("text")))
     fitted = quality.train(stats.where("doc_id < 160").withColumn("calibrate", F.col("doc_id") % 4 == 0))
