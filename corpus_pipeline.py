@@ -21,8 +21,15 @@ from geostar.sources.tables import materialize, new_work_dir, scan_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised, and fills in missing languages."""
-    found = docs.withColumn("_found", language.predict(F.col("text"), language.train(docs))["lang"])
+    """Drops documents without a letter, and fills in missing languages.
+
+    Languages are learned from the documents that name theirs.  If none can be
+    learned, missing languages stay null.
+    """
+    model = language.train(docs)
+    if not model.family.names:
+        return docs.where(language.has_letter(F.col("text")))
+    found = docs.withColumn("_found", language.predict(F.col("text"), model)["lang"])
     known = found.where(F.col("_found") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, StringType, StructField, StructType
 
 #: Language families by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -124,8 +124,16 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", k
     return LanguageModel(_choice(x, family), {f: _choice(x[family == f], lang[family == f]) for f in sorted(set(family))})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter and so can be in a language; a null text has none."""
+    return F.pandas_udf(lambda t: t.map(lambda x: bool(x and _LETTER.search(x))).astype(bool), BooleanType())(text)
+
+
 def predict(text: Column, model: LanguageModel) -> Column:
-    """``struct<lang, score>`` of a whole text: ``und`` with score 0 if it is null or has no letter."""
+    """``struct<lang, score>`` of a whole text: ``und`` with score 0 if it is null or has no letter.
+
+    A model that has learned no language answers that for every text.
+    """
     kind = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
     def batch(texts: pd.Series) -> pd.DataFrame:

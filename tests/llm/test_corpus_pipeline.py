@@ -30,3 +30,9 @@ def test_mix_takes_each_row_once_or_twice(spark):
     taken, given = (Counter((r.doc_id, r.text) for r in df.collect()) for df in (mixed, docs))
     assert taken.keys() == given.keys() and all(given[k] <= n <= 2 * given[k] for k, n in taken.items())
     assert all(taken[k] == given[k] for k in given if k[0] != 8)
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "The house by the water", None, "x"), (2, "é", None, "x"), (3, "12 + 3", None, "x"), (4, "", None, "x"), (5, None, None, "x")]
+    docs = _docs(spark, rows)
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(1, None), (2, None)}
