@@ -70,11 +70,17 @@ def _smallest(lines: np.ndarray, window: int) -> np.ndarray:
     return lines
 
 
-def _marks(smallest: np.ndarray, window: int) -> np.ndarray:
-    """Each selected place once, or twice for a hash that fills many windows."""
-    first = np.flatnonzero(np.concatenate([np.ones(min(len(smallest), 1), bool), smallest[1:] != smallest[:-1]]))
-    # One place is the smallest of at most `window` windows.
-    return np.repeat(smallest[first], 1 + (np.diff(first, append=len(smallest)) > window))
+def _marks(lines: np.ndarray, window: int) -> np.ndarray:
+    """The smallest hash of each run of windows that share it: once, or twice if it stands at several places there."""
+    smallest = _smallest(lines, window)
+    if not len(smallest):
+        return smallest
+    first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+    reach = np.diff(first, append=len(smallest)) + window - 1
+    start = np.cumsum(reach) - reach
+    at = np.arange(reach.sum()) + np.repeat(first - start, reach)
+    places = np.add.reduceat(lines[at] == np.repeat(smallest[first], reach), start, dtype=np.int64)
+    return np.repeat(smallest[first], np.minimum(places, 2))
 
 
 def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -82,7 +88,7 @@ def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
     size, window, _ = _windows(least)
     for batch in batches:
         texts = [word_hashes(t.as_py()) for t in batch.column("text")]
-        marks = [_marks(_smallest(_runs(words, size), window), window).view(np.int64) for words in texts]
+        marks = [_marks(_runs(words, size), window).view(np.int64) for words in texts]
         whole = np.array([(words * _powers(_BASES[1], len(words))).sum() for words in texts], np.uint64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("t"), pa.array([len(words) for words in texts], pa.int32()),

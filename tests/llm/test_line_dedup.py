@@ -40,6 +40,13 @@ def test_a_passage_inside_a_line_goes(spark):
     assert got == {1: rows[0][1], 2: "Quite\nanother text,\nwith its own  end. ", 3: rows[2][1]}
 
 
+def test_a_short_phrase_that_fills_a_text_goes_after_the_first_run(spark):
+    rows = [(100 * n + many, " ".join(f"t{n}-{many}-{i % n}" for i in range(many))) for n in (1, 5, 12) for many in (51, 57, 62, 63, 90)]
+    got = dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    # The second run of 50 words starts one phrase after the first.
+    assert got == {i: " ".join(t.split()[: 50 if len(t.split()) >= 50 + i // 100 else None]) for i, t in rows}
+
+
 def test_odd_rows(spark):
     long = "one two three four five"
     rows = [
