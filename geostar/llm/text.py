@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: What stands between words.
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def ascii_lower(text: Column) -> Column:

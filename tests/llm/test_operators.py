@@ -125,3 +125,16 @@ def test_fingerprints(spark):
     first = parts.where("id = 0").select(F.col("parts").alias("p"))
     near = {r.id: r.n for r in parts.join(F.broadcast(first)).select("id", likeness(F.col("parts"), F.col("p")).alias("n")).collect()}
     assert near[1] == 1 and near[3] < 0.2 < near[2] < 0.95 and len(near) == len(texts)
+
+
+def test_fingerprints_of_texts_without_spaces(spark):
+    rng = random.Random(6)
+    letters = [chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(400)]
+    lines = [f"w{i}" for i in range(400)]
+    pairs = []
+    for parts, gap in ((letters, ""), (lines, "\n"), (lines, "\t")):
+        pairs.append((gap.join(parts), gap.join([*parts[:200], "x", *parts[201:]]), gap.join(f"{p}v" for p in reversed(parts))))
+    df = spark.createDataFrame([(3 * i + j, t) for i, three in enumerate(pairs) for j, t in enumerate(three)], "id int, text string")
+    got = {r.id: r.parts for r in fingerprints(df, ["id"]).collect()}
+    same = lambda a, b: sum(x == y for x, y in zip(got[a], got[b])) / len(got[a])
+    assert all(same(i, i + 1) > 0.7 and same(i, i + 2) < 0.1 for i in (0, 3, 6))
