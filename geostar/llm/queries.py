@@ -12,8 +12,11 @@ from geostar.llm.exact_dedup import exact_groups
 from geostar.llm.line_dedup import drop_repeated_lines
 from geostar.llm.mixing import mix_copies, source_targets
 from geostar.llm.near_dedup import near_groups
+from geostar.llm.phrases import count_phrases, rank_phrases
+from geostar.llm.search import build_index, search
 from geostar.llm.sharding import interleave
 from geostar.llm.text import word_count
+from geostar.llm.token_counts import token_count
 from geostar.llm.url_filter import Rule, url_verdict
 from geostar.operators.keys import surrogate_keys
 from geostar.sources.tables import materialize, new_work_dir, scan_table
@@ -118,3 +121,77 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
     ids = docs.select("doc_id", "text", pieces.encode(F.col("text"), known).alias("ids"))
     same = pieces.decode(F.col("ids"), known).eqNullSafe(F.col("text"))
     return ids.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("exact"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item the 20 documents that rank highest for its terms."""
+    index = materialize(spark, build_index(scan_table(spark, data_dir, "documents")), new_work_dir(spark, "index"))
+    return search(index, scan_table(spark, data_dir, "benchmark"), k=20)
+
+
+#: The same ranking by scoring every pair of item and document, for checks on small data.
+DOCUMENTS_LIKE_BENCHMARK_SQL = r"""
+WITH terms AS (
+  SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM documents
+), tf AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL
+), sizes AS (SELECT doc_id, sum(tf)::BIGINT AS n FROM tf GROUP BY doc_id
+), whole AS (SELECT count(*) AS docs, sum(n)::BIGINT AS words FROM sizes
+), df AS (SELECT term, count(*) AS df FROM tf GROUP BY term
+), wanted AS (
+  SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM benchmark
+), scored AS (
+  SELECT item_id, doc_id, sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+    * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * docs) // words))))::BIGINT AS score
+  FROM wanted JOIN df USING (term) JOIN tf USING (term) JOIN sizes USING (doc_id), whole GROUP BY ALL
+), ranked AS (
+  SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score FROM scored WHERE score > 0
+)
+SELECT item_id, rank::INTEGER AS rank, doc_id, score FROM ranked WHERE rank <= 20
+"""
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 closest phrases of two or three words for each language."""
+    counts = count_phrases(scan_table(spark, data_dir, "documents"))
+    return rank_phrases(materialize(spark, counts, new_work_dir(spark, "phrases")))
+
+
+#: The same phrases by listing every occurrence, for checks on small data.
+PHRASES_BY_LANGUAGE_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w FROM documents
+), phrases AS (
+  SELECT lang, m, array_to_string(w[i:i + m - 1], ' ') AS phrase
+  FROM (SELECT lang, w, m, unnest(range(1, len(w) - m + 2)) AS i FROM pieces, (VALUES (1), (2), (3)) AS sizes(m))
+), f AS (SELECT lang, m, phrase, count(*) AS a FROM phrases GROUP BY ALL
+), found AS (SELECT *, string_split(phrase, ' ') AS w FROM f WHERE m > 1 AND a >= 10
+), longer AS (
+  SELECT lang, array_to_string(w[i:i + 1], ' ') AS phrase, max(a) AS longest FROM found, (VALUES (1), (2)) AS places(i) WHERE m = 3 GROUP BY ALL
+), halves AS MATERIALIZED (
+  SELECT lang, phrase, a, k, array_to_string(w[1:k], ' ') AS first, array_to_string(w[k + 1:], ' ') AS rest
+  FROM (SELECT *, unnest(range(1, m)) AS k FROM found)
+), cuts AS (
+  SELECT c.lang, c.phrase, c.a, c.k, x.a AS l, y.a AS r, ((1000000 * c.a::HUGEINT * c.a) // (x.a::HUGEINT * y.a))::BIGINT AS score
+  FROM halves AS c JOIN f AS x ON x.lang = c.lang AND x.phrase = c.first JOIN f AS y ON y.lang = c.lang AND y.phrase = c.rest
+), best AS (
+  SELECT lang, phrase, a, l, r, score FROM cuts QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+), kept AS (SELECT best.* FROM best LEFT JOIN longer USING (lang, phrase) WHERE longest IS NULL OR 100 * longest < 50 * a
+), n AS (SELECT lang, sum(a)::BIGINT AS n FROM f WHERE m = 1 GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM kept JOIN n USING (lang) QUALIFY rank <= 2000
+"""
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it has more than ``limit`` tokens.
+
+    ``tokenizer`` is a JSON file of the tokenizers library, by default the one in ``TOKENIZER_DIR``.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = file.read()
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    docs = scan_table(spark, data_dir, "documents").select("doc_id", size.alias("n_bytes"), token_count(F.col("text"), known).alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > limit)
