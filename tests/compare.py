@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 TABLES = [
     "taxi_services", "taxi_stands", "parishes", "towns", "roads", "voting_areas",
-    "pubs", "hospitals", "films", "actors", "film_actors",
+    "pubs", "hospitals", "films", "actors", "film_actors", "documents", "benchmark",
 ]
 
 
