@@ -36,7 +36,7 @@ def split_terms(text: pa.Array, between: str) -> tuple[pa.Array, np.ndarray]:
     A null text has no terms.
     """
     parts = pc.split_pattern_regex(pc.fill_null(text.cast(pa.large_string()), ""), pattern=between)
-    row = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    row = np.repeat(np.arange(len(parts), dtype=np.int32), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
     terms = parts.flatten()
     real = pc.not_equal(terms, "")
     return terms.filter(real), row[real.to_numpy(zero_copy_only=False)]

@@ -26,13 +26,21 @@ from geostar.llm.shingles import mix, word_hashes
 #: A phrase ends at these characters; within a piece, words are separated by spaces and tabs.
 PIECE_END = r"[.,;:!?\x0A-\x0D]+"
 #: Bytes of text counted at once in a task.
-STRETCH = 32 << 20
+STRETCH = 4 << 20
+
+
+def _write(batch: pa.RecordBatch) -> bytes:
+    """Compressed, as most of a corpus' phrases occur once and all of them are sent."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
 
 
 def _stripes(batches: Iterator[pa.RecordBatch], longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts of all phrases of up to ``longest`` words, one row for each bucket.
 
-    Column ``at0`` names a phrase's language and ``at1`` and so on its words, as
+    In its ``stripes``, column ``at0`` names a phrase's language and ``at1`` and so on its words, as
     places in ``words``; -1 stands after its last word.  The phrase without
     words has the number of all words.
     """
@@ -43,13 +51,13 @@ def _stripes(batches: Iterator[pa.RecordBatch], longest: int, buckets: int) -> I
         words = words.dictionary_encode()
         langs = stretch["lang"].combine_chunks().dictionary_encode()
         names = pa.concat_arrays([words.dictionary, langs.dictionary.cast(pa.large_string())])
-        word, many = words.indices.to_numpy().astype(np.int64), len(names)
-        lang = langs.indices.to_numpy()[row] + len(words.dictionary)
+        word, many = words.indices.to_numpy(), len(names)
+        lang = langs.indices.to_numpy()[row] + np.int32(len(words.dictionary))
         end = word == words.dictionary.index(stop).as_py()
         hashes = np.concatenate([word_hashes(" ".join(words.dictionary.to_pylist())), np.arange(len(langs.dictionary), dtype=np.uint64)])
 
         start, prefix = np.flatnonzero(~end), np.zeros(int((~end).sum()), np.int64)
-        phrases, route = np.empty((1, 0), np.int64), np.zeros(1, np.uint64)
+        phrases, route = np.empty((1, 0), np.int32), np.zeros(1, np.uint64)
         parts = []
         for place in range(longest + 1):
             if place:
@@ -57,7 +65,7 @@ def _stripes(batches: Iterator[pa.RecordBatch], longest: int, buckets: int) -> I
                 start, prefix = start[inside], prefix[inside]
             entry, prefix, count = np.unique(prefix * many + (word[start + place - 1] if place else lang[start]), return_inverse=True, return_counts=True)
             before, last = np.divmod(entry, many)
-            phrases = np.column_stack([phrases[before], last])
+            phrases = np.column_stack([phrases[before], last.astype(np.int32)])
             route = mix(route[before] * np.uint64(31) + (hashes[last] if place else np.uint64(1)))
             parts.append((np.pad(phrases, ((0, 0), (0, longest - place)), constant_values=-1), route, count))
         phrases, route, count = (np.concatenate(x) for x in zip(*parts))
@@ -70,14 +78,15 @@ def _stripes(batches: Iterator[pa.RecordBatch], longest: int, buckets: int) -> I
             used, code = np.unique(phrases[own], return_inverse=True)
             absent = int(used[0] < 0)
             code = code.reshape(-1, longest + 1) - absent
-            columns = {"bucket": pa.array([i]), "words": lists_of(names.take(pa.array(used[absent:])).cast(pa.string()), [len(used) - absent], pa.string())}
+            columns = {"words": lists_of(names.take(pa.array(used[absent:])).cast(pa.string()), [len(used) - absent], pa.string())}
             columns["count"] = lists_of(count[own], [len(own)], pa.int64())
             columns |= {f"at{k}": lists_of(code[:, k], [len(own)], pa.int32()) for k in range(longest + 1)}
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([i]), "stripes": pa.array([_write(pa.RecordBatch.from_pydict(columns))])})
 
 
 def _merged(rows: pa.Table, longest: int, least: int) -> pa.Table:
     """The phrases of a bucket that occur ``least`` times or more, and the number of words of each language."""
+    rows = pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in rows["stripes"])
     words = rows["words"].combine_chunks()
     names = words.flatten().dictionary_encode()
     count = rows["count"].combine_chunks()
@@ -108,8 +117,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    at = ", ".join(f"at{k} array<int>" for k in range(longest + 1))
-    stripes = rows.mapInArrow(partial(_stripes, longest=longest, buckets=buckets), f"bucket bigint, words array<string>, count array<bigint>, {at}")
+    stripes = rows.mapInArrow(partial(_stripes, longest=longest, buckets=buckets), "bucket bigint, stripes binary")
     return stripes.groupBy("bucket").applyInArrow(lambda rows: _merged(rows, longest, least), "lang string, phrase string, words int, n bigint")
 
 

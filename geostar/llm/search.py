@@ -29,7 +29,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK = 128
 #: Bytes of text in a shard.
-SHARD = 32 << 20
+SHARD = 8 << 20
 #: Different terms of the queries that are searched for in one pass over the index.
 PASS_TERMS = 50_000
 
