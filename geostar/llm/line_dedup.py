@@ -4,9 +4,9 @@ A line is any run of ``LINE`` words, however the text is wrapped, so a passage
 is also found in the middle of running text.  Of each window of neighbouring lines
 the smallest hash is selected.  A run of ``least`` words holds several windows,
 and two places that share it select the same hashes in them.  So only where
-all of these occur more than once, runs of ``least`` words are joined on their
-whole content with their first place; together they reach as far as the
-two texts agree, both ways.
+all of these occur more than once, the text around each selected line is joined
+with the first place that has the same.  Where a match ends, runs of ``least``
+words are joined one by one, so it reaches as far as the texts agree, both ways.
 """
 
 from __future__ import annotations
@@ -97,21 +97,41 @@ def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
         )
 
 
-def _grown(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """All runs of ``least`` words in which each window's smallest hash is repeated."""
+def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """All runs of ``least`` words in which each window's smallest hash is repeated, as stretches.
+
+    A stretch is made of neighbouring runs with the same smallest line, so two
+    texts that agree around that line have the same stretch.  ``whole`` and
+    ``more`` hash a stretch, ``runs`` and ``mores`` its runs.
+    """
     size, window, many = _windows(least)
     for batch in batches:
+        texts, firsts, parts = [], [], ([], [])
+        starts, reach = [], 0
         for row, (text, repeated) in enumerate(zip(batch.column("text"), batch.column("repeated"))):
             words = word_hashes(text.as_py())
-            smallest = _smallest(_runs(words, size), window)
+            lines = _runs(words, size)
+            smallest = _smallest(lines, window)
             once = np.concatenate([[0], np.cumsum(~np.isin(smallest, repeated.values.to_numpy().view(np.uint64)))])
             first = np.flatnonzero(once[many:] == once[:-many])
-            run, more = (_runs(words, least, base)[first] for base in _BASES)
-            at = pa.array(np.full(len(first), row))
+            if not len(first):
+                continue
+            line = _smallest(lines, least - size + 1)[first]
+            start = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (np.diff(first) > 1)]))
+            texts.append(np.full(len(start), row))
+            firsts.append(first[start])
+            starts.append(start + reach)
+            reach += len(first)
+            for part, base in zip(parts, _BASES):
+                part.append(_runs(words, least, base)[first])
+        if texts:
+            at, start = pa.array(np.concatenate(texts)), np.concatenate(starts)
+            run, more = np.concatenate(parts[0]).view(np.int64), (np.concatenate(parts[1]) >> np.uint64(32)).astype(np.int64)
+            lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(np.append(start, reach), pa.int32()), pa.array(values, kind))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(at), batch.column("t").take(at), pa.array(run.view(np.int64)),
-                 pa.array((more >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(first.astype(np.int32))],
-                ["id", "t", "run", "more", "first"],
+                [batch.column("id").take(at), batch.column("t").take(at), pa.array(np.concatenate(firsts), pa.int32()),
+                 pa.array(np.add.reduceat(run, start)), pa.array(np.add.reduceat(more, start)), lists(run, pa.int64()), lists(more.astype(np.uint32).view(np.int32), pa.int32())],
+                ["id", "t", "first", "whole", "more", "runs", "mores"],
             )
 
 
@@ -164,17 +184,30 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hits = marks.join(often.hint("merge"), "mark").groupBy("id", "t").agg(F.collect_set("mark").alias("repeated"))
     hits = hits.select(F.col("id").alias("_id"), F.col("t").alias("_t"), "repeated")
     near = texts.join(hits.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("t") == F.col("_t"))).drop("_id", "_t")
-    grown = near.mapInArrow(partial(_grown, least=least), f"id {kind}, t bigint, run bigint, more int, first int")
-    grown = materialize(spark, grown, new_work_dir(spark, "runs"))
-    place = F.struct("id", "t", "first")
-    origin = grown.groupBy("run", "more").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    origin = materialize(spark, origin.select("run", "more", "origin"), new_work_dir(spark, "origins"))
+    found = near.mapInArrow(
+        partial(_matches, least=least), f"id {kind}, t bigint, first int, whole bigint, more bigint, runs array<bigint>, mores array<int>"
+    )
+    found = materialize(spark, found, new_work_dir(spark, "stretches"))
+    # Of equal stretches the first is compared with others run by run; the later ones repeat it as a whole.
+    firsts = found.groupBy("whole", "more").agg(F.min(F.struct("id", "t", "first", "runs", "mores")).alias("origin"), F.count(F.lit(1)).alias("n"))
+    firsts = materialize(spark, firsts, new_work_dir(spark, "firsts"))
+    stretches = found.select("id", "t", "first", (F.col("first") + F.size("runs") + least - 2).alias("last"), "whole", "more")
+    origins = firsts.where("n > 1").select("whole", "more", F.struct("origin.id", "origin.t", "origin.first").alias("origin"))
+    spans = _later(stretches, origins, ["whole", "more"], least)
+    runs = firsts.select("origin.id", "origin.t", "origin.first", F.posexplode(F.arrays_zip("origin.runs", "origin.mores")).alias("k", "run"))
+    runs = runs.select("id", "t", (F.col("first") + F.col("k")).alias("first"), (F.col("first") + F.col("k") + least - 1).alias("last"), "run.runs", "run.mores")
+    often = runs.groupBy("runs", "mores").agg(F.min(F.struct("id", "t", "first")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    spans = spans.union(_later(runs, materialize(spark, often, new_work_dir(spark, "origins")), ["runs", "mores"], least))
+    return spans.groupBy("id", "t").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("runs")).union(copies.distinct())
+
+
+def _later(found: DataFrame, origins: DataFrame, key: list[str], least: int) -> DataFrame:
+    """First and last word of what repeats its origin."""
+    later = found.join(origins.hint("merge"), key)
     same = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("t") == F.col("origin.t"))
     # A run may overlap its own first place, as when one word fills a text; the first place stays whole.
     start = F.when(same, F.greatest("first", F.col("origin.first") + least)).otherwise(F.col("first"))
-    later = grown.join(origin.hint("merge"), ["run", "more"]).where(~same | (F.col("first") > F.col("origin.first")))
-    spans = later.select("id", "t", start.alias("first"), (F.col("first") + least - 1).alias("last"))
-    return spans.groupBy("id", "t").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("runs")).union(copies.distinct())
+    return later.where(~same | (F.col("first") > F.col("origin.first"))).select("id", "t", start.alias("first"), "last")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_WORDS) -> DataFrame:
@@ -185,9 +218,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stays null.
     """
     spark = docs.sparkSession
-    runs = repeated_runs(docs, id_col, text_col, least).select(F.col("id").alias("_id"), F.col("t").alias("_t"), F.col("runs").alias("_runs"))
-    runs = materialize(spark, runs, new_work_dir(spark, "repeats"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_t"))
-    cleaned = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(_without(F.col(text_col), F.col("_runs")))
+    runs = materialize(spark, repeated_runs(docs, id_col, text_col, least), new_work_dir(spark, "repeats"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("own"), F.xxhash64(text_col).alias("hash"))
     # The runs grow with the corpus, so they are never broadcast.
-    return docs.join(runs.hint("merge"), same, "left").select(*[cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    joined = packed.join(runs.hint("merge"), F.col("own").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("t")), "left")
+    text, repeated = F.col("doc").getField(text_col), F.col("runs").isNotNull()
+    # Only texts that change are sent to Python.
+    cleaned = F.when(repeated, _without(F.when(repeated, text), F.col("runs"))).otherwise(text)
+    return joined.select(*[(cleaned if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns])

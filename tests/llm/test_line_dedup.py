@@ -61,3 +61,11 @@ def test_odd_rows(spark):
     assert got[4].text == "a b c\na b"  # the first run of five words stays whole
     assert got[6].text == got[7].text == rows[6][1]
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["_id", "_t", "_runs", "id", "t", "runs", "doc", "own", "hash", "a.b"]
+    rows = [(i, "one two three four five", *(f"{n}{i}" for n in names)) for i in range(3)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    got = sorted(tuple(r) for r in drop_repeated_lines(df, least=5).collect())
+    assert got == [rows[0], *((r[0], "", *r[2:]) for r in rows[1:])]
