@@ -61,26 +61,22 @@ def _windows(least: int) -> tuple[int, int, int]:
     return size, window, lines - window + 1
 
 
-def _smallest(lines: np.ndarray, window: int) -> np.ndarray:
-    """The smallest hash of each window of lines."""
+def _sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """The smallest or largest value of each window."""
     reach = 1
-    while reach < window and len(lines):
+    while reach < window and len(values):
         step = min(reach, window - reach)
-        lines, reach = np.minimum(lines[:-step], lines[step:]), reach + step
-    return lines
+        values, reach = pick(values[:-step], values[step:]), reach + step
+    return values
 
 
 def _marks(lines: np.ndarray, window: int) -> np.ndarray:
-    """The smallest hash of each run of windows that share it: once, or twice if it stands at several places there."""
-    smallest = _smallest(lines, window)
+    """The hash of each line that is the smallest of some window; of neighbours with the same hash, two."""
+    smallest = _sliding(np.minimum, lines, window)
     if not len(smallest):
         return smallest
-    first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    reach = np.diff(first, append=len(smallest)) + window - 1
-    start = np.cumsum(reach) - reach
-    at = np.arange(reach.sum()) + np.repeat(first - start, reach)
-    places = np.add.reduceat(lines[at] == np.repeat(smallest[first], reach), start, dtype=np.int64)
-    return np.repeat(smallest[first], np.minimum(places, 2))
+    marks = lines[lines == _sliding(np.maximum, np.pad(smallest, window - 1), window)]
+    return marks[np.concatenate([[True] * 2, (marks[2:] != marks[1:-1]) | (marks[1:-1] != marks[:-2])])[: len(marks)]]
 
 
 def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -111,12 +107,12 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
         for row, (text, repeated) in enumerate(zip(batch.column("text"), batch.column("repeated"))):
             words = word_hashes(text.as_py())
             lines = _runs(words, size)
-            smallest = _smallest(lines, window)
+            smallest = _sliding(np.minimum, lines, window)
             once = np.concatenate([[0], np.cumsum(~np.isin(smallest, repeated.values.to_numpy().view(np.uint64)))])
             first = np.flatnonzero(once[many:] == once[:-many])
             if not len(first):
                 continue
-            line = _smallest(lines, least - size + 1)[first]
+            line = _sliding(np.minimum, lines, least - size + 1)[first]
             start = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (np.diff(first) > 1)]))
             texts.append(np.full(len(start), row))
             firsts.append(first[start])

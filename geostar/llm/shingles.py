@@ -7,6 +7,7 @@ Hashes have 64 bits and are the same in every process.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -38,16 +39,25 @@ def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
         start = end
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))
+
+
 def _hash_words(data: np.ndarray) -> np.ndarray:
-    inside = ~SPACES[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    lengths = edges[1::2] - edges[::2]
-    if not lengths.size:
+    """A polynomial of each word's bytes, as a difference of one running sum over all of them."""
+    inside = np.zeros(len(data) + 2, bool)
+    np.logical_not(SPACES[data], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, end = edges[::2], edges[1::2]
+    if not len(start):
         return np.empty(0, np.uint64)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    power = np.cumprod(np.full(lengths.max(), _STEP[0]))
-    return mix(np.add.reduceat(_BYTE[data[inside]] * power[place], first) + lengths.astype(np.uint64))
+    base, size = int(_STEP[0]), 1 << max(len(data), 1 << 16).bit_length()
+    table = _powers if size <= 2 * PIECE else _powers.__wrapped__
+    powers, inverse = table(base, size), table(pow(base, -1, 1 << 64), size)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers[1 : len(data) + 1], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
