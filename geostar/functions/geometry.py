@@ -52,7 +52,7 @@ def ring_edges(ring: Column) -> Column:
 
 def path_edges(path: Column) -> Column:
     """Open edges of one line part: (v0,v1), ..., (v[n-2], v[n-1])."""
-    n = F.size(path) - 1
+    n = F.greatest(F.size(path) - 1, F.lit(0))
     return F.zip_with(F.slice(path, 1, n), F.slice(path, 2, n), _edge)
 
 
@@ -441,14 +441,25 @@ def st_dwithin(a, a_kind: str, b, b_kind: str, d: float, strict: bool = False) -
 # --- shape containment -------------------------------------------------------
 
 
+#: Shares of a segment's length below this are rounding errors.
+_TINY = 1e-12
+
+
+def _along(e: Column, px: Column, py: Column) -> Column:
+    """Where the foot of a point lies on segment ``e``: 0 at its start, 1 at its end; NULL if it has no length."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    len2 = dx * dx + dy * dy
+    return ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / F.when(len2 > 0, len2)
+
+
+def _same_line(e: Column, f: Column) -> Column:
+    return (_cross(e, f["x1"], f["y1"]) == 0) & (_cross(e, f["x2"], f["y2"]) == 0)
+
+
 def _split_params(e: Column, container_edges: Column) -> Column:
     """Sorted distinct parameters t in [0, 1] where segment e meets the container boundary."""
     dx = e["x2"] - e["x1"]
     dy = e["y2"] - e["y1"]
-    len2 = dx * dx + dy * dy
-
-    def proj(px, py):
-        return F.when(len2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / F.when(len2 > 0, len2))
 
     def hits(f):
         fx = f["x2"] - f["x1"]
@@ -457,33 +468,52 @@ def _split_params(e: Column, container_edges: Column) -> Column:
         safe = F.when(den != 0, den)
         t = ((f["x1"] - e["x1"]) * fy - (f["y1"] - e["y1"]) * fx) / safe
         u = ((f["x1"] - e["x1"]) * dy - (f["y1"] - e["y1"]) * dx) / safe
-        crossing = F.when(
-            (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1), F.array(t)
-        ).otherwise(F.array().cast("array<double>"))
         # Collinear overlaps split at the other segment's endpoints.
-        ends = F.array(proj(f["x1"], f["y1"]), proj(f["x2"], f["y2"]))
-        touching = F.filter(
-            ends,
-            lambda s: s.isNotNull() & (s >= 0) & (s <= 1),
-        )
-        collinear = (den == 0) & (_cross(e, f["x1"], f["y1"]) == 0) & (_cross(e, f["x2"], f["y2"]) == 0)
-        return F.when(collinear, touching).otherwise(crossing)
+        ends = F.array(_along(e, f["x1"], f["y1"]), _along(e, f["x2"], f["y2"]))
+        met = F.when(_same_line(e, f), ends).when(u.between(-_TINY, 1 + _TINY), F.array(t))
+        return F.filter(F.coalesce(met, F.array().cast("array<double>")), lambda s: (s > 0) & (s < 1))
 
     ts = F.flatten(F.transform(container_edges, hits))
     return F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), ts)))
 
 
-def _piece_midpoints(e: Column, container_edges: Column) -> Column:
+def _pieces(e: Column, container_edges: Column) -> Column:
+    """Segment e cut where it meets the container boundary: each piece's midpoint, its share of e, and whether it runs along the boundary.
+
+    A midpoint on a slanted boundary may be rounded off it, so that is told from
+    the segments and not from the point.
+    """
     ts = _split_params(e, container_edges)
     n = F.size(ts) - 1
-    return F.zip_with(
-        F.slice(ts, 1, n),
-        F.slice(ts, 2, n),
-        lambda t0, t1: F.struct(
-            (e["x1"] + (t0 + t1) / 2 * (e["x2"] - e["x1"])).alias("x"),
-            (e["y1"] + (t0 + t1) / 2 * (e["y2"] - e["y1"])).alias("y"),
-        ),
-    )
+
+    def piece(t0, t1):
+        t = (t0 + t1) / 2
+
+        def beside(f):
+            a, b = _along(e, f["x1"], f["y1"]), _along(e, f["x2"], f["y2"])
+            return _same_line(e, f) & (F.least(a, b) <= t) & (t <= F.greatest(a, b))
+
+        return F.struct(
+            (e["x1"] + t * (e["x2"] - e["x1"])).alias("x"),
+            (e["y1"] + t * (e["y2"] - e["y1"])).alias("y"),
+            (t1 - t0).alias("share"),
+            F.coalesce(F.exists(container_edges, beside), F.lit(False)).alias("border"),
+        )
+
+    return F.filter(F.zip_with(F.slice(ts, 1, n), F.slice(ts, 2, n), piece), lambda p: p["share"] > _TINY)
+
+
+def length_inside(container: Shape, lines: Shape) -> Column:
+    """The length of those stretches of a line shape that lie in a polygon's interior, cut at its boundary."""
+
+    def inner(e):
+        shares = F.transform(
+            _pieces(e, container.edges),
+            lambda p: F.when(~p["border"] & interior_contains(container.edges, p["x"], p["y"]), p["share"]).otherwise(0.0),
+        )
+        return _seg_len(e) * _sum_over(shares, lambda share: share)
+
+    return _sum_over(lines.edges, inner)
 
 
 def _inner_point(poly_edges: Column) -> Column:
@@ -504,8 +534,9 @@ def contains_shape(container_edges: Column, shape_edges: Column, shape_is_polygo
     every piece's midpoint must be covered.  For polygon shapes, a hole of the
     container that lies inside the shape also breaks containment.
     """
-    mids = F.flatten(F.transform(shape_edges, lambda e: _piece_midpoints(e, container_edges)))
-    locs = F.transform(mids, lambda p: point_location(container_edges, p["x"], p["y"]))
+    pieces = F.flatten(F.transform(shape_edges, lambda e: _pieces(e, container_edges)))
+    on_border = F.struct(F.lit(False).alias("odd"), F.lit(True).alias("on"))
+    locs = F.transform(pieces, lambda p: F.when(p["border"], on_border).otherwise(point_location(container_edges, p["x"], p["y"])))
     init = F.struct(F.lit(True).alias("cov"), F.lit(False).alias("inner"), F.lit(0).alias("n"))
 
     def step(acc, loc):
@@ -528,8 +559,8 @@ def contains_shape(container_edges: Column, shape_edges: Column, shape_is_polygo
 
     result = F.aggregate(locs, init, step, finish)
     if shape_is_polygon and container_hole_edges is not None:
-        hole_mids = F.flatten(F.transform(container_hole_edges, lambda e: _piece_midpoints(e, shape_edges)))
-        result = result & ~F.exists(hole_mids, lambda p: interior_contains(shape_edges, p["x"], p["y"]))
+        holes = F.flatten(F.transform(container_hole_edges, lambda e: _pieces(e, shape_edges)))
+        result = result & ~F.exists(holes, lambda p: ~p["border"] & interior_contains(shape_edges, p["x"], p["y"]))
     return result
 
 

@@ -278,6 +278,10 @@ def roads_in_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.roads_in_towns(_t(spark, data_dir, "towns"), _t(spark, data_dir, "roads"))
 
 
+def town_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.town_profile(*(_t(spark, data_dir, t) for t in ("towns", "roads", "pubs", "hospitals", "voting_areas")))
+
+
 def street_length_in_town(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.street_length_in_town(_t(spark, data_dir, "roads"), _t(spark, data_dir, "towns"))
 

@@ -476,9 +476,11 @@ def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str,
 def spatial_pairs(left: DataFrame, left_geom: str, left_kind: str,
                   right: DataFrame, right_geom: str, right_kind: str,
                   predicate, cell: float, grow: float = 0.0,
-                  small_side: str | None = None) -> DataFrame:
+                  small_side: str | None = None, measure=None) -> DataFrame:
     """All (left row, right row) pairs whose boxes meet (left grown by ``grow``)
-    and that satisfy ``predicate(left_shape, right_shape)``.
+    and that satisfy ``predicate(left_shape, right_shape)``, if one is given.
+
+    ``measure(left_shape, right_shape)`` may add columns to each pair.
 
     Each side's edges and vertices are computed once per row, before the join,
     and handed to the predicate as :class:`geostar.functions.geometry.Shape`
@@ -510,5 +512,7 @@ def spatial_pairs(left: DataFrame, left_geom: str, left_kind: str,
         & (F.floor(ref_x / F.lit(cell)) == F.col("_cx"))
         & (F.floor(ref_y / F.lit(cell)) == F.col("_cy"))
     )
-    joined = joined.where(predicate(lshape, rshape))
-    return joined.select(*lcols, *["r_" + c for c in right.columns])
+    if predicate:
+        joined = joined.where(predicate(lshape, rshape))
+    more = measure(lshape, rshape) if measure else []
+    return joined.select(*lcols, *["r_" + c for c in right.columns], *more)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostar.functions import geometry as G
+from geostar.functions.overlay import overlap_area
 from geostar.functions.time import ratio
 from geostar.operators.spatial_join import spatial_pairs
 
@@ -157,6 +158,27 @@ def vote_share_in_town(towns: DataFrame, areas: DataFrame, name: str = "CEDAR FA
     return g.select("name", ratio("_ndp", "_tot").alias("ndp"), ratio("_lib", "_tot").alias("liberal"))
 
 
+def town_profile(towns: DataFrame, roads: DataFrame, pubs: DataFrame, hospitals: DataFrame, areas: DataFrame) -> DataFrame:
+    """What each town holds: hectares, kilometres of road, pubs, hospitals, and votes.
+
+    A road counts as far as it runs inside the town, not along its border.  A
+    voting area gives each town the share of its votes that equals the share
+    of its own area inside that town.  Missing shapes and counts add nothing.
+    """
+    base = towns.select("gid", "geom")
+    votes = ["vtotal", "ndp", "liberal", "green", "unity"]
+    pair = lambda shapes, kind, measure: spatial_pairs(base, "geom", "polygons", shapes, "geom", kind, None, TOWN_CELL, small_side="left", measure=measure)
+    km = pair(roads.select("geom"), "lines", lambda t, r: [(G.length_inside(t, r) / 1000).alias("km")]).groupBy("gid").agg(F.sum("km").alias("road_km"))
+    sized = areas.select(*votes, "geom", G.st_area("geom").alias("size")).where("size > 0")
+    shares = pair(sized, "polygons", lambda t, a: [(overlap_area(t, a) / F.col("r_size")).alias("share")])
+    shares = shares.groupBy("gid").agg(*[F.sum(F.col("share") * F.col("r_" + v)).alias(v) for v in votes])
+    inside = lambda sites, name: contains_pairs(base, sites.select("geom"), "geom", "point").groupBy("gid").agg(F.count(F.lit(1)).alias(name))
+    out = towns.select("gid", "name", (F.coalesce(G.st_area("geom"), F.lit(0.0)) / 10_000).alias("hectares"))
+    for part in (km, inside(pubs, "pubs"), inside(hospitals, "hospitals"), shares):
+        out = out.join(part, "gid", "left")
+    return out.select("gid", "name", "hectares", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("road_km", "pubs", "hospitals", *votes)])
+
+
 def areas_near_roads(areas: DataFrame, roads: DataFrame, d: float = 50.0) -> DataFrame:
     p = within_pairs(roads.select("gid", "geom"), "geom", "lines", areas.select("id", "geom"), "geom", "polygons", d)
     return p.select(F.col("r_id").alias("area_id"), F.col("gid").alias("road_gid"))
