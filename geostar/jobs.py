@@ -195,6 +195,14 @@ def nearest_stand_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.nearest_stand_join(_t(spark, data_dir, "taxi_services"), _t(spark, data_dir, "taxi_stands"))
 
 
+def nearest_stand_sphere(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.nearest_stand_sphere(_t(spark, data_dir, "taxi_services"), _t(spark, data_dir, "taxi_stands"))
+
+
+def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.longest_trips(_t(spark, data_dir, "taxi_services"))
+
+
 def snap_to_stand(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.snap_to_stand(_t(spark, data_dir, "taxi_services"), _t(spark, data_dir, "taxi_stands"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,17 @@ def top_k(df: DataFrame, keys: list[tuple[str | Column, bool]], k: int) -> DataF
     return sort_rows(df, keys).limit(k)
 
 
+def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in that order, numbered from 1 in column ``rank``.
+
+    Spark cuts each partition to ``k`` rows a group before it shuffles, so a group
+    with most of all rows sends few of them.  ``order`` should tell all rows
+    apart, or equal ones come in any order.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(rank, place).where(F.col(rank) <= k)
+
+
 def semi_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``left`` whose key appears in ``right`` (SQL ``IN``), each kept once."""
     return left.join(right.select(*on), on, "left_semi")

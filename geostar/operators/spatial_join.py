@@ -22,6 +22,7 @@ Two physical shapes are chosen at run time:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -333,10 +334,15 @@ class PlanarSites:
     smallest greatest distance of any site to it.  Points outside the grid are
     read from the outermost ring of cells, whose boxes reach to infinity
     outwards, so those cells keep every site and stay exact.
+
+    With ``sphere``, points are degrees of longitude and latitude and distances
+    great circles.  A cell's points lie within a radius of its centre, so a site's
+    distances to them differ from that to the centre by no more.
     """
 
-    def __init__(self, sites: DataFrame, site_point: str, id_col: str, cell: float | None = None):
-        self.sites = _site_payload(sites, site_point, id_col)
+    def __init__(self, sites: DataFrame, site_point: str, id_col: str, cell: float | None = None, sphere: bool = False):
+        self.sphere = sphere
+        self.sites = _site_payload(sites, site_point, id_col).where(_is_place(F.col("_spt")))
         self.cell = cell or 0.01
         self.table = None
         # One bounded job gives both the size check and the extent.
@@ -374,60 +380,72 @@ class PlanarSites:
             dy = F.greatest(y0 - p["y"], F.lit(0.0), p["y"] - y1)
             return dx * dx + dy * dy
 
+        if self.sphere:
+            centre = G.point((F.col("_cx") + 0.5) * F.lit(c), (F.col("_cy") + 0.5) * F.lit(c))
+            outer = F.col("_cx").isin(*self.gx) | F.col("_cy").isin(*self.gy)
+            radius = F.when(outer, inf).otherwise(G.EARTH_RADIUS_M * math.radians(c) * 1.001 + 0.001)
+            far2 = lambda p: G.st_distance_sphere(centre, p) + radius
+            near2 = lambda p: G.st_distance_sphere(centre, p) - radius
+
         # The bound is a lambda's argument, so it is computed once per cell and not once per site.
         bound = F.array(F.array_min(F.transform("_all", lambda e: far2(e["_spt"]))))
         within = F.transform(bound, lambda b: F.filter("_all", lambda e: near2(e["_spt"]) <= b))
         self.table = grid.repartition("_cx", "_cy").select("_cx", "_cy", F.element_at(within, 1).alias("_cands"))
 
-    def nearest(self, points: DataFrame, point_col: str, out: str, key_cols: list[str] | None = None) -> DataFrame:
-        """Add column ``out``: id of the site at least Euclidean distance (ties: lowest id)."""
+    def nearest(self, points: DataFrame, point_col: str, out: str) -> DataFrame:
+        """Add column ``out``: id of the site at the least distance (ties: lowest id)."""
+        found = self.measured(points, point_col, out)
+        return found.withColumn(out, F.col(out)["id"])
+
+    def measured(self, points: DataFrame, point_col: str, out: str) -> DataFrame:
+        """Add struct ``out`` = (d, id): the nearest site and its distance, squared in the plane; NULL for no point."""
         pt = F.col(point_col)
-        if self.small:
-            if self.table is None:
-                return points.withColumn(out, F.lit(None).cast(self.sites.schema["_sid"].dataType))
-            cx, cy = point_cell(pt, self.cell)
-            keyed = points.withColumn("_pcx", F.least(F.greatest(cx, F.lit(self.gx[0])), F.lit(self.gx[1]))) \
-                .withColumn("_pcy", F.least(F.greatest(cy, F.lit(self.gy[0])), F.lit(self.gy[1])))
-            joined = keyed.join(
-                F.broadcast(self.table),
-                (F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy")),
-                "left",
-            ).drop("_pcx", "_pcy", "_cx", "_cy")
-            best = F.array_min(
-                F.transform(
-                    F.col("_cands"),
-                    lambda c: F.struct(
-                        (F.pow(c["_spt"]["x"] - pt["x"], 2) + F.pow(c["_spt"]["y"] - pt["y"], 2)).alias("d2"),
-                        c["_sid"].alias("id"),
-                    ),
-                )
-            )
-            return joined.withColumn(out, F.when(pt["x"].isNotNull() & pt["y"].isNotNull(), best["id"])).drop("_cands")
-        if not key_cols:
-            raise ValueError("key_cols are required when the site layer is too large to broadcast")
-        return _nearest_by_rings(points, point_col, self.sites, out, self.cell, key_cols)
+        kind = f"struct<d: double, id: {self.sites.schema['_sid'].dataType.simpleString()}>"
+        if not self.small:
+            return _nearest_by_rings(points, point_col, self.sites, out, self.cell, self.sphere)
+        if self.table is None:
+            return points.withColumn(out, F.lit(None).cast(kind))
+        cx, cy = (F.when(_is_place(pt), c) for c in point_cell(pt, self.cell))
+        keyed = points.withColumn("_pcx", F.least(F.greatest(cx, F.lit(self.gx[0])), F.lit(self.gx[1]))) \
+            .withColumn("_pcy", F.least(F.greatest(cy, F.lit(self.gy[0])), F.lit(self.gy[1])))
+        joined = keyed.join(
+            F.broadcast(self.table),
+            (F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy")),
+            "left",
+        ).drop("_pcx", "_pcy", "_cx", "_cy")
+        scored = F.transform(F.col("_cands"), lambda c: F.struct(_distance(pt, c["_spt"], self.sphere).alias("d"), c["_sid"].alias("id")))
+        return joined.withColumn(out, F.when(_is_place(pt), F.array_min(scored))).drop("_cands")
+
+
+def _is_place(pt: Column) -> Column:
+    """Whether a point has two finite coordinates."""
+    return F.coalesce((F.abs(pt["x"]) < float("inf")) & (F.abs(pt["y"]) < float("inf")), F.lit(False))
+
+
+def _distance(p: Column, q: Column, sphere: bool) -> Column:
+    return G.st_distance_sphere(p, q) if sphere else F.pow(q["x"] - p["x"], 2) + F.pow(q["y"] - p["y"], 2)
 
 
 def nearest_site_planar(points: DataFrame, point_col: str, sites: DataFrame, site_point: str,
-                        id_col: str, out: str, cell: float | None = None,
-                        key_cols: list[str] | None = None) -> DataFrame:
+                        id_col: str, out: str, cell: float | None = None) -> DataFrame:
     """Add column ``out``: id of the site at least Euclidean distance on raw (x, y).
 
     Ties go to the lowest id; NULL points get NULL.  A small site layer is
     broadcast whole and scanned per point.  A large one is searched on a
     hierarchy of grids (:func:`_nearest_by_rings`).
     """
-    return PlanarSites(sites, site_point, id_col, cell).nearest(points, point_col, out, key_cols)
+    return PlanarSites(sites, site_point, id_col, cell).nearest(points, point_col, out)
 
 
-def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str, cell: float,
-                      key_cols: list[str]) -> DataFrame:
-    """Exact nearest site over a hierarchy of grids.
+def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str, cell: float, sphere: bool) -> DataFrame:
+    """Exact nearest site over a hierarchy of grids, for site layers of any size.
 
-    At level k the cell size is ``cell * 2**k``; each unresolved point probes
-    its 3 x 3 block of cells.  Every site within one cell width of the point
-    lies in that block, so a best candidate at distance <= the cell width is
-    the true nearest.  Unresolved points move to the next, coarser level.
+    At level k the cell size is ``cell * 2**k``; each unresolved place probes its
+    own cell and all around it.  Every site within one cell width lies there, so a
+    best candidate at distance <= the cell width is the true nearest.  The rest
+    moves to the next, coarser level.  On the sphere the cells are cubes of
+    the space around it, so poles and date line need no care.  Equal points are
+    searched for once, so many failed fixes at one far-off place cost one search.
     Each level's remainder is written out to keep the lineage short.
     """
     from geostar.sources.tables import materialize, new_work_dir
@@ -435,39 +453,36 @@ def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str,
     spark = points.sparkSession
     pt = F.col(point_col)
     work = new_work_dir(spark, "nearest")
-    todo = points.where(pt["x"].isNotNull() & pt["y"].isNotNull()).select(*key_cols, point_col)
+
+    def place(p: Column) -> list[Column]:
+        if not sphere:
+            return [p["x"], p["y"]]
+        lon, lat = F.radians(p["x"]), F.radians(p["y"])
+        return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+    # Straight through the sphere of radius 1, or in the plane.
+    straight = 2 * F.sin(F.col("_b.d") / (2 * G.EARTH_RADIUS_M)) if sphere else F.sqrt("_b.d")
+    todo = points.where(_is_place(pt)).select(F.struct(pt["x"].alias("x"), pt["y"].alias("y")).alias("_p")).distinct()
+    todo = materialize(spark, todo, f"{work}/todo")
     found = []
-    size = cell
-    level = 0
-    offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    while True:
-        scx, scy = point_cell(F.col("_spt"), size)
-        site_cells = s.withColumn("_cx", scx).withColumn("_cy", scy)
-        pcx, pcy = point_cell(pt, size)
-        probe = todo.withColumn("_cx", F.explode(F.transform(offs, lambda o: pcx + o))).withColumn(
-            "_cy", F.explode(F.transform(offs, lambda o: pcy + o))
-        )
-        d2 = F.pow(F.col("_spt")["x"] - pt["x"], 2) + F.pow(F.col("_spt")["y"] - pt["y"], 2)
-        best = (
-            probe.join(site_cells, ["_cx", "_cy"], "inner")
-            .groupBy(*key_cols)
-            .agg(F.min(F.struct(d2.alias("d2"), F.col("_sid").alias("id"))).alias("_b"))
-        )
-        done = materialize(
-            spark,
-            best.where(F.sqrt(F.col("_b")["d2"]) <= F.lit(size)).select(*key_cols, F.col("_b")["id"].alias(out)),
-            f"{work}/done_{level}",
-        )
-        found.append(done)
-        todo = materialize(spark, todo.join(done.select(*key_cols), key_cols, "left_anti"), f"{work}/todo_{level}")
-        if todo.isEmpty():
-            break
+    size = math.radians(cell) if sphere else cell
+    cells = [f"_c{i}" for i in range(len(place(pt)))]
+    while not todo.isEmpty():
+        site_cells, probe = s, todo
+        for c, at_site, at_point in zip(cells, place(F.col("_spt")), place(F.col("_p"))):
+            site_cells = site_cells.withColumn(c, F.floor(at_site / size))
+            own = F.floor(at_point / size)
+            probe = probe.withColumn(c, F.explode(F.array(own - 1, own, own + 1)))
+        near = F.struct(_distance(F.col("_p"), F.col("_spt"), sphere).alias("d"), F.col("_sid").alias("id"))
+        best = probe.join(site_cells, cells).groupBy("_p").agg(F.min(near).alias("_b"))
+        found.append(materialize(spark, best.where(straight <= size * (1 - 1e-9)), f"{work}/done_{len(found)}"))
+        todo = materialize(spark, todo.join(found[-1], "_p", "left_anti"), f"{work}/todo_{len(found)}")
         size *= 2
-        level += 1
-    result = found[0]
-    for f in found[1:]:
-        result = result.unionByName(f)
-    return points.join(result, key_cols, "left")
+    kind = f"struct<d: double, id: {s.schema['_sid'].dataType.simpleString()}>"
+    if not found:
+        return points.withColumn(out, F.lit(None).cast(kind))
+    result = reduce(DataFrame.unionByName, found).select(F.col("_p.x").alias("_px"), F.col("_p.y").alias("_py"), F.col("_b").alias(out))
+    return points.join(result, (pt["x"] == F.col("_px")) & (pt["y"] == F.col("_py")), "left").drop("_px", "_py")
 
 
 # --- pairs of shapes ---------------------------------------------------------

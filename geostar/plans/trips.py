@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from geostar.functions import geometry as G
 from geostar.functions import time as TM
+from geostar.operators.relational import top_per_group
 from geostar.operators.spatial_join import (
     PlanarSites,
     PolygonLookup,
     SphereSites,
     polygons_containing,
 )
-from geostar.plans.cleaning import unique_trips
+from geostar.plans.cleaning import CLEAN_TRIPS_SQL, clean_trips, unique_trips
 from geostar.plans.warehouse import PARISH_CELL, STAND_CELL
 
 # Stands within this many metres (inclusive) count as "at" an endpoint.
@@ -146,7 +147,7 @@ def _with_stands(t: DataFrame, stands: DataFrame, how: str) -> DataFrame:
     planar = PlanarSites(stands, "location", "id") if how == "nearest" else None
     for end in ("initial", "final"):
         if planar is not None:
-            t = planar.nearest(t, f"{end}_point", f"{end}_stand_id", key_cols=["id"])
+            t = planar.nearest(t, f"{end}_point", f"{end}_stand_id")
         else:
             t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id", key_cols=["id"])
             t = t.withColumn(f"{end}_stand_id", F.col(f"_{end}")["id"]).drop(f"_{end}")
@@ -183,6 +184,36 @@ def nearest_stand_join(trips: DataFrame, stands: DataFrame) -> DataFrame:
     return t.select("id", F.col("initial_stand_id").cast("long"), F.col("final_stand_id").cast("long"))
 
 
+def nearest_stand_sphere(trips: DataFrame, stands: DataFrame) -> DataFrame:
+    """Nearest stand on the sphere, at any distance, of each endpoint, with that distance in metres."""
+    t = taxi_trips(trips, None, ["initial_point", "final_point"])
+    near = PlanarSites(stands, "location", "id", sphere=True)
+    for end in ("initial", "final"):
+        t = near.measured(t, f"{end}_point", f"_{end}")
+    return t.select("id", *[c for end in ("initial", "final") for c in (
+        F.col(f"_{end}.id").cast("long").alias(f"{end}_stand_id"), F.col(f"_{end}.d").alias(f"{end}_m"))])
+
+
+def longest_trips(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` longest cleaned trips of every taxi, with the distance between their ends."""
+    timed = clean_trips(trips).where("final_ts IS NOT NULL").withColumn("seconds", F.col("final_ts") - F.col("initial_ts"))
+    best = top_per_group(timed, ["taxi_id"], [F.desc("seconds"), F.asc("id")], k, "trip_rank")
+    return best.select(F.col("taxi_id").alias("n_licenca"), "trip_rank", "id", "seconds", G.st_distance_sphere("initial_point", "final_point").alias("metres"))
+
+
+LONGEST_TRIPS_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}), timed AS (
+  SELECT *, final_ts - initial_ts AS seconds,
+    pow(sin(radians(final_point.y - initial_point.y) / 2), 2) + cos(radians(initial_point.y)) * cos(radians(final_point.y))
+    * pow(sin(radians(final_point.x - initial_point.x) / 2), 2) AS a
+  FROM clean WHERE final_ts IS NOT NULL
+)
+SELECT taxi_id AS n_licenca, row_number() OVER (PARTITION BY taxi_id ORDER BY seconds DESC, id)::INTEGER AS trip_rank, id, seconds,
+  2 * 6371008.7714 * asin(sqrt(CASE WHEN a > 1 THEN 1 ELSE a END)) AS metres
+FROM timed QUALIFY trip_rank <= 10
+"""
+
+
 def _od_by_stands(trips: DataFrame, stands: DataFrame, taxi: int | None, how: str) -> DataFrame:
     t = taxi_trips(trips, taxi, ["initial_ts", "final_ts", "initial_point", "final_point"])
     t = _with_stands(t, stands, how)

@@ -406,8 +406,8 @@ def nearest_trips(cleaned: DataFrame, stands: DataFrame) -> DataFrame:
         & F.col("final_point").isNotNull() & F.col("final_point.x").isNotNull() & F.col("final_point.y").isNotNull()
     )
     sites = PlanarSites(stands, "location", "id")
-    t = sites.nearest(t, "initial_point", "initial_stand_id", key_cols=["id"])
-    t = sites.nearest(t, "final_point", "final_stand_id", key_cols=["id"])
+    t = sites.nearest(t, "initial_point", "initial_stand_id")
+    t = sites.nearest(t, "final_point", "final_stand_id")
     return t.select("id", "taxi_id", "initial_ts", "final_ts",
                     F.col("initial_stand_id").cast("long"), F.col("final_stand_id").cast("long"))
 

@@ -59,7 +59,7 @@ def test_nearest_of_several_hundred_sites(spark):
     points = spark.range(200).select(
         F.col("id").alias("p_id"), F.struct((F.col("id") * 13 % 89 + 0.3).alias("x"), (F.col("id") * 29 % 400 - 150.2).alias("y")).alias("p")
     )
-    got = {r.p_id: r.near for r in PlanarSites(sites, "s", "id").nearest(points, "p", "near", ["p_id"]).collect()}
+    got = {r.p_id: r.near for r in PlanarSites(sites, "s", "id").nearest(points, "p", "near").collect()}
     at = [(r.id, r.s.x, r.s.y) for r in sites.collect()]
     for r in points.collect():
         assert got[r.p_id] == min(at, key=lambda s: ((s[1] - r.p.x) ** 2 + (s[2] - r.p.y) ** 2, s[0]))[0]

@@ -19,6 +19,7 @@ CASES = {
     "dim_stand": W.DIM_STAND_SQL,
     "trip_distance_sphere": TR.TRIP_DISTANCE_SPHERE_SQL,
     "trip_time_parts": TR.TRIP_TIME_PARTS_SQL,
+    "longest_trips": TR.LONGEST_TRIPS_SQL,
     "repeated_trips": TR.REPEATED_TRIPS_SQL,
     "trips_in_slot": TR.TRIPS_IN_SLOT_SQL,
     "od_by_point": TR.OD_BY_POINT_SQL,
@@ -64,7 +65,7 @@ def test_job_matches_reference_sql(spark, sf01, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["trip_duration_stats", "mode_start_hour", "votes_by_region", "top_actor_per_film",
-                                  "film_length_summary", "clean_trips", "nearest_stand_join", "taxi_shifts"])
+                                  "film_length_summary", "clean_trips", "nearest_stand_join", "taxi_shifts", "longest_trips"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(J, name)(spark, odd), odd, CASES[name], digits=4)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +59,7 @@ def test_stand_lookups_same_on_both_paths(spark, sf001, monkeypatch):
     small = [_rows(TR.snap_to_stand(trips, stands)), _rows(TR.any_stand_within(trips, stands)),
              _rows(TR.nearest_stand_join(trips, stands))]
     monkeypatch.setattr(SJ, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(SJ, "PLANAR_MAX_SITES", 0)
     large = [_rows(TR.snap_to_stand(trips, stands)), _rows(TR.any_stand_within(trips, stands)),
              _rows(TR.nearest_stand_join(trips, stands))]
     assert small == large
@@ -150,3 +154,41 @@ def test_pruned_nearest_equals_brute_force(spark, sites, pts):
     for i, (x, y) in enumerate(pts):
         best = min(((sx - x) ** 2 + (sy - y) ** 2, j + 1) for j, (sx, sy) in enumerate(sites))
         assert got[i] == best[1], (x, y, got[i], best)
+
+
+@pytest.mark.parametrize("most", [1000, 0])
+@pytest.mark.parametrize("spread", [0.2, 180.0])
+def test_nearest_on_the_sphere_equals_brute_force(spark, monkeypatch, most, spread):
+    """Over a town at the date line and over the whole globe, poles included."""
+    monkeypatch.setattr(SJ, "PLANAR_MAX_SITES", most)
+    rng = random.Random(int(spread))
+    wrap = lambda x: (x + 180) % 360 - 180
+    place = lambda: (wrap(180 + rng.uniform(-spread, spread)), rng.uniform(-spread / 2, spread / 2))
+    sites = [(i, place()) for i in range(40)] + [(99, (0.0, 90.0)), (98, None), (97, (float("nan"), 0.0))]
+    sites += [(100 + i, p) for i, p in sites[:5]]
+    points = [(i, place()) for i in range(200)] + [(200, (12.0, 90.0)), (201, (0.0, -90.0)), (202, None), (203, (float("nan"), 1.0)), (204, (1.0, None))] + [(300 + i, (0.0, 0.0)) for i in range(9)]
+    schema = "id bigint, p struct<x: double, y: double>"
+    df, layer = spark.createDataFrame(points, schema), spark.createDataFrame(sites, schema)
+    got = {r.id: r.near for r in SJ.PlanarSites(layer, "p", "id", sphere=True).measured(df, "p", "near").collect()}
+
+    def metres(a, b):
+        (x, y), (u, v) = (map(math.radians, p) for p in (a, b))
+        return 2 * G.EARTH_RADIUS_M * math.asin(min(1, math.sqrt(math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2)))
+
+    real = [(i, p) for i, p in sites if p and p[0] == p[0]]
+    assert len(got) == len(points)
+    for i, p in points:
+        if p is None or None in p or p[0] != p[0]:
+            assert got[i] is None
+        else:
+            d, site = min((metres(p, q), k) for k, q in real)
+            assert abs(got[i].d - d) < 1e-3 and (got[i].id == site or i in (200, 201))
+    assert SJ.PlanarSites(layer.limit(0), "p", "id", sphere=True).measured(df, "p", "near").where("near IS NOT NULL").count() == 0
+
+
+def test_nearest_sphere_job_agrees_with_snapping(spark, sf001):
+    trips, stands = (scan_table(spark, sf001, t) for t in ("taxi_services", "taxi_stands"))
+    far = {r.id: r for r in TR.nearest_stand_sphere(trips, stands).collect()}
+    near = TR.snap_to_stand(trips, stands).where("initial_m IS NOT NULL OR final_m IS NOT NULL").collect()
+    assert near and all((r.initial_m is None or far[r.id][1:3] == r[1:3]) and (r.final_m is None or far[r.id][3:] == r[3:]) for r in near)
+    assert all((r.initial_m is None) == (r.initial_stand_id is None) for r in far.values())
