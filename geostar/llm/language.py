@@ -7,7 +7,6 @@ machines trained on nothing but their family.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 from typing import NamedTuple
 
@@ -26,7 +25,6 @@ FAMILIES = {
 UNKNOWN = "und"
 SIZE = 2048
 PIECE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[*range(65), *range(91, 97), *range(123, 128)]] = 32  # all ASCII but letters counts as a gap
@@ -38,7 +36,7 @@ def trigrams(text: str | None) -> np.ndarray:
     A gap stands before and after the text, so a single letter has a trigram too.
     """
     count = np.zeros(SIZE)
-    if text and _LETTER.search(text):
+    if text and any(map(str.isalpha, text)):
         data = b" " + text.encode("utf-8", "surrogatepass") + b" "
         for i in range(0, len(data), PIECE):
             b = _FOLD[np.frombuffer(data[i : i + PIECE + 2], np.uint8)]
@@ -126,7 +124,7 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", k
 
 def has_letter(text: Column) -> Column:
     """Whether a text has a letter and so can be in a language; a null text has none."""
-    return F.pandas_udf(lambda t: t.map(lambda x: bool(x and _LETTER.search(x))).astype(bool), BooleanType())(text)
+    return F.pandas_udf(lambda t: t.map(lambda x: any(map(str.isalpha, x or ""))).astype(bool), BooleanType())(text)
 
 
 def predict(text: Column, model: LanguageModel) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from geostar.llm.rows import pack, unpack
 from geostar.llm.shingles import mix, word_hashes
 from geostar.llm.text import WORD
 from geostar.sources.tables import materialize, new_work_dir
@@ -215,10 +216,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     runs = materialize(spark, repeated_runs(docs, id_col, text_col, least), new_work_dir(spark, "repeats"))
-    packed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("own"), F.xxhash64(text_col).alias("hash"))
+    packed = pack(docs, own=F.col(id_col), hash=F.xxhash64(text_col))
     # The runs grow with the corpus, so they are never broadcast.
     joined = packed.join(runs.hint("merge"), F.col("own").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("t")), "left")
     text, repeated = F.col("doc").getField(text_col), F.col("runs").isNotNull()
     # Only texts that change are sent to Python.
     cleaned = F.when(repeated, _without(F.when(repeated, text), F.col("runs"))).otherwise(text)
-    return joined.select(*[(cleaned if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns])
+    return unpack(joined, docs.columns, **{text_col: cleaned})

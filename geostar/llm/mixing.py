@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geostar.llm.rows import pack, unpack
 from geostar.operators.keys import surrogate_keys
 from geostar.sources.tables import materialize, new_work_dir
 
@@ -80,10 +81,6 @@ def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, more_keys: S
 
 def take_copies(docs: DataFrame, copies: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``copies`` says for its ``key``, which must be unique in both."""
-    often = copies.select(F.col(key).alias("_id"), F.col("copies").alias("_copies")).where("_copies > 0")
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    return (
-        docs.join(often.hint("merge"), docs[key].eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*names)
-    )
+    often = copies.select(F.col(key).alias("id"), "copies").where("copies > 0")
+    taken = pack(docs, key=F.col(key)).join(often.hint("merge"), F.col("key").eqNullSafe(F.col("id")))
+    return unpack(taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)

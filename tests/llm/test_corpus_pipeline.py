@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -36,3 +38,26 @@ def test_documents_stay_where_no_language_is_known(spark):
     rows = [(1, "The house by the water", None, "x"), (2, "é", None, "x"), (3, "12 + 3", None, "x"), (4, "", None, "x"), (5, None, None, "x")]
     docs = _docs(spark, rows)
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(1, None), (2, None)}
+
+
+def test_letters_decide_what_is_text(spark):
+    rows = [(1, "½", "en", "x"), (2, "②", "en", "x"), (3, "Ⅷ 7", "en", "x"), (4, "the house", "en", "x"), (5, "ª", None, "x")]
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, _docs(spark, rows), "").collect()} == {4, 5}
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    """Four stages in a row on a table whose own columns are named like those that jobs tend to add."""
+    names = ["_id", "_row", "_found", "_copy", "_copies", "_runs", "_text", "_doc", "id", "row", "found", "copies", "doc", "key", "hash", "size", "order", "rank", "component_id"]
+    rows = [(i, f"text number {i} says {i * i} things", "en", "x") for i in range(8)]
+    docs = _docs(spark, rows).select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        got = docs.collect()
+        assert {r.doc_id for r in got} == set(range(8)), name
+        assert all(r[n] == f"{n}{r.doc_id}" for r in got for n in names), name
+
+
+def test_encoding_keeps_every_row(spark):
+    rows = [(1, "The house", "en", "x"), (1, "The house", "en", "x"), (None, None, None, None), (2, "", "en", "x")]
+    got = corpus_pipeline.encode_text(spark, _docs(spark, rows), "").collect()
+    assert len(got) == 4 and all(bool(r.ids) == (r.doc_id == 1) for r in got)
