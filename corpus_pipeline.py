@@ -16,6 +16,7 @@ from geostar.llm import language, pieces
 from geostar.llm.line_dedup import drop_repeated_lines
 from geostar.llm.mixing import mix_copies, source_targets, take_copies
 from geostar.llm.near_dedup import near_groups
+from geostar.llm.rows import pack, unpack
 from geostar.llm.text import word_count
 from geostar.sources.tables import materialize, new_work_dir, scan_table
 
@@ -29,9 +30,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language.train(docs)
     if not model.family.names:
         return docs.where(language.has_letter(F.col("text")))
-    found = docs.withColumn("_found", language.predict(F.col("text"), model)["lang"])
-    known = found.where(F.col("_found") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    known = pack(docs, found=language.predict(F.col("text"), model)["lang"]).where(F.col("found") != language.UNKNOWN)
+    return unpack(known, docs.columns, lang=F.coalesce("doc.lang", "found"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows equal in id and text are one document and leave one row.  Rows that
     share only their id, or have none, are documents of their own.
     """
-    single = docs.groupBy("doc_id", F.xxhash64("text").alias("_text")).agg(F.min(F.struct(*docs.columns)).alias("_doc"))
-    single = single.select("_doc.*").withColumn("_row", F.monotonically_increasing_id())
+    single = docs.groupBy("doc_id", F.xxhash64("text").alias("hash")).agg(F.min(F.struct("*")).alias("doc"))
+    single = single.select("doc", F.monotonically_increasing_id().alias("row"))
     single = materialize(spark, single, new_work_dir(spark, "single"))
-    groups = near_groups(single, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    ids = single.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_order"))
-    kept = groups.join(ids.hint("merge"), "_row").groupBy("component_id").agg(F.min("_order")["_row"].alias("_row"))
-    return single.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    groups = near_groups(single.select("row", "doc.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    ids = single.select("row", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("order"))
+    kept = groups.join(ids.hint("merge"), "row").groupBy("component_id").agg(F.min("order")["row"].alias("row"))
+    return unpack(single.join(kept.hint("merge"), "row", "left_semi"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,16 +63,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     in full, so no document is lost.  Each row counts as a document, whatever
     its id.
     """
-    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), new_work_dir(spark, "rows"))
-    sizes = rows.select("doc_id", F.xxhash64("text").alias("_text"), "_row", "source", word_count(F.col("text")).alias("size"))
+    rows = materialize(spark, pack(docs, row=F.monotonically_increasing_id()), new_work_dir(spark, "rows"))
+    text = F.col("doc.text")
+    sizes = rows.select("doc.doc_id", F.xxhash64(text).alias("hash"), "row", "doc.source", word_count(text).alias("size"))
     sizes = materialize(spark, sizes, new_work_dir(spark, "sizes"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     largest = sources.agg(F.max("source_size")).first()[0] or 0
     weighed = sources.withColumn("weight", F.pow(F.col("source_size"), 0.7))
     total = weighed.agg(F.sum(F.least(2 * F.col("source_size"), F.col("weight") * largest**0.3))).first()[0] or 0
     targets = source_targets(weighed, total).withColumn("target", F.greatest("target", "source_size"))
-    copies = mix_copies(sizes, targets, more_keys=["_text", "_row"])
-    return take_copies(rows, copies, "_row").select(*docs.columns)
+    copies = mix_copies(sizes, targets, more_keys=["hash", "row"])
+    return unpack(take_copies(rows, copies, "row"), docs.columns)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
