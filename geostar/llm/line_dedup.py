@@ -11,7 +11,6 @@ words are joined one by one, so it reaches as far as the texts agree, both ways.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -23,15 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from geostar.llm.rows import pack, unpack
-from geostar.llm.shingles import mix, word_hashes
-from geostar.llm.text import WORD
+from geostar.llm.shingles import SPACES, mix, word_hashes
 from geostar.sources.tables import materialize, new_work_dir
 
 MIN_WORDS = 50
 #: Words in a line, or all of a run where that is shorter.
 LINE = 16
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_WORD = re.compile(WORD)
 
 
 @lru_cache(maxsize=8)
@@ -134,19 +131,22 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
 
 def _cut(text: str, runs: np.ndarray) -> str:
     """``text`` without some runs of words; of the white space around each, the side with more line feeds stays."""
-    at = [m.span() for m in _WORD.finditer(text)]
-    keep = np.ones(len(at), bool)
+    data = text.encode("utf-8", "surrogatepass")
+    inside = np.zeros(len(data) + 2, bool)
+    np.logical_not(SPACES[np.frombuffer(data, np.uint8)], out=inside[1:-1])
+    start, end = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    keep = np.ones(len(start), bool)
     for first, last in np.reshape(runs, (-1, 2)):
         keep[first : last + 1] = False
     edges = np.flatnonzero(np.diff(keep, prepend=False, append=False)).tolist()
-    out, before = [], ""
-    for first, end in zip(edges[::2], edges[1::2]):
-        after = text[at[first - 1][1] if first else 0 : at[first][0]]
+    out, before = [], b""
+    for first, stop in zip(edges[::2], edges[1::2]):
+        after = data[end[first - 1] if first else 0 : start[first]]
         if out or not first:
-            out.append(max(before, after, key=lambda gap: gap.count("\n")) if out else after)
-        out.append(text[at[first][0] : at[end - 1][1]])
-        before = text[at[end - 1][1] : at[end][0] if end < len(at) else len(text)]
-    return "".join([*out, before] if len(at) and keep[-1] else out)
+            out.append(max(before, after, key=lambda gap: gap.count(b"\n")) if out else after)
+        out.append(data[start[first] : end[stop - 1]])
+        before = data[end[stop - 1] : start[stop] if stop < len(start) else len(data)]
+    return b"".join([*out, before] if len(keep) and keep[-1] else out).decode("utf-8", "surrogatepass")
 
 
 @F.pandas_udf(StringType())
