@@ -115,7 +115,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     the phrase without words has the number of all words.  A-Z count as a-z.
     A null text is empty; a null language is ``und``.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A bucket is merged in memory, so each is half of what a task reads at a time.
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     stripes = rows.mapInArrow(partial(_stripes, longest=longest, buckets=buckets), "bucket bigint, stripes binary")
     return stripes.groupBy("bucket").applyInArrow(lambda rows: _merged(rows, longest, least), "lang string, phrase string, words int, n bigint")
