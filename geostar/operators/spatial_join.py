@@ -106,107 +106,116 @@ def _pair_candidates(points: DataFrame, pt: Column, layer_cells: DataFrame, cell
     ).drop("_pcx", "_pcy", "_cx", "_cy")
 
 
-# --- points in polygons -------------------------------------------------------
+def _places(points: DataFrame, point_col: str) -> DataFrame:
+    """The distinct places ``_p`` of the points, so that many points at one place cost one search."""
+    pt = F.col(point_col)
+    return points.where(_is_place(pt)).select(F.struct(pt["x"].alias("x"), pt["y"].alias("y")).alias("_p")).distinct()
 
 
-def _polygon_payload(layer: DataFrame, geom: str, cols: list[str]) -> tuple[DataFrame, Column, Column]:
-    poly = layer.where(F.col(geom).isNotNull()).select(
-        *cols,
-        G.polygon_edges(geom).alias("_edges"),
-        G.bbox(geom, "polygons").alias("_bb"),
-    )
-    payload = F.struct(*[F.col(c) for c in cols], F.col("_edges"), F.col("_bb"))
-    return poly, F.col("_bb"), payload
+def _attach_by_place(points: DataFrame, point_col: str, found: DataFrame, out: str) -> DataFrame:
+    """Add column ``out`` of ``found`` (one row for each place ``_p``) to the points there; NULL elsewhere."""
+    pt = F.col(point_col)
+    found = found.select(F.col("_p.x").alias("_px"), F.col("_p.y").alias("_py"), out)
+    return points.join(found, (pt["x"] == F.col("_px")) & (pt["y"] == F.col("_py")), "left").drop("_px", "_py")
 
 
-def _edge_box_meets(e: Column, x0, y0, x1, y1) -> Column:
-    """Whether an edge's bounding box meets the closed box [x0, x1] x [y0, y1].
+# --- points in polygons -------------------------------------------------------
 
-    A conservative stand-in for the edge itself: it may report a meeting that
-    the edge does not make, never the reverse.
-    """
-    return ~(
-        (F.greatest(e["x1"], e["x2"]) < x0) | (F.least(e["x1"], e["x2"]) > x1)
-        | (F.greatest(e["y1"], e["y2"]) < y0) | (F.least(e["y1"], e["y2"]) > y1)
-    )
 
+def _cells_sent(cell: float) -> Column:
+    """At most so many edges and cells does a polygon send when it is cut by :func:`polygon_cells`."""
+    def covered(lo_x, hi_x, lo_y, hi_y):
+        steps = [F.floor(hi / F.lit(cell)) - F.floor(lo / F.lit(cell)) + 1 for lo, hi in ((lo_x, hi_x), (lo_y, hi_y))]
+        return (steps[0] * steps[1]).cast("double")
 
-def _polygon_lookup_table(poly: DataFrame, payload: Column, cell: float) -> DataFrame:
-    """``(_cx, _cy, _cands)`` for polygons, keeping only polygons that reach each cell.
+    bb = F.col("_bb")
+    of_edges = F.aggregate("_edges", F.lit(0.0), lambda n, e: n + covered(
+        F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]), F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+    return covered(bb["xmin"], bb["xmax"], bb["ymin"], bb["ymax"]) + 2 * of_edges
 
-    A polygon none of whose edge boxes meets the (slightly grown) cell box
-    either covers the whole cell (flagged ``_full``: every point of the cell is
-    interior) or misses it (dropped).  Only cells near a boundary need the
-    exact test at lookup.
-    """
-    cells = explode_cells(poly.withColumn("_c", payload), "_bb", cell)
-    eps = cell * 1e-6
-    x0 = F.col("_cx") * F.lit(cell) - eps
-    y0 = F.col("_cy") * F.lit(cell) - eps
-    x1 = (F.col("_cx") + 1) * F.lit(cell) + eps
-    y1 = (F.col("_cy") + 1) * F.lit(cell) + eps
-    touched = cells.withColumn("_touch", F.exists("_edges", lambda e: _edge_box_meets(e, x0, y0, x1, y1)))
-    flagged = touched.withColumn(
-        "_full", ~F.col("_touch") & G.interior_contains(F.col("_edges"), (x0 + x1) / 2, (y0 + y1) / 2)
-    ).where(F.col("_touch") | F.col("_full"))
-    return flagged.groupBy("_cx", "_cy").agg(
-        F.collect_list(F.struct(F.col("_c").alias("c"), F.col("_full").alias("full"))).alias("_cands")
-    )
 
+def polygon_cells(poly: DataFrame, cols: list[str], cell: float) -> DataFrame:
+    """``cols, _cx, _cy, _edges``: for each grid cell a polygon reaches, edges that decide about the cell's points.
 
-def _holds(cand: Column, pt: Column) -> Column:
-    c = cand["c"]
-    bb = c["_bb"]
-    in_box = (pt["x"] > bb["xmin"]) & (pt["x"] < bb["xmax"]) & (pt["y"] > bb["ymin"]) & (pt["y"] < bb["ymax"])
-    return cand["full"] | (in_box & G.interior_contains(c["_edges"], pt["x"], pt["y"]))
+    A ray to the right of a point crosses edges of its own cell and edges further
+    right.  The latter are replaced: what they add changes within the cell only
+    at the heights where an edge of the cell ends beyond its right side, because
+    all other corners there belong to two of them.  So one upright edge at each
+    such height, and one for the crossings at the cell's lower side, give the
+    same parity for every point of the cell.  A cell inside the polygon has that
+    last edge alone, however many corners the polygon has.
+    """
+    margin = cell * 1e-6
+    bb = F.col("_bb")
+    y0, y1 = F.col("_cy") * F.lit(cell) - margin, (F.col("_cy") + 1) * F.lit(cell) + margin
+    x0, x1 = F.col("_cx") * F.lit(cell) - margin, (F.col("_cx") + 1) * F.lit(cell) + margin
+
+    def upright(low: Column, high: Column) -> Column:
+        x = x1 + F.lit(cell)
+        return F.struct(x.alias("x1"), low.alias("y1"), x.alias("x2"), high.alias("y2"))
+
+    def meets(e: Column, axis: str, lo: Column, hi: Column) -> Column:
+        a, b = e[f"{axis}1"], e[f"{axis}2"]
+        return (F.greatest(a, b) >= lo) & (F.least(a, b) <= hi)
+
+    def ends_beyond(e: Column, end: str) -> Column:
+        return (e[f"x{end}"] > x1) & (e[f"y{end}"] > y0) & (e[f"y{end}"] <= y1)
+
+    top = y1 + F.lit(cell)
+    rows = poly.withColumn("_cy", F.explode(_cells(bb["ymin"], bb["ymax"], cell))).withColumn(
+        "_edges", F.filter("_edges", lambda e: meets(e, "y", y0, y1)))
+    cells = rows.withColumn("_cx", F.explode(_cells(bb["xmin"], bb["xmax"], cell)))
+    right = F.filter("_edges", lambda e: (F.least(e["x1"], e["x2"]) > x1) & ((e["y1"] > y0) != (e["y2"] > y0)))
+    cells = cells.select(
+        *cols, "_cx", "_cy", F.filter("_edges", lambda e: meets(e, "x", x0, x1)).alias("_own"),
+        F.when(F.size(right) % 2 == 1, F.array(upright(y0 - F.lit(cell), top))).alias("_below"),
+    )
+    ends = F.transform("_own", lambda e: F.when(ends_beyond(e, "1"), upright(e["y1"], top))
+                       .when(ends_beyond(e, "2"), upright(e["y2"], top)))
+    edges = F.concat("_own", F.array_compact(ends), F.coalesce("_below", F.array().cast(cells.schema["_own"].dataType)))
+    return cells.select(*cols, "_cx", "_cy", edges.alias("_edges")).where(F.size("_edges") > 0)
 
 
 class PolygonLookup:
     """A polygon layer prepared once for point lookups.
 
-    The layer's size is probed once.  A small layer becomes one broadcast
+    The layer is cut by a grid (:func:`polygon_cells`).  If the cells and edges
+    that this gives are few enough, they become one broadcast
     ``cell -> candidates`` table that every lookup (for instance both ends of
-    a trip) shares; a large one is kept as exploded cells for shuffle joins.
+    a trip) shares; otherwise points and cells meet in shuffle joins.
     """
 
     def __init__(self, layer: DataFrame, geom: str, cols: list[str], cell: float):
         self.cols = cols
         self.cell = cell
-        self.poly, self.box, payload = _polygon_payload(layer, geom, cols)
-        self.small = layer_is_small(self.poly, F.size(F.col("_edges")))
-        self.table = _polygon_lookup_table(self.poly, payload, cell) if self.small else None
+        poly = layer.where(F.col(geom).isNotNull()).select(
+            *cols, G.polygon_edges(geom).alias("_edges"), G.bbox(geom, "polygons").alias("_bb"))
+        self.small = layer_is_small(poly, _cells_sent(cell))
+        self.cells = polygon_cells(poly, cols, cell)
+        self.table = self.cells.groupBy("_cx", "_cy").agg(
+            F.collect_list(F.struct(*cols, "_edges")).alias("_cands")) if self.small else None
+
+    def _hits(self, points: DataFrame, pt: Column) -> DataFrame:
+        joined = _attach_candidates(points, pt, self.table, self.cell)
+        return joined.withColumn(
+            "_cands", F.filter("_cands", lambda c: G.interior_contains(c["_edges"], pt["x"], pt["y"])))
 
     def all(self, points: DataFrame, point_col: str) -> DataFrame:
         """Every (point row, polygon) pair where the polygon's interior holds the point."""
         pt = F.col(point_col)
         if self.small:
-            joined = _attach_candidates(points, pt, self.table, self.cell)
-            empty = F.array().cast(self.table.schema["_cands"].dataType)
-            hits = F.filter(F.coalesce(F.col("_cands"), empty), lambda c: _holds(c, pt))
-            out = joined.withColumn("_hit", F.explode(hits)).drop("_cands")
-            return out.select(*points.columns, *[F.col("_hit")["c"][c].alias(c) for c in self.cols])
-        cells = explode_cells(self.poly, "_bb", self.cell)
-        pairs = _pair_candidates(points, pt, cells, self.cell)
-        pairs = pairs.where(
-            (pt["x"] > F.col("_bb")["xmin"]) & (pt["x"] < F.col("_bb")["xmax"])
-            & (pt["y"] > F.col("_bb")["ymin"]) & (pt["y"] < F.col("_bb")["ymax"])
-            & G.interior_contains(F.col("_edges"), pt["x"], pt["y"])
-        )
-        return pairs.select(*points.columns, *self.cols)
-
-    def first(self, points: DataFrame, point_col: str, out: str, key_cols: list[str] | None = None) -> DataFrame:
+            out = self._hits(points, pt).withColumn("_hit", F.explode("_cands"))
+            return out.select(*points.columns, *[F.col("_hit")[c].alias(c) for c in self.cols])
+        pairs = _pair_candidates(points, pt, self.cells, self.cell)
+        return pairs.where(G.interior_contains(F.col("_edges"), pt["x"], pt["y"])).select(*points.columns, *self.cols)
+
+    def first(self, points: DataFrame, point_col: str, out: str) -> DataFrame:
         """Add struct ``out`` with the columns of the holding polygon that sorts first (NULL if none)."""
-        pt = F.col(point_col)
         if self.small:
-            joined = _attach_candidates(points, pt, self.table, self.cell)
-            hits = F.filter(F.col("_cands"), lambda c: _holds(c, pt))
-            best = F.array_min(F.transform(hits, lambda c: F.struct(*[c["c"][k].alias(k) for k in self.cols])))
-            return joined.withColumn(out, best).drop("_cands")
-        if not key_cols:
-            raise ValueError("key_cols are required when the polygon layer is too large to broadcast")
-        matches = self.all(points.select(*key_cols, point_col), point_col)
-        best = matches.groupBy(*key_cols).agg(F.min(F.struct(*self.cols)).alias(out))
-        return points.join(best, key_cols, "left")
+            best = F.array_min(F.transform("_cands", lambda c: F.struct(*[c[k].alias(k) for k in self.cols])))
+            return self._hits(points, F.col(point_col)).withColumn(out, best).drop("_cands")
+        matches = self.all(_places(points, point_col), "_p")
+        return _attach_by_place(points, point_col, matches.groupBy("_p").agg(F.min(F.struct(*self.cols)).alias(out)), out)
 
 
 def polygons_containing(points: DataFrame, point_col: str, layer: DataFrame, geom: str,
@@ -220,15 +229,12 @@ def polygons_containing(points: DataFrame, point_col: str, layer: DataFrame, geo
 
 
 def first_polygon_containing(points: DataFrame, point_col: str, layer: DataFrame, geom: str,
-                             cols: list[str], cell: float, out: str,
-                             key_cols: list[str] | None = None) -> DataFrame:
+                             cols: list[str], cell: float, out: str) -> DataFrame:
     """Add struct column ``out`` with ``cols`` of the containing polygon that sorts first.
 
     Polygons are ordered by ``cols`` in order; a point in no interior gets NULL.
-    ``key_cols`` must identify point rows; it is needed only when the layer is
-    too large to broadcast.
     """
-    return PolygonLookup(layer, geom, cols, cell).first(points, point_col, out, key_cols)
+    return PolygonLookup(layer, geom, cols, cell).first(points, point_col, out)
 
 
 # --- points near sites on the sphere ----------------------------------------
@@ -273,8 +279,7 @@ class SphereSites:
         self.small = layer_is_small(self.sites)
         self.table = _lookup_table(self.sites, self.box, F.struct("_sid", "_spt"), cell) if self.small else None
 
-    def pick(self, points: DataFrame, point_col: str, strict: bool, out: str, pick: str,
-             key_cols: list[str] | None = None) -> DataFrame:
+    def pick(self, points: DataFrame, point_col: str, strict: bool, out: str, pick: str) -> DataFrame:
         """Add struct ``out`` = (id, m) for one site in range; see :func:`sites_within_sphere`."""
         pt = F.col(point_col)
         max_m = self.max_m
@@ -296,26 +301,24 @@ class SphereSites:
             return joined.withColumn(out, F.struct(best["id"].alias("id"), best["m"].alias("m"))).withColumn(
                 out, F.when(best.isNotNull(), F.col(out))
             ).drop("_cands")
-        if not key_cols:
-            raise ValueError("key_cols are required when the site layer is too large to broadcast")
         cells = explode_cells(self.sites.withColumn("_box", self.box), "_box", self.cell)
-        pairs = _pair_candidates(points.select(*key_cols, point_col), pt, cells, self.cell)
-        pairs = pairs.withColumn("_m", G.st_distance_sphere(pt, F.col("_spt"))).where(in_range(F.col("_m")))
-        best = pairs.groupBy(*key_cols).agg(F.min(rank(F.col("_sid"), F.col("_m"))).alias("_best"))
-        best = best.select(*key_cols, F.struct(F.col("_best")["id"].alias("id"), F.col("_best")["m"].alias("m")).alias(out))
-        return points.join(best, key_cols, "left")
+        pairs = _pair_candidates(_places(points, point_col), F.col("_p"), cells, self.cell)
+        pairs = pairs.withColumn("_m", G.st_distance_sphere("_p", "_spt")).where(in_range(F.col("_m")))
+        best = pairs.groupBy("_p").agg(F.min(rank(F.col("_sid"), F.col("_m"))).alias("_best"))
+        best = best.select("_p", F.struct(F.col("_best")["id"].alias("id"), F.col("_best")["m"].alias("m")).alias(out))
+        return _attach_by_place(points, point_col, best, out)
 
 
 def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, site_point: str,
                         id_col: str, max_m: float, strict: bool, out: str, pick: str,
-                        cell: float = 0.005, key_cols: list[str] | None = None) -> DataFrame:
+                        cell: float = 0.005) -> DataFrame:
     """Add struct ``out`` = (id, m) for one site within ``max_m`` metres on the sphere.
 
     ``pick="nearest"`` takes the nearest site (ties to the lowest id);
     ``pick="lowest_id"`` takes the lowest id among all sites in range.
     ``strict`` makes the bound exclusive.  Points with no site in range get NULL.
     """
-    return SphereSites(sites, site_point, id_col, max_m, cell).pick(points, point_col, strict, out, pick, key_cols)
+    return SphereSites(sites, site_point, id_col, max_m, cell).pick(points, point_col, strict, out, pick)
 
 
 # --- nearest site in the plane, at any distance ------------------------------
@@ -451,7 +454,6 @@ def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str,
     from geostar.sources.tables import materialize, new_work_dir
 
     spark = points.sparkSession
-    pt = F.col(point_col)
     work = new_work_dir(spark, "nearest")
 
     def place(p: Column) -> list[Column]:
@@ -462,11 +464,10 @@ def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str,
 
     # Straight through the sphere of radius 1, or in the plane.
     straight = 2 * F.sin(F.col("_b.d") / (2 * G.EARTH_RADIUS_M)) if sphere else F.sqrt("_b.d")
-    todo = points.where(_is_place(pt)).select(F.struct(pt["x"].alias("x"), pt["y"].alias("y")).alias("_p")).distinct()
-    todo = materialize(spark, todo, f"{work}/todo")
+    todo = materialize(spark, _places(points, point_col), f"{work}/todo")
     found = []
     size = math.radians(cell) if sphere else cell
-    cells = [f"_c{i}" for i in range(len(place(pt)))]
+    cells = [f"_c{i}" for i in range(len(place(F.col("_p"))))]
     while not todo.isEmpty():
         site_cells, probe = s, todo
         for c, at_site, at_point in zip(cells, place(F.col("_spt")), place(F.col("_p"))):
@@ -481,8 +482,7 @@ def _nearest_by_rings(points: DataFrame, point_col: str, s: DataFrame, out: str,
     kind = f"struct<d: double, id: {s.schema['_sid'].dataType.simpleString()}>"
     if not found:
         return points.withColumn(out, F.lit(None).cast(kind))
-    result = reduce(DataFrame.unionByName, found).select(F.col("_p.x").alias("_px"), F.col("_p.y").alias("_py"), F.col("_b").alias(out))
-    return points.join(result, (pt["x"] == F.col("_px")) & (pt["y"] == F.col("_py")), "left").drop("_px", "_py")
+    return _attach_by_place(points, point_col, reduce(DataFrame.unionByName, found).withColumnRenamed("_b", out), out)
 
 
 # --- pairs of shapes ---------------------------------------------------------

@@ -149,7 +149,7 @@ def _with_stands(t: DataFrame, stands: DataFrame, how: str) -> DataFrame:
         if planar is not None:
             t = planar.nearest(t, f"{end}_point", f"{end}_stand_id")
         else:
-            t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id", key_cols=["id"])
+            t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id")
             t = t.withColumn(f"{end}_stand_id", F.col(f"_{end}")["id"]).drop(f"_{end}")
     return t
 
@@ -159,7 +159,7 @@ def any_stand_within(trips: DataFrame, stands: DataFrame, metres: float = STAND_
     t = taxi_trips(trips, None, ["initial_point", "final_point"])
     near = SphereSites(stands, "location", "id", metres, STAND_CELL)
     for end in ("initial", "final"):
-        t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id", key_cols=["id"])
+        t = near.pick(t, f"{end}_point", False, f"_{end}", "lowest_id")
     return t.select("id", F.col("_initial")["id"].cast("long").alias("initial_stand_id"),
                     F.col("_final")["id"].cast("long").alias("final_stand_id"))
 
@@ -169,7 +169,7 @@ def snap_to_stand(trips: DataFrame, stands: DataFrame, metres: float = 150.0) ->
     t = taxi_trips(trips, None, ["initial_point", "final_point"])
     near = SphereSites(stands, "location", "id", metres, STAND_CELL)
     for end in ("initial", "final"):
-        t = near.pick(t, f"{end}_point", True, f"_{end}", "nearest", key_cols=["id"])
+        t = near.pick(t, f"{end}_point", True, f"_{end}", "nearest")
     return t.select(
         "id",
         F.col("_initial")["id"].cast("long").alias("initial_stand_id"), F.col("_initial")["m"].alias("initial_m"),

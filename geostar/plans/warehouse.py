@@ -134,13 +134,13 @@ def place_endpoints(trips: DataFrame, parishes: DataFrame, stands: DataFrame,
     instead, so one pass serves both the located trips and the rejected ones.
     """
     parish = PolygonLookup(parishes, "geom", ["concelho", "freguesia"], PARISH_CELL)
-    t = parish.first(trips, "initial_point", "_ip", key_cols=["id"])
-    t = parish.first(t, "final_point", "_fp", key_cols=["id"])
+    t = parish.first(trips, "initial_point", "_ip")
+    t = parish.first(t, "final_point", "_fp")
     located = F.col("_ip").isNotNull() & F.col("_fp").isNotNull()
     t = t.withColumn("located", located) if keep_unlocated else t.where(located)
     near = SphereSites(stands, "location", "id", snap_metres, STAND_CELL)
-    t = near.pick(t, "initial_point", True, "_is", "nearest", key_cols=["id"])
-    t = near.pick(t, "final_point", True, "_fs", "nearest", key_cols=["id"])
+    t = near.pick(t, "initial_point", True, "_is", "nearest")
+    t = near.pick(t, "final_point", True, "_fs", "nearest")
     return t.select(
         *(["located"] if keep_unlocated else []),
         "id", "taxi_id", "initial_ts", "final_ts",
@@ -231,7 +231,7 @@ def dim_location_by_stand(stands: DataFrame, parishes: DataFrame) -> DataFrame:
     A stand with a NULL location or in no parish fails the job, naming the stand.
     """
     t = first_polygon_containing(stands, "location", parishes, "geom", ["concelho", "freguesia"],
-                                 PARISH_CELL, "_p", key_cols=["id"])
+                                 PARISH_CELL, "_p")
     err = F.raise_error(F.concat(F.lit("stand "), F.col("id").cast("string"), F.lit(" ("),
                                  F.coalesce(F.col("name"), F.lit("")), F.lit(") lies in no parish")))
     t = t.select(

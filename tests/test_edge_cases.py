@@ -42,7 +42,7 @@ def test_site_across_the_date_line_is_found(spark):
     pt = lambda x: {"x": x, "y": 0.0}
     points = spark.createDataFrame([(1, pt(179.9995)), (2, pt(-179.9995)), (3, pt(0.0))], f"id int, p {POINT}")
     sites = spark.createDataFrame([(7, pt(-179.9999)), (8, pt(179.9))], f"sid int, s {POINT}")
-    got = sites_within_sphere(points, "p", sites, "s", "sid", 150.0, True, "near", "nearest", key_cols=["id"])
+    got = sites_within_sphere(points, "p", sites, "s", "sid", 150.0, True, "near", "nearest")
     assert {r.id: r.near and r.near.id for r in got.collect()} == {1: 7, 2: 7, 3: None}
 
 

@@ -192,3 +192,53 @@ def test_nearest_sphere_job_agrees_with_snapping(spark, sf001):
     near = TR.snap_to_stand(trips, stands).where("initial_m IS NOT NULL OR final_m IS NOT NULL").collect()
     assert near and all((r.initial_m is None or far[r.id][1:3] == r[1:3]) and (r.final_m is None or far[r.id][3:] == r[3:]) for r in near)
     assert all((r.initial_m is None) == (r.initial_stand_id is None) for r in far.values())
+
+
+def _ring(corners):
+    return [(float(x), float(y)) for x, y in corners]
+
+
+@pytest.mark.parametrize("rows", [SJ.BROADCAST_MAX_ROWS, 0])
+def test_cut_polygons_hold_the_same_points(spark, monkeypatch, rows):
+    """Corners, sides and points often lie on the grid's lines; rings may cross themselves."""
+    monkeypatch.setattr(SJ, "BROADCAST_MAX_ROWS", rows)
+    rnd = random.Random(5)
+    half = lambda: rnd.randrange(-8, 9) / 2
+    shapes = [(i, [[_ring((half(), half()) for _ in range(rnd.randrange(3, 9))) for _ in range(rnd.randrange(1, 3))]])
+              for i in range(60)]
+    points = [(i, (rnd.randrange(-18, 19) / 4, rnd.randrange(-18, 19) / 4)) for i in range(300)] + [(300, None)]
+    layer = spark.createDataFrame(shapes, "pid int, geom array<array<array<struct<x: double, y: double>>>>")
+    pts = spark.createDataFrame(points, "id int, p struct<x: double, y: double>")
+    want = _rows(pts.crossJoin(layer).where(G.st_contains_point("geom", "p")).select("id", "pid"))
+    lookup = SJ.PolygonLookup(layer, "geom", ["pid"], 1.0)
+    assert lookup.small == (rows > 0)
+    assert _rows(lookup.all(pts, "p").select("id", "pid")) == want
+    first = {r.id: r.f.pid if r.f else None for r in lookup.first(pts, "p", "f").collect()}
+    assert first == {i: min((p for j, p in want if j == i), default=None) for i, _ in points}
+
+
+def test_polygons_with_many_corners_send_each_edge_about_once(spark):
+    """100 stars of 10,000 corners: what is sent grows with edges plus cells, not with their product."""
+    corners, layer = 10_000, spark.range(100, numPartitions=8)
+    angle = lambda k: k * F.lit(2 * math.pi / corners)
+    radius = lambda k: F.lit(4.0) + F.sin(angle(k) * 7) + (k % 2) * 0.01
+    ring = F.transform(F.sequence(F.lit(0), F.lit(corners - 1)), lambda k: G.point(
+        (F.col("id") % 10) * 10.0 + radius(k) * F.cos(angle(k)), F.floor(F.col("id") / 10) * 10.0 + radius(k) * F.sin(angle(k))))
+    layer = layer.select(F.col("id").alias("pid"), F.array(F.array(ring)).alias("geom"))
+    lookup = SJ.PolygonLookup(layer, "geom", ["pid"], 0.5)
+    sent = lookup.cells.agg(F.sum(F.size("_edges")).alias("edges"), F.count("*").alias("cells")).first()
+    assert sent.edges < 2 * 100 * corners + sent.cells
+
+    rnd = random.Random(6)
+    points = [(i, (rnd.uniform(-6, 96), rnd.uniform(-6, 96))) for i in range(2000)]
+    got = _rows(lookup.all(spark.createDataFrame(points, "id int, p struct<x: double, y: double>"), "p").select("id", "pid"))
+
+    def inside(x, y, pid):
+        dx, dy = x - pid % 10 * 10, y - pid // 10 * 10
+        a = math.atan2(dy, dx) % (2 * math.pi)
+        edge = 4 + math.sin(7 * a)
+        r = math.hypot(dx, dy)
+        return None if edge - 0.01 < r < edge + 0.02 else r < edge
+
+    near = {(i, pid): inside(x, y, pid) for i, (x, y) in points for pid in range(100)}
+    assert {k for k in got if near[k] is not None} == {k for k, held in near.items() if held}
