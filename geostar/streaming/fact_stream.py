@@ -1,18 +1,15 @@
 """Maintaining the snap-variant fact table while trip files keep arriving.
 
 ``taxi_services`` files appended to a folder are read as a stream; stands and
-parishes are static.  Each micro-batch is cleaned and located exactly like
-the batch load (the lookups are stream-static broadcast joins), copies of a
-trip id are dropped with streaming de-duplication, and the fact measures are
-a streaming aggregation in ``update`` mode.  Both stateful steps keep their
-state in the checkpoint, so copies count once across batches and a trip that
-arrives late adds to its slot's existing row.
-
-The sink writes each batch's changed fact rows to ``changes/batch=<id>``
+parishes are static.  The stream cleans the trips and drops copies of a trip
+id, whose state lives in the checkpoint, so copies count once across batches.
+Each batch of new trips is then located exactly like the batch load, with
+layers of any size, and summed to facts.
+
+The sink writes what each batch adds to the facts to ``changes/batch=<id>``
 with an overwrite of that folder only, so replaying a batch after a failure
-rewrites the same rows.  The current fact table is, for every key, the row of
-the latest batch that changed it (:func:`current_facts`); older versions can
-be compacted away at any time.
+rewrites the same rows.  The current fact table is the sum of all additions
+(:func:`current_facts`).
 """
 
 from __future__ import annotations
@@ -34,22 +31,23 @@ FACT_KEYS = ["n_licenca", "hora", "dia", "mes", "origin_freguesia", "origin_conc
              "dest_freguesia", "dest_concelho", "dest_stand_id"]
 
 
-def fact_updates(trips: DataFrame, stands: DataFrame, parishes: DataFrame) -> DataFrame:
-    """Streaming plan: running trip count and seconds per fact key (natural keys)."""
-    cleaned = delete_where(delete_where(trips.select(*TRIP_COLUMNS), is_short()), is_near())
-    unique = cleaned.dropDuplicates(["id"])
-    placed = place_endpoints(unique, parishes, stands)
+def new_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trips of the stream, each id once."""
+    return delete_where(delete_where(trips.select(*TRIP_COLUMNS), is_short()), is_near()).dropDuplicates(["id"])
+
+
+def facts_of(trips: DataFrame, stands: DataFrame, parishes: DataFrame) -> DataFrame:
+    """Trips and seconds per fact key (natural keys) of cleaned trips."""
+    placed = place_endpoints(trips, parishes, stands)
     keyed = placed.select(
         F.col("taxi_id").alias("n_licenca"), *slot_columns(),
         F.col("initial_freguesia").alias("origin_freguesia"), F.col("initial_concelho").alias("origin_concelho"),
         F.col("initial_stand_id").alias("origin_stand_id"),
         F.col("final_freguesia").alias("dest_freguesia"), F.col("final_concelho").alias("dest_concelho"),
         F.col("final_stand_id").alias("dest_stand_id"),
-        (F.col("final_ts") - F.col("initial_ts")).alias("_secs"),
-    )
-    return keyed.groupBy(*FACT_KEYS).agg(
-        F.count(F.lit(1)).alias("_trips"), F.sum("_secs").alias("_seconds")
+        TM.duration_seconds("initial_ts", "final_ts").alias("seconds"),
     )
+    return keyed.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("trips"), F.sum("seconds").alias("seconds"))
 
 
 def start_fact_stream(spark: SparkSession, source_dir: str, stands: DataFrame, parishes: DataFrame,
@@ -63,19 +61,14 @@ def start_fact_stream(spark: SparkSession, source_dir: str, stands: DataFrame, p
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    trips = reader.parquet(source_dir)
-    updates = fact_updates(trips, stands, parishes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            *FACT_KEYS,
-            TM.whole_minutes("_seconds").alias("tempo_total"),
-            F.col("_trips").cast("int").alias("n_viagens"),
-        )
-        rows.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        batch.persist()
+        facts_of(batch, stands, parishes).write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        batch.unpersist()
 
     writer = (
-        updates.writeStream.outputMode("update")
+        new_trips(reader.parquet(source_dir)).writeStream.outputMode("append")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -84,9 +77,7 @@ def start_fact_stream(spark: SparkSession, source_dir: str, stands: DataFrame, p
 
 
 def current_facts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The fact table now: for each key, the row written by the latest batch that changed it."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = changes.groupBy(*FACT_KEYS).agg(
-        F.max_by(F.struct("tempo_total", "n_viagens"), F.col("batch")).alias("_r")
+    """The fact table now: for each key, the sum of what all batches added."""
+    return spark.read.parquet(f"{out_dir}/changes").groupBy(*FACT_KEYS).agg(
+        TM.whole_minutes(F.sum("seconds")).alias("tempo_total"), F.sum("trips").cast("int").alias("n_viagens")
     )
-    return latest.select(*FACT_KEYS, "_r.tempo_total", "_r.n_viagens")
