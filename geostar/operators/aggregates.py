@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geostar.sources.tables import materialize, new_work_dir
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,21 +41,36 @@ def value_counts(df: DataFrame, by: list[str], value) -> DataFrame:
 def exact_median(df: DataFrame, by: list[str], value, out: str = "median") -> DataFrame:
     """Exact median of the non-NULL values per group (mean of the middle two for an even count).
 
-    Ranks come from running sums over the distinct values of each group, so
-    the ordering step sees one row per distinct value rather than per row.
+    The distinct values are put in order over all partitions and written once.
+    The counts of each group's stretches, one for each partition that it
+    reaches, tell where its middle lies, and only that stretch is ranked.  So no
+    task orders more than one partition, even if all rows are one group.
     Groups whose values are all NULL are absent from the result.
     """
-    vc = value_counts(df, by, value)
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    ordered = w.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = vc.withColumn("_cum", F.sum("_n").over(ordered)).withColumn("_tot", F.sum("_n").over(w))
-    lo_rank = F.floor((F.col("_tot") + 1) / 2)
-    hi_rank = F.floor(F.col("_tot") / 2) + 1
-    agg = ranked.groupBy(*by).agg(
-        F.min(F.when(F.col("_cum") >= lo_rank, F.col("_v"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi_rank, F.col("_v"))).alias("_hi"),
+    spark = df.sparkSession
+    in_order = value_counts(df, by, value).repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id())
+    counts = materialize(spark, in_order, new_work_dir(spark, "median"))
+
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_here").over(group)
+    stretches = counts.groupBy(*by, "_part").agg(F.sum("_n").alias("_here")).select(
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], F.col("_part").alias("_p"), "_here",
+        F.coalesce(F.sum("_here").over(earlier), F.lit(0)).alias("_before"),
+        F.floor((total + 1) / 2).alias("_low"), (F.floor(total / 2) + 1).alias("_high"),
+    ).where((F.col("_before") < F.col("_high")) & (F.col("_before") + F.col("_here") >= F.col("_low")))
+
+    same = F.col("_part") == F.col("_p")
+    for i, c in enumerate(by):
+        same &= F.col(c).eqNullSafe(F.col(f"_by{i}"))
+    upto = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rank = F.col("_before") + F.sum("_n").over(upto)
+    middle = counts.join(stretches, same).withColumn("_rank", rank).groupBy(*by).agg(
+        F.min(F.when(F.col("_rank") >= F.col("_low"), F.col("_v"))).cast("double").alias("_lo"),
+        F.min(F.when(F.col("_rank") >= F.col("_high"), F.col("_v"))).cast("double").alias("_hi"),
     )
-    return agg.select(*by, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
+    # Without groups, an empty aggregate still gives its one row.
+    return middle.select(*by, ((F.col("_lo") + F.col("_hi")) / 2).alias(out))
 
 
 def mode_of(df: DataFrame, by: list[str], value, order_by: str | None = None,

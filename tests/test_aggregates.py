@@ -92,3 +92,20 @@ def test_profile_widths(spark):
     df = spark.createDataFrame([(123, "hello", 1.5), (-4, None, 1e10)], "a bigint, b string, c double")
     got = [tuple(r) for r in profile_table(df).collect()]
     assert got == [(1, "a", "bigint", True, 3), (2, "b", "string", False, 5), (3, "c", "double", True, 11)]
+
+
+def test_median_of_one_huge_group_of_distinct_values(spark):
+    """All but a few rows are one group; its middle is found without ordering it in one task."""
+    df = spark.range(200_001).select(
+        F.when(F.col("id") % 1000 > 0, "hot").otherwise(F.when(F.col("id") % 2000 > 0, "b")).alias("g"),
+        ((F.col("id") * 7919) % 200_001 / 4).alias("v"))
+    rows = df.toPandas()
+    want = {g or None: m for g, m in rows.fillna({"g": ""}).groupby("g").v.median().items()}
+    assert {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()} == want
+    assert exact_median(df, [], "v").first()[0] == rows.v.median()
+
+
+def test_median_of_no_values_is_null(spark):
+    df = spark.createDataFrame([("a", None)], "g string, v int")
+    assert exact_median(df, ["g"], "v").count() == 0
+    assert exact_median(df, [], "v").collect() == [(None,)]
