@@ -22,6 +22,7 @@ from geostar.plans import regional as RG
 from geostar.plans import reports as RP
 from geostar.plans import shifts as SH
 from geostar.plans import trips as TR
+from geostar.plans import waiting as WT
 from geostar.plans import warehouse as W
 from geostar.sources import tables as TB
 from geostar.sources.tables import materialize, new_work_dir, scan_table
@@ -152,6 +153,12 @@ def stand_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.stand_flows(W.snap_warehouse(spark, data_dir))
 
 
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the snap and the nearest load place the same trip endpoints."""
+    nearest = W.nearest_warehouse(spark, data_dir)
+    return RP.compare_loads(locate_trips(spark, data_dir), spark.read.parquet(f"{nearest.root}/_moved"), nearest.table("local"))
+
+
 # --- trip analyses ---------------------------------------------------------------
 
 
@@ -363,6 +370,16 @@ def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.taxi_shifts(_t(spark, data_dir, "taxi_services"))
 
 
+def stand_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most taxis that ever waited at each stand at once."""
+    return WT.stand_capacity(_t(spark, data_dir, "taxi_services"), _t(spark, data_dir, "taxi_stands"))
+
+
+def propose_stands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten sites for new stands that reach the most pick-ups having none nearby."""
+    return WT.propose_stands(_t(spark, data_dir, "taxi_services"), _t(spark, data_dir, "taxi_stands"))
+
+
 def build_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, lines and polygons of the layer that comes as one row per vertex."""
     return shapes_from_vertices(_t(spark, data_dir, "layer_vertices"))

@@ -132,3 +132,28 @@ def stand_flows(wh: Warehouse) -> DataFrame:
         .agg(F.sum("n_viagens").cast("long").alias("trips"), F.sum("tempo_total").cast("long").alias("minutes"))
         .orderBy(F.desc("trips"), "origin_stand_id", "dest_stand_id")
     )
+
+
+def compare_loads(located: DataFrame, moved: DataFrame, local_by_stand: DataFrame) -> DataFrame:
+    """Trip endpoints per pair of parishes that the two loads give them, and how often both choose the same stand.
+
+    ``located`` are the snap load's trips, ``moved`` those of the nearest load,
+    and ``local_by_stand`` tells the parish of each stand.  Endpoints are counted
+    by parish and stands before the nearest stand's parish is looked up.
+    """
+    t = moved.select("id", *[F.col(f"{end}_stand_id").alias(f"{end}_nearest") for end in ("initial", "final")])
+    ends = F.array(*[
+        F.struct(F.col(f"{end}_freguesia").alias("snap_freguesia"), F.col(f"{end}_concelho").alias("snap_concelho"),
+                 F.col(f"{end}_stand_id").alias("snap_stand"), F.col(f"{end}_nearest").alias("stand_id"))
+        for end in ("initial", "final")
+    ])
+    by_stand = t.join(located, "id", "left").select(F.explode(ends).alias("e")).select("e.*").groupBy(
+        "snap_freguesia", "snap_concelho", "stand_id"
+    ).agg(
+        F.count(F.lit(1)).alias("endpoints"), F.count_if(F.col("snap_stand") == F.col("stand_id")).alias("same_stand"),
+        F.count_if(F.col("snap_stand") != F.col("stand_id")).alias("other_stand"),
+    )
+    parish = local_by_stand.select("stand_id", F.col("freguesia").alias("nearest_freguesia"), F.col("concelho").alias("nearest_concelho"))
+    return by_stand.join(maybe_broadcast(parish), "stand_id", "left").groupBy(
+        "snap_freguesia", "snap_concelho", "nearest_freguesia", "nearest_concelho"
+    ).agg(*[F.sum(c).alias(c) for c in ("endpoints", "same_stand", "other_stand")])
