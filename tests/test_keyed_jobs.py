@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
+
+import pytest
 
 import geostar.jobs as J
 from geostar.functions.geometry import shapes_from_vertices
@@ -41,3 +44,23 @@ def test_parameters_are_values(spark, sf001):
         sizes = {f.film_id: sum(s != name for s in cast[f.film_id]) for f in table("films") if (f.length or 0) >= 120}
         got = {r.film_id: r.cast_size for r in J.sql_select(spark, sf001, surname=name).collect()}
         assert got == {k: n for k, n in sizes.items() if n}
+
+
+def test_parish_summaries_equal_a_loop_over_trips_and_parishes(spark, sf001):
+    """A trip counts for every pair of parishes that hold its ends."""
+    held = defaultdict(list)
+    for r in J.point_in_parish_join(spark, sf001).collect():
+        held[r.id, r.end].append(r.freguesia)
+    want = defaultdict(list)
+    for t in {t.id: t for t in scan_table(spark, sf001, "taxi_services").where("taxi_id = 37").collect()}.values():
+        start = datetime.fromtimestamp(t.initial_ts, timezone.utc)
+        for origin in held[t.id, "initial"]:
+            for dest in held[t.id, "final"]:
+                want[start.hour, start.day, start.month, origin, dest].append(t.final_ts and t.final_ts - t.initial_ts)
+    assert want
+    for job, measure, unit in ((J.od_by_parish_seconds, "seconds", 1), (J.od_by_parish_minutes, "minutes", 60)):
+        got = {(r.hour, r.day, r.month, r.origin_freguesia, r.dest_freguesia): (r.trips, r[measure]) for r in job(spark, sf001).collect()}
+        assert got.keys() == want.keys()
+        for key, (trips, total) in got.items():
+            known = [s for s in want[key] if s is not None]
+            assert trips == len(want[key]) and total == (pytest.approx(sum(known) / unit) if known else None)
