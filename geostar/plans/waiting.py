@@ -77,16 +77,17 @@ def propose_stands(trips: DataFrame, stands: DataFrame, how_many: int = 10, metr
     Possible sites are the crossings of a grid with ``per_degree`` lines a
     degree.  Each choice takes the site that newly serves the most pick-ups
     (ties: lowest x, then lowest y), which is within 63% of the best joint
-    choice.  Pick-ups are counted by place and paired with the sites in reach
-    once; each choice then is one sum over those pairs, and only the chosen
-    site comes back to the driver.
+    choice.  The pick-ups in reach of each site are counted once.  A choice
+    then takes away what it serves from the counts around it, so it looks only
+    at pick-ups near the new site, and only that site comes back to the driver.
     """
     spark = trips.sparkSession
+    work = new_work_dir(spark, "sites")
     near = SphereSites(stands, "location", "id", metres, STAND_CELL)
-    pickups = clean_trips(trips).groupBy(F.col("initial_point.x").alias("x"), F.col("initial_point.y").alias("y")).agg(
-        F.count(F.lit(1)).alias("n")).select(point("x", "y").alias("place"), "n").dropna().where(
+    pickups = clean_trips(trips).select(F.col("initial_point").alias("place")).where(
         F.col("place.x").isNotNull() & F.col("place.y").isNotNull())
     unserved = near.pick(pickups, "place", True, "stand", "nearest").where(F.col("stand").isNull())
+    unserved = materialize(spark, unserved.select("place"), f"{work}/unserved")
 
     up = F.degrees(F.lit(metres / EARTH_RADIUS_M)) * 1.001
     # Close to a pole, all longitudes are in reach.
@@ -96,16 +97,24 @@ def propose_stands(trips: DataFrame, stands: DataFrame, how_many: int = 10, metr
         at = F.col(f"place.{axis}")
         return F.explode(F.sequence(F.ceil((at - reach) * per_degree), F.floor((at + reach) * per_degree)))
 
-    pairs = unserved.withColumn("_x", lines("x", across)).withColumn("_y", lines("y", up)).select(
-        "place", "n", point(F.col("_x") / per_degree, F.col("_y") / per_degree).alias("site"))
-    pairs = materialize(spark, pairs.where(st_distance_sphere("place", "site") < metres), new_work_dir(spark, "sites-in-reach"))
+    def reached(places: DataFrame, sign: int) -> DataFrame:
+        """``_x, _y, n``: ``sign`` times the number of places in reach of each site."""
+        pairs = places.withColumn("_x", lines("x", across)).withColumn("_y", lines("y", up))
+        site = point(F.col("_x") / per_degree, F.col("_y") / per_degree)
+        return pairs.where(st_distance_sphere("place", site) < metres).groupBy("_x", "_y").agg(F.sum(F.lit(sign)).alias("n"))
 
+    counts = [materialize(spark, reached(unserved, 1), f"{work}/reached")]
     chosen: list[tuple] = []
     while len(chosen) < how_many:
-        served = [st_distance_sphere("place", point(F.lit(x), F.lit(y))) < metres for _, x, y, _ in chosen]
-        left = pairs.where(~reduce(lambda a, b: a | b, served)) if served else pairs
-        best = left.groupBy("site").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "site").first()
+        left = reduce(DataFrame.unionByName, counts).groupBy("_x", "_y").agg(F.sum("n").alias("n")).where("n > 0")
+        best = left.orderBy(F.desc("n"), "_x", "_y").select((F.col("_x") / per_degree).alias("x"), (F.col("_y") / per_degree).alias("y"), "n").first()
         if best is None:
             break
-        chosen.append((len(chosen) + 1, best.site.x, best.site.y, best.n))
+        chosen.append((len(chosen) + 1, best.x, best.y, best.n))
+        # Earlier sites are few, so they are compared as one array, whose plan doesn't grow.
+        earlier = F.array(*[point(F.lit(x), F.lit(y)) for _, x, y, _ in chosen[:-1]])
+        served = unserved.where(st_distance_sphere("place", point(F.lit(best.x), F.lit(best.y))) < metres)
+        if len(chosen) > 1:
+            served = served.where(~F.exists(earlier, lambda site: st_distance_sphere("place", site) < metres))
+        counts.append(materialize(spark, reached(served, -1), f"{work}/served_{len(chosen)}"))
     return spark.createDataFrame(chosen, "site_rank int, x double, y double, pickups bigint")

@@ -9,7 +9,8 @@ import pytest
 
 import geostar.jobs as J
 from geostar.functions.geometry import EARTH_RADIUS_M
-from geostar.sources.tables import scan_table
+from geostar.plans import waiting
+from geostar.sources.tables import materialize, scan_table
 
 
 def _metres(p, q) -> float:
@@ -83,3 +84,16 @@ def test_both_loads_are_compared_at_every_endpoint(spark, sf001):
             row[1] += stand == other
             row[2] += stand is not None and stand != other
     assert {tuple(r)[:4]: list(r)[4:] for r in got} == want
+
+
+def test_proposing_stands_keeps_no_row_for_each_pickup_and_site(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(waiting, "materialize", lambda s, df, path: written.append(materialize(s, df, path)) or written[-1])
+    # Made-up trips, all far from the only stand; every start has several crossings in reach.
+    trips = spark.range(3000).selectExpr(
+        "id", "id AS initial_ts", "id + 600 AS final_ts", "1 AS taxi_id",
+        "struct(-8.6 + id * 1e-6 AS x, 41.1D AS y) AS initial_point", "struct(-8.5D AS x, 41.1D AS y) AS final_point")
+    stands = spark.sql("SELECT 1L AS id, 'far' AS name, struct(-8.0D AS x, 41.0D AS y) AS location")
+    sites = waiting.propose_stands(trips, stands, how_many=12).collect()
+    assert sum(r.pickups for r in sites) == 3000
+    assert max(t.count() for t in written) <= 3000
