@@ -326,6 +326,8 @@ def sites_within_sphere(points: DataFrame, point_col: str, sites: DataFrame, sit
 
 #: Up to this many sites a table of candidates per grid cell is built; its work grows with their square.
 PLANAR_MAX_SITES = 1000
+#: Each of its cells is cut into so many parts a side, which leaves points few sites to be compared with.
+PARTS = 8
 
 
 class PlanarSites:
@@ -359,19 +361,25 @@ class PlanarSites:
         if cell is None:
             span = max(st["x1"] - st["x0"], st["y1"] - st["y0"])
             self.cell = span / max(1.0, math.sqrt(st["n"])) if span > 0 else 1.0
-        c = self.cell
-        self.gx = (math.floor(st["x0"] / c) - 2, math.floor(st["x1"] / c) + 2)
-        self.gy = (math.floor(st["y0"] / c) - 2, math.floor(st["y1"] / c) + 2)
-        everything = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_all"))
-        grid = everything.select(
-            F.explode(F.sequence(F.lit(self.gx[0]), F.lit(self.gx[1]))).alias("_cx"), "_all"
-        ).withColumn("_cy", F.explode(F.sequence(F.lit(self.gy[0]), F.lit(self.gy[1]))))
+        gx, gy = ((math.floor(st[f"{a}0"] / self.cell) - 2, math.floor(st[f"{a}1"] / self.cell) + 2) for a in "xy")
+        everything = self.sites.agg(F.collect_list(F.struct("_sid", "_spt")).alias("_cands"))
+        grid = everything.withColumn("_cx", F.explode(F.sequence(F.lit(gx[0]), F.lit(gx[1])))).withColumn(
+            "_cy", F.explode(F.sequence(F.lit(gy[0]), F.lit(gy[1]))))
+        coarse = self._pruned(grid.repartition("_cx", "_cy"), self.cell, gx, gy)
+        parts = lambda c: F.explode(F.sequence(F.col(c) * PARTS, F.col(c) * PARTS + PARTS - 1))
+        self.cell /= PARTS
+        self.gx, self.gy = ((lo * PARTS, hi * PARTS + PARTS - 1) for lo, hi in (gx, gy))
+        fine = coarse.withColumn("_cx", parts("_cx")).withColumn("_cy", parts("_cy"))
+        self.table = self._pruned(fine, self.cell, self.gx, self.gy)
+
+    def _pruned(self, grid: DataFrame, c: float, gx: tuple[int, int], gy: tuple[int, int]) -> DataFrame:
+        """``_cx, _cy, _cands``: of each cell's candidates, those that can be nearest to a point of the cell."""
         eps = c * 1e-6
         inf = F.lit(float("inf"))
-        x0 = F.when(F.col("_cx") == self.gx[0], -inf).otherwise(F.col("_cx") * F.lit(c) - eps)
-        x1 = F.when(F.col("_cx") == self.gx[1], inf).otherwise((F.col("_cx") + 1) * F.lit(c) + eps)
-        y0 = F.when(F.col("_cy") == self.gy[0], -inf).otherwise(F.col("_cy") * F.lit(c) - eps)
-        y1 = F.when(F.col("_cy") == self.gy[1], inf).otherwise((F.col("_cy") + 1) * F.lit(c) + eps)
+        x0 = F.when(F.col("_cx") == gx[0], -inf).otherwise(F.col("_cx") * F.lit(c) - eps)
+        x1 = F.when(F.col("_cx") == gx[1], inf).otherwise((F.col("_cx") + 1) * F.lit(c) + eps)
+        y0 = F.when(F.col("_cy") == gy[0], -inf).otherwise(F.col("_cy") * F.lit(c) - eps)
+        y1 = F.when(F.col("_cy") == gy[1], inf).otherwise((F.col("_cy") + 1) * F.lit(c) + eps)
 
         def far2(p):
             dx = F.greatest(F.abs(p["x"] - x0), F.abs(p["x"] - x1))
@@ -385,15 +393,15 @@ class PlanarSites:
 
         if self.sphere:
             centre = G.point((F.col("_cx") + 0.5) * F.lit(c), (F.col("_cy") + 0.5) * F.lit(c))
-            outer = F.col("_cx").isin(*self.gx) | F.col("_cy").isin(*self.gy)
+            outer = F.col("_cx").isin(*gx) | F.col("_cy").isin(*gy)
             radius = F.when(outer, inf).otherwise(G.EARTH_RADIUS_M * math.radians(c) * 1.001 + 0.001)
             far2 = lambda p: G.st_distance_sphere(centre, p) + radius
             near2 = lambda p: G.st_distance_sphere(centre, p) - radius
 
         # The bound is a lambda's argument, so it is computed once per cell and not once per site.
-        bound = F.array(F.array_min(F.transform("_all", lambda e: far2(e["_spt"]))))
-        within = F.transform(bound, lambda b: F.filter("_all", lambda e: near2(e["_spt"]) <= b))
-        self.table = grid.repartition("_cx", "_cy").select("_cx", "_cy", F.element_at(within, 1).alias("_cands"))
+        bound = F.array(F.array_min(F.transform("_cands", lambda e: far2(e["_spt"]))))
+        within = F.transform(bound, lambda b: F.filter("_cands", lambda e: near2(e["_spt"]) <= b))
+        return grid.select("_cx", "_cy", F.element_at(within, 1).alias("_cands"))
 
     def nearest(self, points: DataFrame, point_col: str, out: str) -> DataFrame:
         """Add column ``out``: id of the site at the least distance (ties: lowest id)."""

@@ -242,3 +242,13 @@ def test_polygons_with_many_corners_send_each_edge_about_once(spark):
 
     near = {(i, pid): inside(x, y, pid) for i, (x, y) in points for pid in range(100)}
     assert {k for k in got if near[k] is not None} == {k for k, held in near.items() if held}
+
+
+@pytest.mark.parametrize("sphere", [False, True])
+def test_few_sites_are_compared_with_each_point(spark, sphere):
+    rnd = random.Random(3)
+    sites = spark.createDataFrame([(i, (rnd.uniform(-8.7, -8.5), rnd.uniform(41.1, 41.3))) for i in range(63)],
+                                  "id long, location struct<x: double, y: double>")
+    near = SJ.PlanarSites(sites, "location", "id", sphere=sphere)
+    inner = near.table.where(F.col("_cx").between(near.gx[0] + 1, near.gx[1] - 1) & F.col("_cy").between(near.gy[0] + 1, near.gy[1] - 1))
+    assert inner.agg(F.avg(F.size("_cands"))).first()[0] < 5
