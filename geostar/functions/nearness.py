@@ -1,0 +1,120 @@
+"""Whether shapes lie within a distance of each other, decided for many pairs at once.
+
+The rules are those of :func:`geostar.functions.geometry.shape_dwithin`.  That
+one walks the edges of one pair after the other; here a batch of pairs is
+compared as arrays, which counts where layers have many pairs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from geostar.functions.geometry import Shape
+
+#: So many items are compared at once, or those of one item with one shape.
+BLOCK = 1 << 19
+
+
+class _Lists:
+    """An Arrow column of lists of structs: where each list starts, its length, and the fields as arrays (NULL is NaN)."""
+
+    def __init__(self, lists: pa.ListArray):
+        offsets = lists.offsets.to_numpy()
+        self.start, self.size = offsets[:-1].astype(np.int64), np.diff(offsets).astype(np.int64)
+        items = lists.values
+        self.at = {f.name: v.to_numpy(zero_copy_only=False).astype(float) for f, v in zip(items.type, items.flatten())}
+
+
+def _numbered(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's row and the positions of its items, for all lists in one go."""
+    row = np.repeat(np.arange(len(size)), size)
+    return row, np.arange(len(row)) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def _meetings(a: _Lists, b: _Lists, pairs: np.ndarray) -> Iterator[tuple]:
+    """Blocks of ``pair of each item of a, its number in the block, item of a, item of b``, where each item of a meets all of b's list."""
+    row, i = _numbered(a.start[pairs], a.size[pairs])
+    pair = pairs[row]
+    block = np.cumsum(b.size[pair]) // BLOCK
+    for part in np.split(np.arange(len(pair)), np.flatnonzero(np.diff(block)) + 1):
+        n, j = _numbered(b.start[pair[part]], b.size[pair[part]])
+        yield pair[part], n, i[part][n], j
+
+
+def _holding(starts: _Lists, area: _Lists, pairs: np.ndarray) -> np.ndarray:
+    """Those pairs where the polygon covers one of the points."""
+    found = [pairs[:0]]
+    for pair, n, i, j in _meetings(starts, area, pairs):
+        px, py = starts.at["x"][i], starts.at["y"][i]
+        x1, y1, x2, y2 = (area.at[k][j] for k in ("x1", "y1", "x2", "y2"))
+        cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+        straddles = (y1 > py) != (y2 > py)
+        odd = np.bincount(n, straddles & ((y2 > y1) == (cross > 0)), len(pair)) % 2 == 1
+        unknown = np.isnan(y1 + y2 + py) | (straddles & np.isnan(cross))
+        odd &= np.bincount(n, unknown, len(pair)) == 0
+        on = (cross == 0) & (px >= np.fmin(x1, x2)) & (px <= np.fmax(x1, x2)) & (py >= np.fmin(y1, y2)) & (py <= np.fmax(y1, y2))
+        found.append(pair[odd | (np.bincount(n, on, len(pair)) > 0)])
+    return np.concatenate(found)
+
+
+def _distance2(px, py, x1, y1, x2, y2) -> np.ndarray:
+    """Squared distance of points from segments."""
+    dx, dy = x2 - x1, y2 - y1
+    len2 = dx * dx + dy * dy
+    t = np.where(len2 > 0, ((px - x1) * dx + (py - y1) * dy) / np.where(len2 > 0, len2, 1.0), 0.0)
+    t = np.fmin(np.fmax(t, 0.0), 1.0)
+    ex, ey = px - (x1 + t * dx), py - (y1 + t * dy)
+    return ex * ex + ey * ey
+
+
+def _crossing(e: tuple, f: tuple) -> np.ndarray:
+    """Whether two closed segments share a point."""
+    def side(s, px, py):
+        return np.sign((s[2] - s[0]) * (py - s[1]) - (s[3] - s[1]) * (px - s[0]))
+
+    def on(s, px, py, o):
+        return (o == 0) & (px >= np.fmin(s[0], s[2])) & (px <= np.fmax(s[0], s[2])) & (py >= np.fmin(s[1], s[3])) & (py <= np.fmax(s[1], s[3]))
+
+    o1, o2, o3, o4 = side(e, f[0], f[1]), side(e, f[2], f[3]), side(f, e[0], e[1]), side(f, e[2], e[3])
+    return ((o1 * o2 < 0) & (o3 * o4 < 0)) | on(e, f[0], f[1], o1) | on(e, f[2], f[3], o2) | on(f, e[0], e[1], o3) | on(f, e[2], e[3], o4)
+
+
+def _close(a: _Lists, b: _Lists, pairs: np.ndarray, d: float, strict: bool) -> np.ndarray:
+    """Those pairs where two edges lie within ``d``; a box test picks the edges to be compared."""
+    found = [pairs[:0]]
+    for pair, n, i, j in _meetings(a, b, pairs):
+        near = np.ones(len(n), bool)
+        for k in "xy":
+            e1, e2, f1, f2 = a.at[k + "1"][i], a.at[k + "2"][i], b.at[k + "1"][j], b.at[k + "2"][j]
+            near &= ~((np.fmin(e1, e2) - d > np.fmax(f1, f2)) | (np.fmin(f1, f2) - d > np.fmax(e1, e2)))
+        n, i, j = n[near], i[near], j[near]
+        e, f = (tuple(s.at[k][at] for k in ("x1", "y1", "x2", "y2")) for s, at in ((a, i), (b, j)))
+        least = np.fmin(np.fmin(_distance2(f[0], f[1], *e), _distance2(f[2], f[3], *e)),
+                        np.fmin(_distance2(e[0], e[1], *f), _distance2(e[2], e[3], *f)))
+        hit = (least < d * d if strict else least <= d * d) | _crossing(e, f)
+        found.append(pair[n[hit]])
+    return np.concatenate(found)
+
+
+def shapes_within(a: Shape, b: Shape, d: float, strict: bool = False) -> Column:
+    """Whether two shapes lie within ``d`` (under ``d`` if ``strict``); one of them at least has edges, and ``d`` is above 0 if ``strict``."""
+    a_holds, b_holds = a.kind == "polygons", b.kind == "polygons"
+
+    @F.arrow_udf("boolean")
+    def within(a_edges: pa.Array, a_starts: pa.Array, b_edges: pa.Array, b_starts: pa.Array) -> pa.Array:
+        ae, at, be, bt = (_Lists(v) for v in (a_edges, a_starts, b_edges, b_starts))
+        hit = np.zeros(len(a_edges), bool)
+        with np.errstate(invalid="ignore", over="ignore"):
+            if b_holds:
+                hit[_holding(at, be, np.flatnonzero(~hit))] = True
+            if a_holds:
+                hit[_holding(bt, ae, np.flatnonzero(~hit))] = True
+            hit[_close(ae, be, np.flatnonzero(~hit), d, strict)] = True
+        return pa.array(hit)
+
+    return within(a.edges, a.starts, b.edges, b.starts)
