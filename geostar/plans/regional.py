@@ -18,11 +18,14 @@ from geostar.functions.nearness import shapes_within
 from geostar.functions.overlay import overlap_area
 from geostar.functions.time import ratio
 from geostar.operators.spatial_join import spatial_pairs
+from geostar.sources.tables import materialize, new_work_dir
 
 # Grid cell size in metres for joins between regional layers.
 REGION_CELL = 1000.0
 # Coarser cells for joins against whole towns.
 TOWN_CELL = 2500.0
+# So many areas with the fewest votes are searched for pubs first.
+FIRST_AREAS = 1000
 
 
 def _named(df: DataFrame, name: str | None, col: str = "name") -> DataFrame:
@@ -190,12 +193,24 @@ def areas_near_roads(areas: DataFrame, roads: DataFrame, d: float = 50.0) -> Dat
 def pubs_by_nearby_votes(pubs: DataFrame, areas: DataFrame, d: float = 500.0, k: int = 2) -> DataFrame:
     """Pubs sharing a name with the ``k`` pub-area pairs within ``d`` having the fewest green votes.
 
-    The ``k`` pairs come from a distributed top-k (ordered by green with NULLs
-    last, then pub gid, then area id); the pubs follow with a semi join on name.
+    Pairs are ordered by green with NULLs last, then pub gid, then area id.
+    Areas with fewer votes come first, so they are paired with the pubs first.
+    Once these give ``k`` pairs, no other area can have a pair among the first
+    ``k``; until then, ever more areas take part, in the end all.
     """
-    p = within_pairs(pubs.select("gid", "name", "geom"), "geom", "point",
-                     areas.select("id", "green", "geom"), "geom", "polygons", d)
-    top = p.orderBy(F.col("r_green").asc_nulls_last(), F.col("gid").asc(), F.col("r_id").asc()).limit(k)
+    spark = pubs.sparkSession
+    order = [F.col("r_green").asc_nulls_last(), F.col("gid").asc(), F.col("r_id").asc()]
+    votes = areas.select("green").dropna()
+    n = FIRST_AREAS
+    while True:
+        few = votes.orderBy("green").limit(n).agg(F.count("green").alias("n"), F.max("green").alias("most")).first()
+        some = areas if few.n < n else areas.where(F.col("green") <= few.most)
+        p = within_pairs(pubs.select("gid", "name", "geom"), "geom", "point",
+                         some.select("id", "green", "geom"), "geom", "polygons", d)
+        top = materialize(spark, p.orderBy(*order).limit(k).select("name"), new_work_dir(spark, "fewest-votes"))
+        if few.n < n or top.count() == k:
+            break
+        n *= 16
     names = top.select(F.col("name").alias("_n"))
     return pubs.join(names, pubs["name"] == F.col("_n"), "left_semi").select("gid", "name")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geostar.functions import geometry as G
 from geostar.functions import nearness
 from geostar.operators.spatial_join import spatial_pairs
+from geostar.plans import regional
 from geostar.plans.regional import within_pairs
 
 LINES = "id int, geom array<array<struct<x: double, y: double>>>"
@@ -62,3 +63,18 @@ def test_shapes_of_any_size_are_compared_in_blocks(monkeypatch):
     whole = set(nearness._close(a, b, pairs, 1.0, False))
     monkeypatch.setattr(nearness, "BLOCK", 5)
     assert 0 < len(whole) < 60 and set(nearness._close(a, b, pairs, 1.0, False)) == whole
+
+
+def test_areas_with_more_votes_are_searched_only_if_needed(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(regional, "FIRST_AREAS", 2)
+    monkeypatch.setattr(regional, "within_pairs", lambda *a: searched.append(a[3].count()) or within_pairs(*a))
+    pubs = spark.sql("SELECT int(id) AS gid, concat('pub ', id % 5) AS name, struct(id * 1000D AS x, 0D AS y) AS geom FROM range(60)")
+    # Made-up areas in a row; the first ``far`` of them lie off all pubs, and the last has no count.
+    areas = lambda far: spark.sql(f"""SELECT int(id) AS id, if(id = 59, NULL, int(id)) AS green, array(array(array(
+        struct(x, y), struct(x + 9 AS x, y), struct(x, y + 9 AS y), struct(x, y)))) AS geom
+        FROM (SELECT id, id * 1000D AS x, if(id < {far}, 9000D, 0D) AS y FROM range(60))""")
+    for far, names, sizes in ((0, {"pub 0", "pub 1"}, [2]), (3, {"pub 3", "pub 4"}, [2, 32]), (58, {"pub 3", "pub 4"}, [2, 32, 60])):
+        searched.clear()
+        assert {r.name for r in regional.pubs_by_nearby_votes(pubs, areas(far), 5.0).collect()} == names
+        assert searched == sizes
