@@ -28,6 +28,8 @@ from geostar.sources.tables import materialize, new_work_dir
 MIN_WORDS = 50
 #: Words in a line, or all of a run where that is shorter.
 LINE = 16
+#: Texts hashed at a time; the hashes of a whole Arrow batch of long texts would take several times their size.
+ROWS = 250
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -77,10 +79,17 @@ def _marks(lines: np.ndarray, window: int) -> np.ndarray:
     return marks[np.concatenate([[True] * 2, (marks[2:] != marks[1:-1]) | (marks[1:-1] != marks[:-2])])[: len(marks)]]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _selected(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The number of words of each text, a hash of them all, and the selected line hashes."""
     size, window, _ = _windows(least)
-    for batch in batches:
+    for batch in _slices(batches):
         texts = [word_hashes(t.as_py()) for t in batch.column("text")]
         marks = [_marks(_runs(words, size), window).view(np.int64) for words in texts]
         whole = np.array([(words * _powers(_BASES[1], len(words))).sum() for words in texts], np.uint64)
@@ -99,7 +108,7 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
     ``more`` hash a stretch, ``runs`` and ``mores`` its runs.
     """
     size, window, many = _windows(least)
-    for batch in batches:
+    for batch in _slices(batches):
         texts, firsts, parts = [], [], ([], [])
         starts, reach = [], 0
         for row, (text, repeated) in enumerate(zip(batch.column("text"), batch.column("repeated"))):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from geostar.llm.line_dedup import drop_repeated_lines
+import pyarrow as pa
+
+from geostar.llm.line_dedup import ROWS, _selected, drop_repeated_lines
 
 
 def _plain(docs: dict[int, str], least: int) -> dict[int, list[str]]:
@@ -69,3 +71,12 @@ def test_columns_of_any_name_stay(spark):
     df = spark.createDataFrame(rows, ["doc_id", "text", *names])
     got = sorted(tuple(r) for r in drop_repeated_lines(df, least=5).collect())
     assert got == [rows[0], *((r[0], "", *r[2:]) for r in rows[1:])]
+
+
+def test_few_texts_are_hashed_at_a_time():
+    texts = [" ".join(f"w{i}-{k}" for k in range(60)) for i in range(2 * ROWS + 1)]
+    ids = pa.array(range(len(texts)))
+    whole = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["id", "t", "text"])
+    got = list(_selected(iter([whole]), 50))
+    assert [len(batch) for batch in got] == [ROWS, ROWS, 1]
+    assert pa.concat_arrays([batch.column("id") for batch in got]) == ids
