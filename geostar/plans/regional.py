@@ -219,8 +219,10 @@ def votes_near_street(areas: DataFrame, towns: DataFrame, roads: DataFrame, town
     The road-area pairs are summed once and multiplied by the number of
     matching towns, which equals the sum over the triples without forming them.
     """
+    # Few files hold many areas, and each has many roads near it, so the areas are dealt to all tasks first.
+    tasks = int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     p = within_pairs(_named(roads, street).select("gid", "geom"), "geom", "lines",
-                     areas.select("id", "ndp", "geom"), "geom", "polygons", d)
+                     areas.select("id", "ndp", "geom").repartition(tasks, "id"), "geom", "polygons", d)
     pair_sum = p.agg(F.sum("r_ndp").alias("_s"))
     n_towns = _named(towns, town).agg(F.count(F.lit(1)).alias("_n"))
     return pair_sum.crossJoin(n_towns).select(

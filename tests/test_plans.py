@@ -43,3 +43,9 @@ def test_endpoint_lookups_broadcast_the_layer_and_keep_trips_in_place(spark, sf0
 def test_geometry_measures_stay_in_the_jvm(spark, sf001):
     for name in ("voting_area_measures", "road_measures", "total_road_length", "trip_distance_sphere"):
         assert "EvalPython" not in plan_text(getattr(J, name)(spark, sf001)), name
+
+
+def test_areas_near_a_street_are_dealt_to_all_tasks(spark, sf001):
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    text = plan_text(J.votes_near_street(spark, sf001))
+    assert f", {tasks}), REPARTITION_BY_NUM" in text
