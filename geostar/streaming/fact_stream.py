@@ -52,15 +52,19 @@ def facts_of(trips: DataFrame, stands: DataFrame, parishes: DataFrame) -> DataFr
 
 def start_fact_stream(spark: SparkSession, source_dir: str, stands: DataFrame, parishes: DataFrame,
                       out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume, from ``checkpoint_dir``) the fact stream over ``source_dir``.
 
     With ``available_now`` the query processes what has arrived and stops;
-    otherwise it keeps running on new files.
+    otherwise it keeps running on new files.  A batch takes files up to one of
+    the two limits; each batch has a fixed cost, so where trips arrive in many
+    small files a limit in bytes needs fewer batches.
     """
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
