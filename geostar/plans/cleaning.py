@@ -3,15 +3,13 @@
 A trip is one id of the raw log; rows repeating an id are identical copies.
 Because copies are identical, every rule gives them the same verdict, so the
 filters run before the de-duplication and only surviving, projected rows are
-shuffled.  De-duplication is an aggregate on ``id`` whose partial step runs
-map-side, so even a huge group of copies collapses before the exchange.
+shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geostar.functions import geometry as G
 from geostar.functions import time as TM
@@ -40,24 +38,12 @@ def delete_where(df: DataFrame, cond: Column) -> DataFrame:
 def unique_trips(trips: DataFrame) -> DataFrame:
     """One row per trip id (copies of an id are identical).
 
-    Point structs are flattened to primitive columns around the aggregate so
-    that it plans as a hash aggregate with a map-side partial step (``first``
-    over struct values would force a sort-based aggregate), then rebuilt.
+    Few trips have copies.  An aggregate by id would hold nearly every row that
+    its task reads, once before the shuffle and once after it, and spill.  So
+    trips are dealt by id first, and each partition is sorted once.
     """
-    points = [f.name for f in trips.schema.fields if isinstance(f.dataType, T.StructType)]
-    if not points:
-        return trips.dropDuplicates(["id"])
-    flat = trips.select(
-        *[F.col(c) for c in trips.columns if c not in points],
-        *[e for p in points for e in (
-            F.col(p).isNull().alias(f"_{p}_null"), F.col(p)["x"].alias(f"_{p}_x"), F.col(p)["y"].alias(f"_{p}_y"))],
-    )
-    unique = flat.dropDuplicates(["id"])
-    rebuilt = {
-        p: F.when(~F.col(f"_{p}_null"), F.struct(F.col(f"_{p}_x").alias("x"), F.col(f"_{p}_y").alias("y"))).alias(p)
-        for p in points
-    }
-    return unique.select(*[rebuilt.get(c, F.col(c)) for c in trips.columns])
+    place = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return trips.repartition("id").withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def clean_trips(trips: DataFrame, min_seconds: int = MIN_SECONDS, min_metres: float = MIN_METRES) -> DataFrame:

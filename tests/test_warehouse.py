@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import geostar.jobs as J
 from geostar.operators.keys import surrogate_keys, upsert_dimension
 from geostar.plans import warehouse as W
-from geostar.plans.cleaning import clean_trips
+from geostar.plans.cleaning import clean_trips, unique_trips
 from geostar.sources.tables import scan_table
 
 TRIP = ("id bigint, initial_ts bigint, final_ts bigint, taxi_id int, "
@@ -68,6 +68,15 @@ def test_short_and_near_rules(spark):
     assert sorted(r.id for r in clean_trips(df).collect()) == [3, 4, 6]
 
 
+def test_copies_go_without_an_aggregate_that_holds_all_trips(spark, capsys):
+    trips = spark.createDataFrame([(1, 7), (2, 8), (1, 7), (3, None), (1, 7)], "id long, taxi_id int")
+    unique = unique_trips(trips)
+    unique.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+    assert sorted(tuple(r) for r in unique.collect()) == [(1, 7), (2, 8), (3, None)]
+
+
 def test_fact_minutes_are_rounded_once(spark):
     trips = spark.createDataFrame(
         [(1, 7, 0, 90, 1, 1), (2, 7, 3600 * 24 * 365, 3600 * 24 * 365 + 90, 1, 1)],
