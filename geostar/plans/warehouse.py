@@ -42,7 +42,7 @@ from geostar.operators.spatial_join import (
     first_polygon_containing,
 )
 from geostar.plans.cleaning import TRIP_COLUMNS, clean_trips, early_reason, unique_trips
-from geostar.sources.tables import materialize, materialize_split, new_work_dir, scan_table, write_table
+from geostar.sources.tables import materialize, new_work_dir, scan_table, write_table
 
 # Grid cell sizes, in degrees, for the parish and stand lookups.
 PARISH_CELL = 0.01
@@ -190,13 +190,11 @@ def locate_trips(spark: SparkSession, cleaned: DataFrame, parishes: DataFrame, s
                  work: str) -> Located:
     """Attach parish and snapped stand to both ends; keep trips located at both ends.
 
-    Writes every placed trip split by its ``located`` flag (the unlocated ones
+    Writes every placed trip with its ``located`` flag (the unlocated ones
     feed the rejections), the location dimension and the located trips under
     ``work``.
     """
-    placed_all = materialize_split(
-        spark, place_endpoints(cleaned, parishes, stands, keep_unlocated=True), f"{work}/placed", "located"
-    )
+    placed_all = materialize(spark, place_endpoints(cleaned, parishes, stands, keep_unlocated=True), f"{work}/placed")
     placed = placed_all.where(F.col("located")).drop("located")
     local = materialize(spark, dim_location_by_endpoint(placed), f"{work}/local")
     located = materialize(spark, attach_local_ids(placed, local), f"{work}/located")
@@ -336,12 +334,9 @@ def build_snap(spark: SparkSession, raw_trips: DataFrame, stands: DataFrame, par
                root: str | None = None, validate: bool = True) -> Warehouse:
     """Snap-variant load: clean, locate, dimensions, facts, checks."""
     root = root or new_work_dir(spark, "snap")
-    # One de-duplication, written split by the cleaning rule a trip fails.
-    classified = materialize_split(
-        spark,
-        unique_trips(raw_trips.select(*TRIP_COLUMNS)).withColumn("rule", early_reason()),
-        f"{root}/_classified",
-        "rule",
+    # One de-duplication, written with the cleaning rule a trip fails; a folder for each rule would need one more sort.
+    classified = materialize(
+        spark, unique_trips(raw_trips.select(*TRIP_COLUMNS)).withColumn("rule", early_reason()), f"{root}/_classified"
     )
     cleaned = classified.where(F.col("rule").isNull()).drop("rule")
     loc = locate_trips(spark, cleaned, parishes, stands, f"{root}/_work")

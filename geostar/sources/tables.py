@@ -65,17 +65,6 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize_split(spark: SparkSession, df: DataFrame, path: str, by: str) -> DataFrame:
-    """Write ``df`` partitioned by column ``by`` in one pass and read it back.
-
-    Later readers filter on ``by`` and read only the folders they need.  The
-    schema is given on read, so an empty input still reads back.
-    """
-    write_table(df, path, partition_by=[by])
-    back = spark.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
-
-
 def sql_select(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run SQL over registered views, with named parameters (``:name``) bound safely."""
     return spark.sql(sql, args=args) if args else spark.sql(sql)

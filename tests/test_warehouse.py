@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def test_dimensions_are_numbered_in_order(spark, snap):
     assert order == sorted(order)
 
 
+def test_trips_are_not_sorted_into_folders(spark, snap):
+    for table in ("_classified", "_work/placed"):
+        assert not [f for f in os.listdir(f"{snap.root}/{table}") if "=" in f]
+
+
 def test_short_and_near_rules(spark):
     rows = [
         (1, 0, -5, 1, {"x": 0.0, "y": 0.0}, {"x": 0.1, "y": 0.0}),
