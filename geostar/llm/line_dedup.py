@@ -17,7 +17,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -181,15 +181,16 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copied = marks.where(F.col("words") >= least).groupBy("t", "whole").agg(F.min(F.struct("id")).alias("of"), F.count(F.lit(1)).alias("n"))
     copied = materialize(spark, copied.where("n > 1").drop("n"), new_work_dir(spark, "copied"))
     is_copy = F.col("of").isNotNull() & ~F.col("id").eqNullSafe(F.col("of.id"))
-    marks = marks.join(copied.hint("merge"), ["t", "whole"], "left").select("id", "t", "words", is_copy.alias("copy"), F.when(~is_copy, F.col("marks")).alias("marks"))
+    marks = marks.join(copied.hint("shuffle_hash"), ["t", "whole"], "left").select("id", "t", "words", is_copy.alias("copy"), F.when(~is_copy, F.col("marks")).alias("marks"))
     marks = materialize(spark, marks, new_work_dir(spark, "marks"))
     copies = marks.where("copy").select("id", "t", F.array(F.lit(0), F.col("words") - 1).alias("runs"))
     marks = marks.where("NOT copy").select("id", "t", F.explode("marks").alias("mark"))
     often = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     often = materialize(spark, often, new_work_dir(spark, "often"))
-    hits = marks.join(often.hint("merge"), "mark").groupBy("id", "t").agg(F.collect_set("mark").alias("repeated"))
+    hits = marks.join(often.hint("shuffle_hash"), "mark").groupBy("id", "t").agg(F.collect_set("mark").alias("repeated"))
     hits = hits.select(F.col("id").alias("_id"), F.col("t").alias("_t"), "repeated")
-    near = texts.join(hits.hint("merge"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("t") == F.col("_t"))).drop("_id", "_t")
+    # Hashing the few hits of a partition spares sorting the texts.
+    near = texts.join(hits.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("t") == F.col("_t"))).drop("_id", "_t")
     found = near.mapInArrow(
         partial(_matches, least=least), f"id {kind}, t bigint, first int, whole bigint, more bigint, runs array<bigint>, mores array<int>"
     )
@@ -199,21 +200,22 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     firsts = materialize(spark, firsts, new_work_dir(spark, "firsts"))
     stretches = found.select("id", "t", "first", (F.col("first") + F.size("runs") + least - 2).alias("last"), "whole", "more")
     origins = firsts.where("n > 1").select("whole", "more", F.struct("origin.id", "origin.t", "origin.first").alias("origin"))
-    spans = _later(stretches, origins, ["whole", "more"], least)
+    spans = _later(stretches.join(origins.hint("merge"), ["whole", "more"]), least)
     runs = firsts.select("origin.id", "origin.t", "origin.first", F.posexplode(F.arrays_zip("origin.runs", "origin.mores")).alias("k", "run"))
-    runs = runs.select("id", "t", (F.col("first") + F.col("k")).alias("first"), (F.col("first") + F.col("k") + least - 1).alias("last"), "run.runs", "run.mores")
-    often = runs.groupBy("runs", "mores").agg(F.min(F.struct("id", "t", "first")).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    spans = spans.union(_later(runs, materialize(spark, often, new_work_dir(spark, "origins")), ["runs", "mores"], least))
+    runs = runs.select("id", "t", (F.col("first") + F.col("k")).alias("first"), "run.runs", "run.mores")
+    # Nearly all of these runs differ, so they are shuffled once, and each meets its first place in the sorted order.
+    places = Window.partitionBy("runs", "mores").orderBy("id", "t", "first")
+    runs = runs.withColumn("origin", F.first(F.struct("id", "t", "first")).over(places)).withColumn("last", F.col("first") + least - 1)
+    spans = spans.union(_later(runs, least))
     return spans.groupBy("id", "t").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("runs")).union(copies.distinct())
 
 
-def _later(found: DataFrame, origins: DataFrame, key: list[str], least: int) -> DataFrame:
-    """First and last word of what repeats its origin."""
-    later = found.join(origins.hint("merge"), key)
+def _later(found: DataFrame, least: int) -> DataFrame:
+    """First and last word of what repeats its ``origin``."""
     same = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("t") == F.col("origin.t"))
     # A run may overlap its own first place, as when one word fills a text; the first place stays whole.
     start = F.when(same, F.greatest("first", F.col("origin.first") + least)).otherwise(F.col("first"))
-    return later.where(~same | (F.col("first") > F.col("origin.first"))).select("id", "t", start.alias("first"), "last")
+    return found.where(~same | (F.col("first") > F.col("origin.first"))).select("id", "t", start.alias("first"), "last")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_WORDS) -> DataFrame:
@@ -226,8 +228,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     runs = materialize(spark, repeated_runs(docs, id_col, text_col, least), new_work_dir(spark, "repeats"))
     packed = pack(docs, own=F.col(id_col), hash=F.xxhash64(text_col))
-    # The runs grow with the corpus, so they are never broadcast.
-    joined = packed.join(runs.hint("merge"), F.col("own").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("t")), "left")
+    # The runs grow with the corpus, so they are never broadcast; hashing those of a partition spares sorting the texts.
+    joined = packed.join(runs.hint("shuffle_hash"), F.col("own").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("t")), "left")
     text, repeated = F.col("doc").getField(text_col), F.col("runs").isNotNull()
     # Only texts that change are sent to Python.
     cleaned = F.when(repeated, _without(F.when(repeated, text), F.col("runs"))).otherwise(text)

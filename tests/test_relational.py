@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import time
+from glob import glob
+
 from pyspark.sql import functions as F
 
 from geostar.functions.geometry import build_geometry
 from geostar.operators.relational import semi_join, sort_rows, top_k, update_by_key
-from geostar.sources.tables import scan_table
+from geostar.sources.tables import scan_table, write_table
 
 
 def test_sort_rows_null_placement(spark):
@@ -57,3 +62,21 @@ def test_sql_select_binds_named_parameters(spark, sf001):
     got = sql_select(spark, "SELECT count(*) AS n FROM films_view WHERE length > :minimum", {"minimum": 100}).first()
     want = scan(spark, sf001, "films").where(F.col("length") > 100).count()
     assert got["n"] == want
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
+    root = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+
+    def files() -> set[str]:
+        return {f for place in ("", "spark-*/") for f in glob(f"{root}/{place}blockmgr-*/*/shuffle_*.data")}
+
+    before = files()
+    write_table(spark.range(1000).repartition(3), str(tmp_path / "table"))
+    # Spark deletes them in the background.
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    rows = spark.range(1000).repartition(3)
+    rows.write.format("noop").mode("overwrite").save()
+    assert files() - before
