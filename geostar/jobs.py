@@ -57,7 +57,7 @@ def trip_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     The snap build writes this side table from the same passes that clean and
     locate the trips, so it costs no extra scan or shuffle.
     """
-    return spark.read.parquet(W.snap_warehouse(spark, data_dir).root + "/_rejected_trips").select("id", "reason")
+    return spark.read.parquet(W.snap_warehouse(spark, data_dir).root + "/_classified").select("id", "reason")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,8 @@ def stand_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the snap and the nearest load place the same trip endpoints."""
     nearest = W.nearest_warehouse(spark, data_dir)
-    return RP.compare_loads(locate_trips(spark, data_dir), spark.read.parquet(f"{nearest.root}/_moved"), nearest.table("local"))
+    moved = spark.read.parquet(f"{nearest.root}/_moved")
+    return RP.compare_loads(locate_trips(spark, data_dir), dim_location_by_endpoint(spark, data_dir), moved, nearest.table("local"))
 
 
 # --- trip analyses ---------------------------------------------------------------

@@ -134,26 +134,32 @@ def stand_flows(wh: Warehouse) -> DataFrame:
     )
 
 
-def compare_loads(located: DataFrame, moved: DataFrame, local_by_stand: DataFrame) -> DataFrame:
+def compare_loads(located: DataFrame, local: DataFrame, moved: DataFrame, local_by_stand: DataFrame) -> DataFrame:
     """Trip endpoints per pair of parishes that the two loads give them, and how often both choose the same stand.
 
-    ``located`` are the snap load's trips, ``moved`` those of the nearest load,
-    and ``local_by_stand`` tells the parish of each stand.  Endpoints are counted
-    by parish and stands before the nearest stand's parish is looked up.
+    ``located`` are the snap load's trips and ``local`` its locations; ``moved``
+    are the nearest load's trips, and ``local_by_stand`` tells the parish of each
+    stand.  Trips meet with the ids of their places only.  Endpoints are counted
+    by these before parishes are looked up.
     """
-    t = moved.select("id", *[F.col(f"{end}_stand_id").alias(f"{end}_nearest") for end in ("initial", "final")])
+    snap = located.select("id", "initial_local_id", "final_local_id")
     ends = F.array(*[
-        F.struct(F.col(f"{end}_freguesia").alias("snap_freguesia"), F.col(f"{end}_concelho").alias("snap_concelho"),
-                 F.col(f"{end}_stand_id").alias("snap_stand"), F.col(f"{end}_nearest").alias("stand_id"))
+        F.struct(F.col(f"{end}_local_id").alias("local_id"), F.col(f"{end}_stand_id").alias("stand_id"))
         for end in ("initial", "final")
     ])
-    by_stand = t.join(located, "id", "left").select(F.explode(ends).alias("e")).select("e.*").groupBy(
-        "snap_freguesia", "snap_concelho", "stand_id"
-    ).agg(
-        F.count(F.lit(1)).alias("endpoints"), F.count_if(F.col("snap_stand") == F.col("stand_id")).alias("same_stand"),
-        F.count_if(F.col("snap_stand") != F.col("stand_id")).alias("other_stand"),
-    )
+    by_place = moved.select("id", "initial_stand_id", "final_stand_id").join(snap, "id", "left").select(
+        F.explode(ends).alias("e")
+    ).groupBy("e.local_id", "e.stand_id").agg(F.count(F.lit(1)).alias("endpoints"))
+    place = local.select("local_id", F.col("freguesia").alias("snap_freguesia"), F.col("concelho").alias("snap_concelho"),
+                         F.col("stand_id").alias("snap_stand"))
     parish = local_by_stand.select("stand_id", F.col("freguesia").alias("nearest_freguesia"), F.col("concelho").alias("nearest_concelho"))
-    return by_stand.join(maybe_broadcast(parish), "stand_id", "left").groupBy(
-        "snap_freguesia", "snap_concelho", "nearest_freguesia", "nearest_concelho"
-    ).agg(*[F.sum(c).alias(c) for c in ("endpoints", "same_stand", "other_stand")])
+    placed = by_place.join(maybe_broadcast(place), "local_id", "left").join(maybe_broadcast(parish), "stand_id", "left")
+
+    def endpoints_where(cond):
+        return F.sum(F.when(cond, F.col("endpoints")).otherwise(0))
+
+    return placed.groupBy("snap_freguesia", "snap_concelho", "nearest_freguesia", "nearest_concelho").agg(
+        F.sum("endpoints").alias("endpoints"),
+        endpoints_where(F.col("snap_stand") == F.col("stand_id")).alias("same_stand"),
+        endpoints_where(F.col("snap_stand") != F.col("stand_id")).alias("other_stand"),
+    )

@@ -126,23 +126,31 @@ def slot_columns(epoch: str = "initial_ts", tz: str = "UTC") -> list:
 
 
 def place_endpoints(trips: DataFrame, parishes: DataFrame, stands: DataFrame,
-                    snap_metres: float = SNAP_METRES, keep_unlocated: bool = False) -> DataFrame:
+                    snap_metres: float = SNAP_METRES, keep_rejected: bool = False) -> DataFrame:
     """Parish (lowest (concelho, freguesia) whose interior holds the point) and
     snapped stand of both endpoints, for trips located at both ends.
 
-    With ``keep_unlocated`` every trip is returned with a ``located`` flag
-    instead, so one pass serves both the located trips and the rejected ones.
+    With ``keep_rejected`` the trips may be uncleaned, and every trip is
+    returned with the first rule it fails as ``reason`` (null for a located
+    one), so one pass serves both the located trips and the rejected ones.
     """
+    if keep_rejected:
+        # A trip that fails a cleaning rule needs no place.
+        kept = F.col("reason").isNull()
+        trips = trips.withColumn("reason", early_reason()).withColumns(
+            {p: F.when(kept, F.col(p)) for p in ("initial_point", "final_point")}
+        )
     parish = PolygonLookup(parishes, "geom", ["concelho", "freguesia"], PARISH_CELL)
     t = parish.first(trips, "initial_point", "_ip")
     t = parish.first(t, "final_point", "_fp")
     located = F.col("_ip").isNotNull() & F.col("_fp").isNotNull()
-    t = t.withColumn("located", located) if keep_unlocated else t.where(located)
+    unlocated = F.when(~located, F.lit("unlocated"))
+    t = t.withColumn("reason", F.coalesce("reason", unlocated)) if keep_rejected else t.where(located)
     near = SphereSites(stands, "location", "id", snap_metres, STAND_CELL)
     t = near.pick(t, "initial_point", True, "_is", "nearest")
     t = near.pick(t, "final_point", True, "_fs", "nearest")
     return t.select(
-        *(["located"] if keep_unlocated else []),
+        *(["reason"] if keep_rejected else []),
         "id", "taxi_id", "initial_ts", "final_ts",
         F.col("_ip")["freguesia"].alias("initial_freguesia"),
         F.col("_ip")["concelho"].alias("initial_concelho"),
@@ -183,22 +191,22 @@ def attach_local_ids(placed: DataFrame, local: DataFrame) -> DataFrame:
 class Located:
     trips: DataFrame  # one row per located trip, with local ids
     local: DataFrame  # the location dimension
-    unlocated: DataFrame  # placed trips with an end outside all parishes
+    rejected: DataFrame  # id and reason of every other trip
 
 
-def locate_trips(spark: SparkSession, cleaned: DataFrame, parishes: DataFrame, stands: DataFrame,
+def locate_trips(spark: SparkSession, trips: DataFrame, parishes: DataFrame, stands: DataFrame,
                  work: str) -> Located:
-    """Attach parish and snapped stand to both ends; keep trips located at both ends.
+    """Clean trips and attach parish and snapped stand to both ends; keep trips located at both ends.
 
-    Writes every placed trip with its ``located`` flag (the unlocated ones
-    feed the rejections), the location dimension and the located trips under
-    ``work``.
+    Writes every trip with its places and the reason to reject it, the location
+    dimension and the located trips under ``work``.  Points take most of a
+    trip's room, so they are not written.
     """
-    placed_all = materialize(spark, place_endpoints(cleaned, parishes, stands, keep_unlocated=True), f"{work}/placed")
-    placed = placed_all.where(F.col("located")).drop("located")
+    placed_all = materialize(spark, place_endpoints(trips, parishes, stands, keep_rejected=True), f"{work}/placed")
+    placed = placed_all.where(F.col("reason").isNull()).drop("reason")
     local = materialize(spark, dim_location_by_endpoint(placed), f"{work}/local")
     located = materialize(spark, attach_local_ids(placed, local), f"{work}/located")
-    return Located(located, local, placed_all.where(~F.col("located")))
+    return Located(located, local, placed_all.where(F.col("reason").isNotNull()).select("id", "reason"))
 
 
 # --- dimensions ------------------------------------------------------------------
@@ -334,15 +342,9 @@ def build_snap(spark: SparkSession, raw_trips: DataFrame, stands: DataFrame, par
                root: str | None = None, validate: bool = True) -> Warehouse:
     """Snap-variant load: clean, locate, dimensions, facts, checks."""
     root = root or new_work_dir(spark, "snap")
-    # One de-duplication, written with the cleaning rule a trip fails; a folder for each rule would need one more sort.
-    classified = materialize(
-        spark, unique_trips(raw_trips.select(*TRIP_COLUMNS)).withColumn("rule", early_reason()), f"{root}/_classified"
-    )
-    cleaned = classified.where(F.col("rule").isNull()).drop("rule")
-    loc = locate_trips(spark, cleaned, parishes, stands, f"{root}/_work")
-    unlocated = loc.unlocated.select("id", F.lit("unlocated").alias("reason"))
-    early = classified.where(F.col("rule").isNotNull()).select("id", F.col("rule").alias("reason"))
-    write_table(early.unionByName(unlocated), f"{root}/_rejected_trips")
+    loc = locate_trips(spark, unique_trips(raw_trips.select(*TRIP_COLUMNS)), parishes, stands, f"{root}/_work")
+    # Rejected trips, classified by reason; a folder for each reason would need one more sort.
+    write_table(loc.rejected, f"{root}/_classified")
     dims = {
         "stand": dim_stand(stands),
         "local": loc.local,

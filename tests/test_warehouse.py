@@ -61,6 +61,12 @@ def test_trips_are_not_sorted_into_folders(spark, snap):
         assert not [f for f in os.listdir(f"{snap.root}/{table}") if "=" in f]
 
 
+def test_snap_load_writes_no_points(spark, snap):
+    """Points take most of a trip's room, and are only needed to find its places."""
+    for table in ("_classified", "_work/placed", "_work/located"):
+        assert not [c for c in snap.table(table).columns if "point" in c]
+
+
 def test_short_and_near_rules(spark):
     rows = [
         (1, 0, -5, 1, {"x": 0.0, "y": 0.0}, {"x": 0.1, "y": 0.0}),
