@@ -63,17 +63,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     in full, so no document is lost.  Each row counts as a document, whatever
     its id.
     """
-    rows = materialize(spark, pack(docs, row=F.monotonically_increasing_id()), new_work_dir(spark, "rows"))
-    text = F.col("doc.text")
-    sizes = rows.select("doc.doc_id", F.xxhash64(text).alias("hash"), "row", "doc.source", word_count(text).alias("size"))
+    text_hash = F.xxhash64("text")
+    sizes = docs.select("doc_id", text_hash.alias("hash"), "source", word_count(F.col("text")).alias("size"))
     sizes = materialize(spark, sizes, new_work_dir(spark, "sizes"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     largest = sources.agg(F.max("source_size")).first()[0] or 0
     weighed = sources.withColumn("weight", F.pow(F.col("source_size"), 0.7))
     total = weighed.agg(F.sum(F.least(2 * F.col("source_size"), F.col("weight") * largest**0.3))).first()[0] or 0
     targets = source_targets(weighed, total).withColumn("target", F.greatest("target", "source_size"))
-    copies = mix_copies(sizes, targets, more_keys=["hash", "row"])
-    return unpack(take_copies(rows, copies, "row"), docs.columns)
+    copies = mix_copies(sizes, targets, more_keys=["hash"])
+    return take_copies(docs, copies, doc_id=F.col("doc_id"), source=F.col("source"), hash=text_hash)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geostar.llm.rows import pack, unpack
@@ -57,7 +57,8 @@ def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, more_keys: S
     one document.  The same rows and seed give the same mix.
 
     Where ``doc_id`` does not identify rows, ``more_keys`` names columns of
-    ``sizes`` that tell rows of one id apart; they reappear too.
+    ``sizes`` that tell rows of one id apart; they reappear too.  Rows equal in
+    all of these and in source and size are interchangeable.
 
     A source may hold most of all rows: its documents are numbered by a
     distributed sort, not by a window over the source.
@@ -79,8 +80,20 @@ def mix_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0, more_keys: S
     )
 
 
-def take_copies(docs: DataFrame, copies: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``copies`` says for its ``key``, which must be unique in both."""
-    often = copies.select(F.col(key).alias("id"), "copies").where("copies > 0")
-    taken = pack(docs, key=F.col(key)).join(often.hint("merge"), F.col("key").eqNullSafe(F.col("id")))
+def take_copies(docs: DataFrame, copies: DataFrame, **keys: Column) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``copies`` says for its key.
+
+    ``keys`` names the columns of ``copies`` that make the key, with their values
+    in ``docs``; it is ``doc_id`` if none is given.  Both tables hold a key equally
+    often.  Rows that share one take its numbers of copies in turn, in an order
+    that depends on their values only.
+    """
+    keys = keys or {"doc_id": F.col("doc_id")}
+    # Nulls are equal within a struct.
+    often = copies.groupBy(F.struct(*keys).alias("key")).agg(F.array_sort(F.collect_list("copies")).alias("copies"))
+    packed = pack(docs, key=F.struct(*[value.alias(name) for name, value in keys.items()]))
+    # The join finds the texts dealt and sorted by key already, so they are shuffled once.
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("doc")))
+    taken = packed.withColumn("turn", turn).join(often.hint("merge"), "key")
+    taken = taken.select("doc", F.get("copies", F.col("turn") - 1).alias("copies")).where("copies > 0")
     return unpack(taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)

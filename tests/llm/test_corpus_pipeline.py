@@ -7,6 +7,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from geostar.llm import mixing
+from geostar.operators import keys
+from geostar.sources.tables import materialize
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -34,6 +37,15 @@ def test_mix_takes_each_row_once_or_twice(spark):
     assert all(taken[k] == given[k] for k in given if k[0] != 8)
 
 
+def test_mix_writes_no_text_but_its_own_result(spark, monkeypatch):
+    written = []
+    for module in (corpus_pipeline, mixing, keys):
+        monkeypatch.setattr(module, "materialize", lambda s, df, path: written.append(df.schema.simpleString()) or materialize(s, df, path))
+    docs = _docs(spark, [(i % 9, f"made up {i % 20}", "en", "ab"[i % 2]) for i in range(60)])
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() >= 60
+    assert written and not [columns for columns in written if "text" in columns]
+
+
 def test_documents_stay_where_no_language_is_known(spark):
     rows = [(1, "The house by the water", None, "x"), (2, "é", None, "x"), (3, "12 + 3", None, "x"), (4, "", None, "x"), (5, None, None, "x")]
     docs = _docs(spark, rows)
